@@ -271,3 +271,33 @@ DIMENSIONS: tuple[TableSpec, ...] = (
     DIM_ARTISTS,
     DIM_ARTIST_GENRES,
 )
+
+
+# Stitched playlist document and merged artist document, as landed in JSON snapshots.
+PLAYLIST_DOCUMENT = T.StructType(
+    [
+        _f("id", S),
+        _f("ds", T.DateType()),
+        _f("name", S),
+        _f("description", S),
+        _f("owner_id", S),
+        _f("followers_total", I),
+        _f("total", I),
+        _f("limit", I),
+        _f("total_number_of_requests", I),
+        _f("n_items", I),
+        _f("items", T.ArrayType(ITEM)),
+        _f("last_landed_at", T.TimestampType()),
+    ]
+)
+
+ARTIST_DOCUMENT = T.StructType(
+    [
+        _f("playlist_id", S),
+        _f("ds", T.DateType()),
+        _f("n_artists", I),
+        _f("total_number_of_requests", I),
+        _f("artists", T.ArrayType(ARTIST)),
+        _f("last_landed_at", T.TimestampType()),
+    ]
+)
