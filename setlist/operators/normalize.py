@@ -12,6 +12,8 @@ entry-level rows: no shuffle apart from attaching the one-row document header.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,15 +172,38 @@ def flatten_fact_artist_popularity(adocs: ArtistDocuments) -> DataFrame:
     )
 
 
-def flatten_all(docs: PlaylistDocuments, adocs: ArtistDocuments) -> dict[str, DataFrame]:
+FLATTENERS = {
+    "dim_playlists": ("docs", flatten_dim_playlists),
+    "fact_playlist_popularity_and_size": ("docs", flatten_fact_playlist_size),
+    "dim_tracks": ("docs", flatten_dim_tracks),
+    "dim_track_artists": ("docs", flatten_dim_track_artists),
+    "fact_track_popularity": ("docs", flatten_fact_track_popularity),
+    "dim_artists": ("adocs", flatten_dim_artists),
+    "dim_artist_genres": ("adocs", flatten_dim_artist_genres),
+    "fact_artist_popularity": ("adocs", flatten_fact_artist_popularity),
+}
+
+
+class Flattened(Mapping):
+    """The eight flattened shapes keyed by warehouse table name, each built on first access."""
+
+    def __init__(self, docs: Callable[[], PlaylistDocuments], adocs: Callable[[], ArtistDocuments]):
+        self._sources = {"docs": docs, "adocs": adocs}
+        self._made: dict[str, DataFrame] = {}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(FLATTENERS)
+
+    def __len__(self) -> int:
+        return len(FLATTENERS)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._made:
+            source, fn = FLATTENERS[name]
+            self._made[name] = fn(self._sources[source]())
+        return self._made[name]
+
+
+def flatten_all(docs: PlaylistDocuments, adocs: ArtistDocuments) -> Flattened:
     """All eight flattened shapes, keyed by their warehouse table name."""
-    return {
-        "dim_playlists": flatten_dim_playlists(docs),
-        "fact_playlist_popularity_and_size": flatten_fact_playlist_size(docs),
-        "dim_tracks": flatten_dim_tracks(docs),
-        "dim_track_artists": flatten_dim_track_artists(docs),
-        "fact_track_popularity": flatten_fact_track_popularity(docs),
-        "dim_artists": flatten_dim_artists(adocs),
-        "dim_artist_genres": flatten_dim_artist_genres(adocs),
-        "fact_artist_popularity": flatten_fact_artist_popularity(adocs),
-    }
+    return Flattened(lambda: docs, lambda: adocs)

@@ -43,8 +43,8 @@ class Landed:
         return ingest.artist_documents_of(self.batches, self.docs)
 
     @cached_property
-    def flat(self) -> dict[str, DataFrame]:
-        return normalize.flatten_all(self.docs, self.adocs)
+    def flat(self) -> normalize.Flattened:
+        return normalize.Flattened(lambda: self.docs, lambda: self.adocs)
 
     def merged(self, table: str, target: DataFrame) -> DataFrame:
         return merge.upsert(target, self.flat[table], SPECS[table])

@@ -9,11 +9,13 @@ stored table rather than recomputing the joins) and publishes the 3 views.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlist.operators import marts
-from setlist.schemas import WAREHOUSE_TABLES
+from setlist.schemas import SPECS
 from setlist.sources.files import read_seed, read_source, table_path
 
 STAGING = {
@@ -42,23 +44,96 @@ TABLE_MODELS = (
 VIEW_MODELS = ("playlist_genre_view", "tracks_by_popularity", "artists_by_popularity")
 
 
-def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The eight warehouse tables under ``root``, bound to their declared columns."""
-    return {spec.name: read_source(spark, root, spec) for spec in WAREHOUSE_TABLES}
+class StoredTables(Mapping):
+    """The eight warehouse tables under ``root``, each scanned on first access."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._read: dict[str, DataFrame] = {}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SPECS)
+
+    def __len__(self) -> int:
+        return len(SPECS)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_source(self._spark, self._root, SPECS[name])
+        return self._read[name]
+
+
+def warehouse_tables(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """The eight warehouse tables under ``root``, read with their declared schemas when first used."""
+    return StoredTables(spark, root)
 
 
 def genre_seed(spark: SparkSession, root: str) -> DataFrame:
     return read_seed(spark, table_path(root, "genre_categories"))
 
 
-def intermediate_models(wh: dict[str, DataFrame], seed: DataFrame, built: Column) -> dict[str, DataFrame]:
-    """Models up to the categorized genres and their aggregates."""
-    tracks = marts.stage(wh["dim_tracks"], "dim_tracks")
-    bridge = marts.stage(wh["dim_track_artists"], "dim_track_artists")
-    genres = marts.stage(wh["dim_artist_genres"], "dim_artist_genres")
-    tg = marts.track_genres(tracks, bridge, genres, built)
-    cat = marts.categorize_genres(tg, seed)
-    return {"track_genres": tg, "categorized_track_genres": cat}
+class Models(Mapping):
+    """The 20 models of one build, each constructed on first access.
+
+    Building a model builds only the models it depends on; the two ranked
+    views run a job when constructed (see ``marts.global_position``), so they
+    are never built unless asked for.  ``reuse`` substitutes stored versions
+    of models, so later models read the stored tables.
+    """
+
+    NAMES = (*TABLE_MODELS, *VIEW_MODELS)
+
+    def __init__(self, wh: dict[str, DataFrame], seed: DataFrame, built: Column, reuse: dict[str, DataFrame]):
+        self._wh = wh
+        self._seed = seed
+        self._built = built
+        self._reuse = reuse
+        self._made: dict[str, DataFrame] = {}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self._reuse:
+            return self._reuse[name]
+        if name not in self._made:
+            if name not in self.NAMES:
+                raise KeyError(name)
+            self._made[name] = self._make(name)
+        return self._made[name]
+
+    def _make(self, name: str) -> DataFrame:
+        b = self._built
+        if name in STAGING:
+            table = STAGING[name]
+            return marts.stage(self._wh[table], table)
+        if name == "track_genres":
+            return marts.track_genres(self["stage_dim_tracks"], self["stage_dim_track_artists"], self["stage_dim_artist_genres"], b)
+        if name == "categorized_track_genres":
+            return marts.categorize_genres(self["track_genres"], self._seed)
+        if name == "playlist_genre_counts":
+            return marts.playlist_genre_counts(self["categorized_track_genres"], b)
+        if name == "playlist_category_rollup":
+            return marts.playlist_category_rollup(self["playlist_genre_counts"], b)
+        if name == "playlist_genre_summary":
+            return marts.playlist_genre_summary(self["playlist_category_rollup"], b)
+        if name == "playlist_genre_view":
+            return marts.playlist_genre_view(self["playlist_genre_summary"])
+        if name == "track_genre_sets":
+            return marts.track_genre_sets(self["categorized_track_genres"], b)
+        if name == "artist_genre_sets":
+            return marts.artist_genre_sets(self["categorized_track_genres"], b)
+        if name == "track_summary":
+            return marts.track_summary(self["stage_dim_tracks"], self["track_genre_sets"])
+        if name == "artist_summary":
+            return marts.artist_summary(self["artist_genre_sets"], self["stage_dim_artists"], b)
+        if name == "tracks_by_popularity":
+            return marts.tracks_by_popularity(self["track_summary"])
+        return marts.artists_by_popularity(self["artist_summary"])
 
 
 def build_models(
@@ -66,31 +141,9 @@ def build_models(
     seed: DataFrame,
     built: Column | None = None,
     reuse: dict[str, DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """All 20 models, lazily.  ``reuse`` substitutes stored versions of earlier models."""
-    built = built if built is not None else F.current_timestamp()
-    reuse = reuse or {}
-    models: dict[str, DataFrame] = {}
-    for model, table in STAGING.items():
-        models[model] = marts.stage(wh[table], table)
-
-    def get(name: str) -> DataFrame:
-        return reuse.get(name, models[name])
-
-    mid = intermediate_models(wh, seed, built)
-    models.update(mid)
-    cat = get("categorized_track_genres")
-    models["playlist_genre_counts"] = marts.playlist_genre_counts(cat, built)
-    models["playlist_category_rollup"] = marts.playlist_category_rollup(get("playlist_genre_counts"), built)
-    models["playlist_genre_summary"] = marts.playlist_genre_summary(get("playlist_category_rollup"), built)
-    models["playlist_genre_view"] = marts.playlist_genre_view(get("playlist_genre_summary"))
-    models["track_genre_sets"] = marts.track_genre_sets(cat, built)
-    models["artist_genre_sets"] = marts.artist_genre_sets(cat, built)
-    models["track_summary"] = marts.track_summary(get("stage_dim_tracks"), get("track_genre_sets"))
-    models["artist_summary"] = marts.artist_summary(get("artist_genre_sets"), get("stage_dim_artists"), built)
-    models["tracks_by_popularity"] = marts.tracks_by_popularity(get("track_summary"))
-    models["artists_by_popularity"] = marts.artists_by_popularity(get("artist_summary"))
-    return models
+) -> Models:
+    """All 20 models, each built lazily on access.  ``reuse`` substitutes stored versions."""
+    return Models(wh, seed, built if built is not None else F.current_timestamp(), reuse if reuse is not None else {})
 
 
 def materialize_models(
@@ -104,12 +157,12 @@ def materialize_models(
     built_at = spark.sql("select current_timestamp() as t").first()["t"]
     built = F.lit(built_at).cast("timestamp")
     stored: dict[str, DataFrame] = {}
+    models = build_models(wh, seed, built, reuse=stored)
     for name in TABLE_MODELS:
-        lazy = build_models(wh, seed, built, reuse=stored)[name]
         path = table_path(out_root, name)
-        lazy.write.mode("overwrite").parquet(path)
+        models[name].write.mode("overwrite").parquet(path)
         stored[name] = spark.read.parquet(path)
-    final = build_models(wh, seed, built, reuse=stored)
+    final = models
     for view in VIEW_MODELS:
         final[view].createOrReplaceTempView(view)
         stored[view] = spark.table(view)

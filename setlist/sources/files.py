@@ -18,8 +18,9 @@ from setlist.schemas import ARTIST_BATCH, GENRE_SEED, PLAYLIST_PAGE, TableSpec
 
 # CSV dialect of the daily extracts.  Spark's defaults would trim spaces on
 # write, break on embedded newlines and read an empty quoted field as null, so
-# every option that affects a round trip is spelled out.  A null is written as
-# an empty unquoted field and an empty string as "".
+# every option that affects a round trip is spelled out.  An empty string is
+# written as "" and a null as \N (the usual bulk-load null marker), because a
+# reader cannot tell a quoted empty field from an unquoted one.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -27,13 +28,14 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
 def table_path(root: str, name: str) -> str:
@@ -60,9 +62,8 @@ def read_artist_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """One of the eight warehouse tables as stored, bound to its declared columns."""
-    df = read_table(spark, root, spec.name)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    """One of the eight warehouse tables as stored, read with its declared schema."""
+    return read_table(spark, root, spec.name, spec.schema).select(*spec.columns)
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
@@ -161,20 +162,18 @@ def read_snapshots(
 # CSV extracts
 
 
-def write_extract(df: DataFrame, root: str, table: str, order_by: list[str] | None = None) -> None:
+def write_extract(df: DataFrame, root: str, table: str) -> None:
     """Write one table's daily extracts as headed CSV under ``root/table/ds=…``.
 
-    Rows are range-partitioned and sorted by ``ds`` and ``order_by`` so that, within
-    a day, later lines rank higher: part files are numbered in range order and
-    lines keep their order inside a file.  A re-run replaces only its days.
+    ``df`` holds the table's columns and ``ds``.  Lines keep the order of ``df``
+    within each output file, so a caller that range-partitions and sorts by
+    ``ds`` and a ranking makes later lines of a day rank higher.  A re-run
+    replaces only its days.
     """
-    order = ["ds"] + list(order_by or [])
-    out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order_by else df
     (
-        out.drop(*[c for c in (order_by or []) if c not in df.columns or c in ("position",)])
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS)
         .partitionBy("ds")
         .csv(f"{root.rstrip('/')}/{table}")
     )
@@ -194,7 +193,7 @@ def read_extract(spark: SparkSession, root: str, spec: TableSpec, ds: str | None
     path = f"{root.rstrip('/')}/{spec.name}"
     df = (
         spark.read.schema(text_schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
@@ -206,23 +205,6 @@ def read_extract(spark: SparkSession, root: str, spec: TableSpec, ds: str | None
     return df
 
 
-def extract_header(spark: SparkSession, root: str, table: str) -> list[list[str]]:
-    """The distinct header lines of a table's extract files, as column lists."""
-    path = f"{root.rstrip('/')}/{table}"
-    if not path_exists(spark, path):
-        return []
-    lines = (
-        spark.read.option("lineSep", "\n").text(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_n", F.monotonically_increasing_id())
-        .groupBy("_file")
-        .agg(F.min_by("value", "_n").alias("header"))
-        .select("header")
-        .distinct()
-    )
-    return [[c.strip('"') for c in r["header"].split(",")] for r in lines.collect()]
-
-
 # ---------------------------------------------------------------------------
 # Tables and views
 
