@@ -46,6 +46,20 @@ class Landed:
     def flat(self) -> normalize.Flattened:
         return normalize.Flattened(lambda: self.docs, lambda: self.adocs)
 
+    def persist(self) -> "Landed":
+        """Keep the document frames in executor memory while several tables are loaded from them.
+
+        A cached block that is lost is recomputed from its lineage, so this
+        only saves work; ``unpersist`` frees it after the day.
+        """
+        for df in (self.docs.pages, self.docs.headers, self.docs.items, self.adocs.headers, self.adocs.entries):
+            df.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.docs.pages, self.docs.headers, self.docs.items, self.adocs.headers, self.adocs.entries):
+            df.unpersist()
+
     def merged(self, table: str, target: DataFrame) -> DataFrame:
         return merge.upsert(target, self.flat[table], SPECS[table])
 
