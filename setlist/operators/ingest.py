@@ -63,8 +63,17 @@ def latest_landing(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
-    """Pages that count: not error bodies, and the latest landing of each ``(id, ds, offset)``."""
-    valid = pages.where(F.col("tracks").isNotNull()).withColumn("offset", F.col("tracks.offset"))
+    """Pages that count: not error bodies, and the latest landing of each ``(id, ds, offset)``.
+
+    The item count ``n`` is computed before the deduplicating window, so that
+    consumers needing only sizes or headers shuffle narrow rows and only the
+    item path moves the item arrays.
+    """
+    valid = (
+        pages.where(F.col("tracks").isNotNull())
+        .withColumn("offset", F.col("tracks.offset"))
+        .withColumn("n", F.coalesce(F.size("tracks.items"), F.lit(0)))
+    )
     return latest_landing(valid, ["id", "ds", "offset"])
 
 
@@ -102,9 +111,7 @@ class PlaylistDocuments:
 
 
 def playlist_documents(pages: DataFrame) -> PlaylistDocuments:
-    cp = counted_pages(pages).withColumn(
-        "n", F.coalesce(F.size("tracks.items"), F.lit(0))
-    )
+    cp = counted_pages(pages)
     starts = running_start(
         cp, ["id", "ds"], ["offset"], "n", F.floor(F.col("offset") / F.lit(PAGE_BLOCK))
     )
@@ -266,9 +273,10 @@ class ArtistDocuments:
 
 def artist_documents_of(batches: DataFrame, docs: PlaylistDocuments) -> ArtistDocuments:
     keys = docs.headers.select(F.col("id").alias("playlist_id"), "ds")
-    counted = latest_landing(batches, ["playlist_id", "ds", "batch_no"]).join(
+    sized = batches.withColumn("n", F.coalesce(F.size("artists"), F.lit(0)))
+    counted = latest_landing(sized, ["playlist_id", "ds", "batch_no"]).join(
         keys, ["playlist_id", "ds"], "left_semi"
-    ).withColumn("n", F.coalesce(F.size("artists"), F.lit(0)))
+    )
     starts = running_start(
         counted,
         ["playlist_id", "ds"],
