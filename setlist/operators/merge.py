@@ -45,7 +45,7 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: TableSpec, order_by: tu
     """The table after merging ``incoming`` into ``target`` by key; nothing is deleted."""
     winners = latest_by_key(incoming, spec, order_by)
     keys = list(spec.keys)
-    kept = target.select(*spec.columns).join(winners.select(*keys), keys, "left_anti")
+    kept = target.select(*spec.columns).join(winners.select(*keys), keys, "left_anti").select(*spec.columns)
     return kept.unionByName(winners)
 
 
@@ -63,6 +63,7 @@ def touched_partitions(target: DataFrame, incoming: DataFrame, spec: TableSpec)
         target.select(*spec.columns)
         .join(days, parts, "left_semi")
         .join(winners.select(*keys), keys, "left_anti")
+        .select(*spec.columns)
     )
     return kept.unionByName(winners)
 
