@@ -57,9 +57,15 @@ def running_start(
 
 
 def latest_landing(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keep, per ``key``, the row landed last (greatest ``ts``); exact repeats collapse to one."""
-    w = Window.partitionBy(*key).orderBy(F.col("ts").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep, per ``key``, the row landed last (greatest ``ts``); exact repeats collapse to one.
+
+    An aggregate rather than a window: its map-side stage keeps one row per key
+    and task, so a page landed thousands of times shuffles as one row per task
+    instead of sending every copy to the same reducer.
+    """
+    rest = [c for c in df.columns if c not in key]
+    won = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("ts")).alias("_w"))
+    return won.select(*key, *[F.col("_w")[c].alias(c) for c in rest]).select(*df.columns)
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
