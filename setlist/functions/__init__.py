@@ -8,11 +8,13 @@ from setlist.functions.columns import (
     default_label,
     genres_json,
     parse_utc_instant,
+    primary_artist,
     request_count,
     share,
     sorted_set,
     surrogate_key,
     utc_wall_clock,
+    with_run_stamps,
 )
 
 __all__ = [
@@ -23,9 +25,11 @@ __all__ = [
     "default_label",
     "genres_json",
     "parse_utc_instant",
+    "primary_artist",
     "request_count",
     "share",
     "sorted_set",
     "surrogate_key",
     "utc_wall_clock",
+    "with_run_stamps",
 ]

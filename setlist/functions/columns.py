@@ -127,3 +127,19 @@ def parse_utc_instant(col: str | Column) -> Column:
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
     )
+
+
+def primary_artist(artists: str | Column) -> Column:
+    """The first entry of an album artist list, or null for a null or empty list (no index error)."""
+    a = F.col(artists) if isinstance(artists, str) else artists
+    return F.get(a, 0)
+
+
+def with_run_stamps(df: DataFrame, ds: str, ts: str) -> DataFrame:
+    """Add the run's ``date`` and ``last_updated_at`` (``ts`` as UTC wall-clock time).
+
+    ``ts`` is ISO-8601 text with an offset; it is converted to UTC before the
+    zone is dropped, so a run stamped in any zone records the same instant.
+    """
+    instant = F.to_timestamp(F.lit(ts))
+    return df.withColumn("date", F.lit(ds).cast("date")).withColumn("last_updated_at", utc_wall_clock(df, instant))

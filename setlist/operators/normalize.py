@@ -17,7 +17,13 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist.functions import additional_artists_json, genres_json, parse_utc_instant, utc_wall_clock
+from setlist.functions import (
+    additional_artists_json,
+    genres_json,
+    parse_utc_instant,
+    primary_artist,
+    utc_wall_clock,
+)
 from setlist.operators.ingest import ArtistDocuments, PlaylistDocuments, loadable_items
 
 
@@ -63,8 +69,8 @@ def flatten_dim_tracks(docs: PlaylistDocuments) -> DataFrame:
         t["name"].alias("track_name"),
         t["album"]["id"].alias("track_album_id"),
         t["album"]["name"].alias("track_album_name"),
-        F.get(artists, 0)["id"].alias("track_artist_id"),
-        F.get(artists, 0)["name"].alias("track_artist_name"),
+        primary_artist(artists)["id"].alias("track_artist_id"),
+        primary_artist(artists)["name"].alias("track_artist_name"),
         additional_artists_json(artists).alias("track_additional_artists"),
         F.col("name").alias("playlist_name"),
         parse_utc_instant(F.col("item.added_at")).alias("track_added_to_playlist_at"),

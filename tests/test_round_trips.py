@@ -71,3 +71,19 @@ def test_snapshots_round_trip_and_replace_one_day(spark, scratch):
         "2025-09-01",
         "2025-09-02",
     ]
+
+
+def test_bad_records_fail_by_default(spark, scratch):
+    import pytest
+
+    from setlist.plans.jobs import BadRecordsError, set_aside_bad_records
+
+    rows = pages_rows()
+    # a made-up error body landed for the same playlist day
+    rows.append(("P1", None, None, None, None, None, None, rows[0][7], rows[0][8]))
+    pages, batches, _ = frames(spark, pages=rows)
+    landed = Landed(spark, "", pages=pages, batches=batches)
+    with pytest.raises(BadRecordsError):
+        set_aside_bad_records(landed, scratch)
+    kept = set_aside_bad_records(landed, scratch, on_invalid="reject")
+    assert [r["reason"] for r in kept.collect()] == ["error_body"]
