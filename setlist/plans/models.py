@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from setlist.operators import marts
 from setlist.schemas import SPECS
 from setlist.sources.files import read_seed, read_source, table_path
+from setlist.sources.warehouse import run_concurrently
 
 STAGING = {
     "stage_dim_playlists": "dim_playlists",
@@ -43,6 +44,17 @@ TABLE_MODELS = (
 )
 VIEW_MODELS = ("playlist_genre_view", "tracks_by_popularity", "artists_by_popularity")
 
+# Model tables grouped so that each group reads only stored tables of earlier groups;
+# the tables of one group are written concurrently.
+BUILD_LEVELS = (
+    tuple(STAGING),
+    ("track_genres",),
+    ("categorized_track_genres",),
+    ("playlist_genre_counts", "track_genre_sets", "artist_genre_sets"),
+    ("playlist_category_rollup", "track_summary", "artist_summary"),
+    ("playlist_genre_summary",),
+)
+
 
 class StoredTables(Mapping):
     """The eight warehouse tables under ``root``, each scanned on first access."""
@@ -158,10 +170,17 @@ def materialize_models(
     built = F.lit(built_at).cast("timestamp")
     stored: dict[str, DataFrame] = {}
     models = build_models(wh, seed, built, reuse=stored)
-    for name in TABLE_MODELS:
+
+    def store(name: str) -> None:
         path = table_path(out_root, name)
         models[name].write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
+
+    for level in BUILD_LEVELS:
+        for name in level:
+            models[name]  # plans are built on the driver thread, one level at a time
+        run_concurrently((lambda name=name: store(name)) for name in level)
+        for name in level:
+            stored[name] = spark.read.parquet(table_path(out_root, name))
     final = models
     for view in VIEW_MODELS:
         final[view].createOrReplaceTempView(view)

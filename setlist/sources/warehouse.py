@@ -17,6 +17,8 @@ table a multi-day run has finished, so a restarted run skips finished work.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,22 @@ from setlist.schemas import WAREHOUSE_TABLES, TableSpec
 from setlist.sources.files import list_children, make_marker, path_exists, read_source
 
 
+def run_concurrently(steps: Iterable[Callable[[], None]], threads: int = 8) -> None:
+    """Run independent Spark jobs from several driver threads so their tasks share the executors.
+
+    Each step is one or more complete jobs; a failure in any step is raised
+    after the others finish.
+    """
+    steps = list(steps)
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -95,9 +113,10 @@ class Warehouse:
 
     def bootstrap(self, source_root: str) -> None:
         """Copy the eight tables of ``source_root`` into this warehouse where they are missing."""
-        for spec in WAREHOUSE_TABLES:
-            if not self.exists(spec):
-                self.replace(spec, read_source(self.spark, source_root, spec))
+        missing = [spec for spec in WAREHOUSE_TABLES if not self.exists(spec)]
+        run_concurrently(
+            (lambda spec=spec: self.replace(spec, read_source(self.spark, source_root, spec))) for spec in missing
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         return {spec.name: self.read(spec) for spec in WAREHOUSE_TABLES}
