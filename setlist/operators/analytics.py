@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlist.functions import share, sorted_set
+from setlist.operators.ingest import running_start
 
 # ---------------------------------------------------------------------------
 # Series
@@ -248,23 +249,36 @@ def _verify_pairs(candidates: DataFrame, members: DataFrame, sizes: DataFrame, t
     return j.where(F.col("jaccard") >= F.lit(threshold)).select("a", "b", "shared", "jaccard")
 
 
+TOKEN_BLOCK_BITS = 54  # members per block of the prefix rank: 1/1024 of the 64-bit hash range
+
+
 def similar_sets(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Exact pairs of sets with Jaccard similarity at or above ``threshold`` (prefix filtering).
 
-    ``members`` holds distinct ``(set_id, member)``.  Members are ordered from
-    rarest to most common; two sets reaching the threshold must share a member
-    among the first ``|s| - ceil(t*|s|) + 1`` of each, so only those prefixes
-    are joined to find candidates.  Common members - the ones that would
-    produce huge groups - fall outside the prefixes.  A size filter drops pairs
-    whose sizes alone rule out the threshold, and every candidate is verified.
+    ``members`` holds distinct ``(set_id, member)``.  Prefix filtering holds for
+    any fixed global order of members: two sets reaching the threshold share a
+    member among the first ``|s| - ceil(t*|s|) + 1`` of each.  Members are
+    ordered by frequency class (rare first, so that common members - the ones
+    that would make huge candidate groups - fall outside the prefixes), then
+    by a 64-bit hash.  A member's rank inside its set comes from a two-level
+    running count over hash blocks, so a very large set is spread over many
+    tasks.  A size filter drops pairs whose sizes alone rule out the threshold,
+    and every candidate is verified exactly.
     """
     freq = members.groupBy("member").agg(F.count("*").alias("_f"))
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    keyed = members.join(freq, "member").select(
+        "set_id",
+        "member",
+        F.floor(F.log2(F.col("_f"))).cast("int").alias("_fc"),
+        F.xxhash64("member").alias("_h"),
+        F.lit(1).alias("_one"),
+    )
+    block = F.col("_fc") * F.lit(1 << 11) + F.shiftright(F.col("_h"), TOKEN_BLOCK_BITS) + F.lit(1 << 10)
+    ranks = running_start(keyed, ["set_id"], ["_fc", "_h", "member"], "_one", block)
     ranked = (
-        members.join(freq, "member")
-        .join(sizes, "set_id")
-        .withColumn("_r", F.row_number().over(Window.partitionBy("set_id").orderBy("_f", "member")))
-        .where(F.col("_r") <= F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1)
+        ranks.join(sizes, "set_id")
+        .where(F.col("start") + 1 <= F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1)
         .select("set_id", "member", "size")
     )
     left = ranked.select(F.col("set_id").alias("a"), "member", F.col("size").alias("size_a"))
@@ -366,6 +380,25 @@ def collaboration_components(bridge: DataFrame) -> DataFrame:
     )
 
 
+def owner_summary(headers: DataFrame) -> DataFrame:
+    """Per playlist owner, over each playlist's latest landed document: playlists, tracks, items and followers.
+
+    The latest document per playlist is a ``max_by`` aggregate over one row
+    per document; the per-owner sums combine map-side, so the editorial owner
+    holding many playlists does not load one task.
+    """
+    latest = headers.groupBy("id").agg(
+        F.max_by(F.struct("ds", "owner_id", "total", "n_items", "followers_total"), F.col("ds")).alias("d")
+    ).select("id", "d.*")
+    return latest.groupBy("owner_id").agg(
+        F.count("*").cast("long").alias("playlists"),
+        F.sum("total").cast("long").alias("total_tracks"),
+        F.sum("n_items").cast("long").alias("items_landed"),
+        F.sum("followers_total").cast("long").alias("followers"),
+        F.max("ds").alias("latest_ds"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Shares for one day's documents
 

@@ -156,3 +156,8 @@ def genre_category_suggestion(spark: SparkSession, root: str) -> DataFrame:
 def track_popularity_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each track's popularity forecast for the next day from its stored history."""
     return learning.forecast_popularity(warehouse_tables(spark, root)["fact_track_popularity"])
+
+
+def playlist_owner_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per playlist owner: playlists crawled, tracks, items landed and followers on each playlist's latest day."""
+    return analytics.owner_summary(Landed(spark, root).docs.headers)
