@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from setlist.operators import analytics, learning
 from setlist.plans import insights
-from setlist.plans.models import build_models, genre_seed, warehouse_tables
+from setlist.plans.models import genre_seed, warehouse_tables
 
 
 def _sets(n_sets=40, universe=60, seed=3):
