@@ -23,7 +23,6 @@ def build_session(master: str = "local[*]", app: str = "setlist", shuffle_partit
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
-        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128MB")
         .config("spark.sql.files.maxPartitionBytes", "128MB")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
