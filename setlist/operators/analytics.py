@@ -409,8 +409,12 @@ def day_genre_mix(categorized_by_day: DataFrame) -> DataFrame:
     per_cat = categorized_by_day.groupBy(*keys, "genre_category").agg(
         F.count("*").cast("long").alias("genre_category_count")
     )
-    totals = categorized_by_day.groupBy(*keys).agg(F.count("*").cast("long").alias("total_genres_count"))
-    return per_cat.join(totals, keys).select(
+    totals = categorized_by_day.groupBy(*[F.col(k).alias(f"_t_{k}") for k in keys]).agg(
+        F.count("*").cast("long").alias("total_genres_count")
+    )
+    # null-safe: items of a playlist-less track row keep their own group
+    on = F.col("ds").eqNullSafe(F.col("_t_ds")) & F.col("playlist_id").eqNullSafe(F.col("_t_playlist_id"))
+    return per_cat.join(totals, on).select(
         *keys,
         "genre_category",
         "genre_category_count",

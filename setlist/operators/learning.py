@@ -126,8 +126,13 @@ def suggest_categories(labels: DataFrame, unmapped: DataFrame) -> DataFrame:
         (F.max("s") / F.sum("s")).alias("confidence"),
     )
     fallback = overall.select(F.max_by("genre_category", F.struct("n", "genre_category"))).scalar()
+    best = best.select(
+        F.col("playlist_id").alias("_p"), F.col("track_genre").alias("_g"), "suggested_category", "confidence"
+    )
+    # null-safe, so genres of tracks without a playlist keep the suggestion scored for them
+    on = F.col("playlist_id").eqNullSafe(F.col("_p")) & F.col("track_genre").eqNullSafe(F.col("_g"))
     return (
-        u.join(best, ["playlist_id", "track_genre"], "left")
+        u.join(best, on, "left")
         .select(
             "playlist_id",
             "track_genre",

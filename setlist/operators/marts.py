@@ -183,8 +183,15 @@ def genre_mix_by_playlist(categorized: DataFrame, extra_keys: tuple[str, ...] =
         F.count("*").cast("long").alias("genre_category_count"),
         sorted_set("track_genre").alias("genre_category_sub_genres"),
     )
-    totals = categorized.groupBy(*keys).agg(F.count("*").cast("long").alias("total_genres_count"))
-    return per_cat.join(totals, keys).select(
+    totals = categorized.groupBy(*[F.col(k).alias(f"_t_{k}") for k in keys]).agg(
+        F.count("*").cast("long").alias("total_genres_count")
+    )
+    # null-safe: tracks without a playlist form a group of their own and keep their total
+    on = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+        on = cond if on is None else on & cond
+    return per_cat.join(totals, on).select(
         *keys,
         "genre_category",
         "genre_category_count",

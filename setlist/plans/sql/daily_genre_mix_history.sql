@@ -29,4 +29,4 @@ per as (select ds, playlist_id, genre_category, count(*) as c from cat group by
 tot as (select ds, playlist_id, count(*) as n from cat group by all)
 select p.ds, p.playlist_id, p.genre_category, cast(p.c as bigint) as genre_category_count, cast(t.n as bigint) as total_genres_count,
        cast(((2000 * p.c + t.n) // (2 * t.n)) / 1000.0 as decimal(4,3)) as genre_category_pct
-from per p join tot t using (ds, playlist_id)
+from per p join tot t on p.ds = t.ds and p.playlist_id is not distinct from t.playlist_id
