@@ -29,8 +29,9 @@ def artist_clusters(artist_genres: DataFrame, k: int | None = None, seed: int =
     """Cluster artists by their genre sets with k-means on TF-IDF genre features.
 
     Features are hashed (no vocabulary pass), weighted by IDF so that common
-    words such as ``pop`` count less, and L2-normalized so k-means on them
-    approximates cosine similarity.  ``k`` defaults to ``sqrt(n / 2)`` for
+    words such as ``pop`` count less, and clustered by cosine distance, which
+    suits sparse weighted features (Euclidean k-means gathers most artists into
+    one large cluster).  ``k`` defaults to ``sqrt(n / 2)`` for
     ``n`` artists.  Output: ``artist_id, cluster_id, cluster_size,
     cluster_top_genres`` (the three most common genres of the cluster).
     """
@@ -45,7 +46,9 @@ def artist_clusters(artist_genres: DataFrame, k: int | None = None, seed: int =
     if k is None:
         n = per_artist.count()
         k = max(2, int(round(math.sqrt(max(n, 1) / 2))))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=30).fit(feats)
+    model = KMeans(
+        k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=30, distanceMeasure="cosine"
+    ).fit(feats)
     assigned = model.transform(feats).select("artist_id", F.col("cluster_id").cast("int"))
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").cast("long").alias("cluster_size"))
     genre_counts = (

@@ -194,3 +194,22 @@ def test_top_tracks_and_trend(spark):
 def test_insight_queries_run_on_odd_rows(spark, name):
     df = getattr(insights, name)(spark, data_dir("odd"))
     assert df.count() >= 0
+
+
+def test_genre_clusters_group_similar_artists(spark):
+    import itertools
+
+    wh = warehouse_tables(spark, data_dir("sf0.01"))
+    genres = {}
+    for r in wh["dim_artist_genres"].where("artist_genre is not null").collect():
+        genres.setdefault(r["artist_id"], set()).add(r["artist_genre"].strip().lower())
+    clusters = {r["artist_id"]: r["cluster_id"] for r in learning.artist_clusters(wh["dim_artist_genres"]).collect()}
+    assert set(clusters) == set(genres)
+
+    def jac(a, b):
+        return len(genres[a] & genres[b]) / len(genres[a] | genres[b])
+
+    pairs = list(itertools.combinations(sorted(genres), 2))
+    within = [jac(a, b) for a, b in pairs if clusters[a] == clusters[b]]
+    overall = [jac(a, b) for a, b in pairs]
+    assert within and sum(within) / len(within) > 2 * sum(overall) / len(overall)
