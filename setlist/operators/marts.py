@@ -109,15 +109,42 @@ def categorize_genres(genres: DataFrame, seed: DataFrame) -> DataFrame:
 # Aggregates
 
 
-def playlist_genre_counts(categorized: DataFrame, built: Column) -> DataFrame:
-    """Genre rows per playlist and genre, with category and grand totals over all playlists.
-
-    The grand total is a scalar subquery evaluated once; the category totals
-    are a small aggregate joined back.  ``playlist_id`` is not output.
+def playlist_genre_counts(categorized: DataFrame, built: Column, scope: str = "global") -> DataFrame:
+    """Genre rows per playlist and genre, with category and grand totals.
+
+    ``scope="global"`` takes both totals over all playlists (the grand total is
+    a scalar subquery evaluated once; category totals are a small aggregate
+    joined back) and does not output ``playlist_id``.  ``scope="playlist"``
+    takes them within each playlist, keeps ``playlist_id`` and keys
+    ``table_id`` by it, so a playlist's rows do not change when others are added.
     """
+    if scope not in ("global", "playlist"):
+        raise ValueError("scope must be 'global' or 'playlist'")
     counts = categorized.groupBy("playlist_id", "playlist_name", "track_genre", "genre_category").agg(
         F.count("*").alias("genre_count")
     )
+    if scope == "playlist":
+        # per-playlist totals joined back null-safely, so tracks without a playlist keep theirs
+        cat_totals = counts.groupBy(F.col("playlist_id").alias("_p"), F.col("genre_category").alias("_c")).agg(
+            F.sum("genre_count").cast("long").alias("genre_category_count")
+        )
+        totals = counts.groupBy(F.col("playlist_id").alias("_q")).agg(
+            F.sum("genre_count").cast("long").alias("total_genres_count")
+        )
+        joined = counts.join(
+            cat_totals, F.col("playlist_id").eqNullSafe(F.col("_p")) & (F.col("genre_category") == F.col("_c"))
+        ).join(totals, F.col("playlist_id").eqNullSafe(F.col("_q")))
+        return joined.select(
+            surrogate_key("playlist_id", "track_genre").alias("table_id"),
+            "playlist_id",
+            "playlist_name",
+            "track_genre",
+            "genre_category",
+            F.col("genre_count").cast("long").alias("genre_count"),
+            "genre_category_count",
+            "total_genres_count",
+            built.alias("table_created_at"),
+        )
     cat_totals = counts.groupBy("genre_category").agg(F.sum("genre_count").cast("long").alias("genre_category_count"))
     grand = counts.select(F.sum("genre_count").cast("long")).scalar()
     # genre_category is never null here (unmatched genres are labelled), so a plain equi-join is exact

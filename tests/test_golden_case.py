@@ -204,3 +204,24 @@ def test_quarantine_reasons(spark):
         [("error_body", None), ("null_track", 2), ("empty_artists", 3), ("null_artist", 4)]
     )
     assert normalize.flatten_dim_tracks(landed.docs).count() == 2
+
+
+def test_playlist_scope_counts(spark, loaded):
+    from golden import batch_rows, pages_rows
+    from setlist.operators import marts
+
+    _, tables, seed = loaded
+    p2, b2, _ = frames(
+        spark,
+        pages=pages_rows(items=[("T5", "Five", ["AR1"], 20, "2025-08-06T10:00:00Z")], playlist="P2", name="Other"),
+        batches=batch_rows(ids=("AR1",), playlist="P2"),
+    )
+    l2 = Landed(spark, "", pages=p2, batches=b2)
+    t2 = {name: merge.upsert(tables[name], l2.flat[name], SPECS[name]) for name in tables}
+    cat = build_models(t2, seed)["categorized_track_genres"]
+    counts = marts.playlist_genre_counts(cat, F.current_timestamp(), scope="playlist")
+    rows = {(r["playlist_id"], r["track_genre"]): (r["genre_category_count"], r["total_genres_count"]) for r in counts.collect()}
+    assert rows[("P1", "rock")] == (6, 11)
+    assert rows[("P2", "rock")] == (2, 2) and rows[("P2", "indie rock")] == (2, 2)
+    summary = marts.playlist_genre_summary(marts.playlist_category_rollup(counts, F.current_timestamp()), F.current_timestamp())
+    assert {float(r["genre_category_pct"]) for r in summary.where("playlist_name = 'Other'").collect()} == {1.0}
