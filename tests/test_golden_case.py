@@ -225,3 +225,30 @@ def test_playlist_scope_counts(spark, loaded):
     assert rows[("P2", "rock")] == (2, 2) and rows[("P2", "indie rock")] == (2, 2)
     summary = marts.playlist_genre_summary(marts.playlist_category_rollup(counts, F.current_timestamp()), F.current_timestamp())
     assert {float(r["genre_category_pct"]) for r in summary.where("playlist_name = 'Other'").collect()} == {1.0}
+
+
+def test_change_audit_second_day(spark, loaded):
+    import datetime as dt
+
+    from golden import ARTISTS, DAY, ITEMS, TS, batch_rows, pages_rows
+
+    _, tables, _ = loaded
+    day2 = DAY + dt.timedelta(days=1)
+    items2 = [("T1", "One", ["AR1"], 55, "2025-08-05T10:00:00Z"), ITEMS[1], ITEMS[3]]
+    artists2 = dict(ARTISTS)
+    artists2["AR1"] = ("Alpha", ["rock"], 60)
+    p2, b2, _ = frames(
+        spark,
+        pages=pages_rows(day=day2, ts=TS + dt.timedelta(days=1), items=items2),
+        batches=batch_rows(day=day2, ts=TS + dt.timedelta(days=1), ids=("AR1", "AR2"), artists=artists2),
+    )
+    l2 = Landed(spark, "", pages=p2, batches=b2)
+    audit = merge.dimension_change_audit(tables, l2.flat)
+    got = {(r["table_name"], r["key_text"]): (r["change"], r["changed_columns"]) for r in audit.collect()}
+    assert got[("dim_tracks", "T1")] == ("update", ["track_popularity"])
+    assert got[("dim_tracks", "T2")] == ("unchanged", [])
+    assert got[("dim_artists", "AR1")] == ("update", ["artist_genres"])
+    assert got[("dim_artists", "AR2")] == ("unchanged", [])
+    assert got[("dim_playlists", "P1")] == ("update", ["playlist_total_tracks"])
+    assert got[("dim_track_artists", "T1|AR1")] == ("unchanged", [])
+    assert ("dim_tracks", "T3") not in got
