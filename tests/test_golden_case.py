@@ -252,3 +252,24 @@ def test_change_audit_second_day(spark, loaded):
     assert got[("dim_playlists", "P1")] == ("update", ["playlist_total_tracks"])
     assert got[("dim_track_artists", "T1|AR1")] == ("unchanged", [])
     assert ("dim_tracks", "T3") not in got
+
+
+def test_artist_batch_edges(spark):
+    import golden
+    from golden import pages_rows
+
+    # made-up artists A00..A50, one per track, so a document lists n distinct album artists
+    extra = {f"A{i:02d}": (f"Artist {i}", [], 1) for i in range(51)}
+    golden.ARTISTS.update(extra)
+    try:
+        for n, sizes in ((0, []), (50, [50]), (51, [1, 50])):
+            items = [(f"T{i}", f"t{i}", [f"A{i:02d}"], 1, "2025-08-01T10:00:00Z") for i in range(n)]
+            pages, batches, _ = frames(spark, pages=pages_rows(items=items, limit=100), batches=[])
+            landed = Landed(spark, "", pages=pages, batches=batches)
+            got = ingest.artist_id_batches(ingest.playlist_artist_ids(landed.docs)).collect()
+            assert sorted(r["n_ids"] for r in got) == sizes
+            doc = ingest.artist_documents(landed.adocs).first()
+            assert doc["artists"] == [] and doc["total_number_of_requests"] == 0
+    finally:
+        for k in extra:
+            golden.ARTISTS.pop(k, None)
