@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlist.functions import share, sorted_set
+from setlist.operators.components import component_labels
 from setlist.operators.ingest import running_start
 
 # ---------------------------------------------------------------------------
@@ -338,30 +339,6 @@ def minhash_similar_sets(
 # Graph
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its connected component.
-
-    Min-label propagation over an undirected edge list: each round a vertex
-    takes the smallest label among itself and its neighbours, until no label
-    changes (at most the graph's diameter rounds).  Each round's labels are
-    checkpointed to the shared checkpoint folder so the lineage stays short
-    and a lost executor recomputes one round, not all of them.  The only value
-    brought to the driver is the per-round count of changed labels.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).distinct().checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        msgs = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(msgs).groupBy("v").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True) if (round_no + 1) % checkpoint_every == 0 else new
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def collaboration_components(bridge: DataFrame) -> DataFrame:
     """Components of the graph linking artists that share a track.
 
@@ -372,8 +349,8 @@ def collaboration_components(bridge: DataFrame) -> DataFrame:
     ta = bridge.where(F.col("track_artist_id").isNotNull()).select("track_id", "track_artist_id").distinct()
     hub = ta.groupBy("track_id").agg(F.min("track_artist_id").alias("hub"))
     edges = ta.join(hub, "track_id").select(F.col("track_artist_id").alias("src"), F.col("hub").alias("dst"))
-    vertices = ta.select(F.col("track_artist_id").alias("v")).distinct()
-    labels = connected_components(edges, vertices)
+    alone = ta.select(F.col("track_artist_id").alias("v"), F.col("track_artist_id").alias("label"))
+    labels = component_labels(edges).unionByName(alone).groupBy("v").agg(F.min("label").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").cast("long").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("artist_id"), F.col("label").alias("component_id"), "component_size"
