@@ -1,13 +1,11 @@
-"""Vectorised 64-bit hashing of words and word runs, the same on every machine."""
+"""64-bit hashes of words and word runs, the same on every machine."""
 
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
-_RNG = np.random.default_rng(20_240_601)
-_LETTERS = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
-PIECE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -17,46 +15,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, _PLACE, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays much faster than ``np.unique``."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
 
 
-_POWERS = _powers(256)
-
-
-def _pieces(data: bytes):
-    """Cut at white space into pieces of about PIECE_BYTES, so that a very long text needs little memory."""
-    start = 0
-    while len(data) - start > PIECE_BYTES:
-        cut = max(data.rfind(c, start, start + PIECE_BYTES) for c in (b" ", b"\n"))
-        if cut <= start:
-            found = [x for x in (data.find(c, start + PIECE_BYTES) for c in (b" ", b"\n")) if x >= 0]
-            if not found:
-                break
-            cut = min(found)
-        yield data[start:cut]
-        start = cut
-    yield data[start:]
-
-
-def word_hashes(data: bytes) -> np.ndarray:
+def word_hashes(text: bytes) -> np.ndarray:
     """One hash per word of UTF-8 text; words are split at ASCII white space (9 to 13 and 32)."""
-    found = []
-    for piece in _pieces(data):
-        letters = np.frombuffer(piece, np.uint8)
-        inside = (letters != 32) & ((letters < 9) | (letters > 13))
-        edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
-        starts, lengths = edges[::2], edges[1::2] - edges[::2]
-        if not len(starts):
-            continue
-        place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        longest = int(lengths.max())
-        powers = _POWERS if longest <= len(_POWERS) else _powers(longest)
-        values = _LETTERS[letters[inside]] * powers[place]
-        found.append(mix(np.add.reduceat(values, np.cumsum(lengths) - lengths)))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -67,5 +35,5 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     count = len(words) - width + 1
     out = np.full(count, width, np.uint64)
     for k in range(width):
-        out = mix(out * _PLACE + words[k : k + count])
-    return out
+        out = out * _PLACE + words[k : k + count]
+    return mix(out)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlist.llm.batches import map_texts
-from setlist.llm.hashing import mix, run_hashes, word_hashes
+from setlist.llm.hashing import distinct, mix, run_hashes, word_hashes
 from setlist.operators.components import component_labels
 
 BANDS, ROWS = 8, 2  # bands in each of the two collections, minhashes in a band
@@ -33,20 +33,20 @@ MISS = 1e-4  # chance that step 2 drops a document whose best match is exactly a
 BLOCK_SHINGLES = 150_000  # shingles in a block; a task compares at most two blocks
 COMMON = 16  # shingles held by more documents of a block pair than this are counted as a matrix product
 
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, MINHASHES), dtype=np.uint64)
+_SEEDS = np.random.default_rng(7).integers(0, 2**63, (2, MINHASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = pa.schema({"n_shingles": pa.int64(), "set_low": pa.int64(), "set_high": pa.int64(), "minhashes": pa.list_(pa.int64())})
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``words`` words, after lower-casing A-Z."""
-    return np.unique(run_hashes(word_hashes((text or b"").lower()), words))
+    return distinct(run_hashes(word_hashes((text or b"").lower()), words))
 
 
 def _minhashes(shingles: np.ndarray) -> np.ndarray:
     low = np.full(MINHASHES, 2**64 - 1, np.uint64)
     for start in range(0, len(shingles), 8192):
         part = shingles[start : start + 8192]
-        low = np.minimum(low, mix(part[None] * (_SEEDS[0][:, None] | np.uint64(1)) + _SEEDS[1][:, None]).min(axis=1))
+        low = np.minimum(low, (part[None] * _SEEDS[0][:, None] + _SEEDS[1][:, None]).min(axis=1))
     return low
 
 

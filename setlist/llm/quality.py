@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlist.llm.batches import map_texts
-from setlist.llm.hashing import run_hashes, word_hashes
+from setlist.llm.hashing import distinct, run_hashes, word_hashes
 
 STATISTICS = (
     "log_words log_chars word_length long_words distinct_words top_word repeated_runs "
@@ -42,7 +42,8 @@ def statistics(text: bytes | None) -> tuple[list[float]]:
     for start in range(0, len(text), 1 << 20):
         kinds += np.bincount(_KINDS[np.frombuffer(text, np.uint8, min(1 << 20, len(text) - start), start)], minlength=7)
     chars = len(text) - kinds[6]
-    _, counts = np.unique(words, return_counts=True)
+    ordered = np.sort(words)
+    counts = np.diff(np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])))
     runs = run_hashes(words, 3)
     lines = text.split(b"\n")
     return (
@@ -53,7 +54,7 @@ def statistics(text: bytes | None) -> tuple[list[float]]:
             min(kinds[1:3].sum() / n, 40.0),
             len(counts) / n,
             counts.max() / n,
-            1 - len(np.unique(runs)) / len(runs),
+            1 - len(distinct(runs)) / len(runs),
             kinds[2] / chars,
             kinds[3] / chars,
             kinds[4] / chars,
