@@ -10,26 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from setlist.llm.decontamination import drop_leaks
-from setlist.llm.language import UNKNOWN, fit_language_model, predict_languages
+from setlist.llm.language import drop_unknown_languages, fit_language_model
 from setlist.llm.mixing import mix_sources
 from setlist.llm.near_duplicates import drop_near_duplicates
-from setlist.llm.quality import quality_scores
+from setlist.llm.quality import drop_bad_texts
 from setlist.sources.files import new_run_dir
 
-SURE = 0.5  # probability from which a text counts as written in the language found
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter and those whose language is a guess; rows without ``doc_id`` stay."""
-    found = predict_languages(docs, fit_language_model(docs))
-    unknown = found.where((found.lang_pred == UNKNOWN) | (found.score < SURE)).select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    """Drop texts without a letter and those whose language is a guess."""
+    return drop_unknown_languages(docs, fit_language_model(docs))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts that the quality classifier calls bad; rows without ``doc_id`` stay."""
-    scores = quality_scores(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return docs.join(scores.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop texts that the quality classifier calls bad."""
+    return drop_bad_texts(docs, spark.read.parquet(f"{root}/labels.parquet"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,38 +1,42 @@
-"""Walking Arrow batches of documents inside tasks."""
+"""Python work on whole texts, in tasks and in Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ROWS_AT_ONCE = 256
 
 
-def id_texts(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes | None]]:
-    """The first column and the UTF-8 bytes of the second, a few rows at a time."""
+def texts(batch: pa.RecordBatch) -> Iterator[list[bytes | None]]:
+    """The UTF-8 texts in the first column, a few rows at a time."""
     for start in range(0, len(batch), ROWS_AT_ONCE):
-        part = batch.slice(start, ROWS_AT_ONCE)
-        yield from zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True)
+        yield batch.column(0).slice(start, ROWS_AT_ONCE).cast(pa.binary()).to_pylist()
 
 
-def map_texts(docs: DataFrame, row: Callable[[bytes | None], tuple], schema: pa.Schema, ddl: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One output row per document: ``doc_id``, the ``extra`` columns and what ``row`` makes of the whole text.
+def from_texts(docs: DataFrame, row: Callable[[bytes | None], tuple], made: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row, then those that ``row`` makes of its whole text.
 
-    ``schema`` and ``ddl`` describe the columns that ``row`` returns.
+    ``made`` declares the latter as ``name type, ...``; their names must not be in ``keep``.
     """
+    fields = StructType.fromDDL(made)
+    types = to_arrow_schema(fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
-                made = [row(text) for _, text in id_texts(part)]
-                columns = [pa.array([r[i] for r in made], f.type) for i, f in enumerate(schema)]
-                kept = [part.column(0), *(part.column(2 + i) for i in range(len(extra)))]
-                yield pa.RecordBatch.from_arrays([*kept, *columns], ["doc_id", *extra, *schema.names])
-
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *extra)
-    types = dict(chosen.dtypes)
-    return chosen.mapInArrow(apply, ", ".join(["doc_id long", *(f"{c} {types[c]}" for c in extra), ddl]))
+            start = 0
+            for part in texts(batch):
+                rows = [row(text) for text in part]
+                kept = [c.slice(start, len(part)) for c in batch.columns[1:]]
+                start += len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, *(pa.array([r[i] for r in rows], f.type) for i, f in enumerate(types))], [*keep, *types.names]
+                )
+
+    chosen = docs.select(F.col("text").cast("string").alias("_text"), *(F.col(f"`{c}`") for c in keep))
+    return chosen.mapInArrow(apply, StructType([*chosen.schema.fields[1:], *fields.fields]))

@@ -12,11 +12,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import id_texts
+from setlist.llm.batches import from_texts
 from setlist.llm.hashing import run_hashes
 
 WINDOW = 8  # template words
@@ -141,45 +140,46 @@ def _unchanged(values: dict[tuple[int, str], str]) -> bool:
     return all(slot[1] == value for slot, value in values.items())
 
 
+def _parts(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark in parts of about PART_CHARS characters, so that a task's table stays bounded."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
+    parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1
+    for part in range(parts):
+        yield Benchmark([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``covered`` and ``verbatim`` for each benchmark item found in a document.
 
     ``covered`` is the share of the item's template windows that one copy
     holds, ``verbatim`` whether numbers, names and units are unchanged as well.
-    Null and empty texts hold nothing, and rows with a null ``text`` or
-    ``item_id`` in the benchmark are ignored.  Equal items are each reported.
-    A benchmark of more than PART_CHARS characters is looked for in several
-    passes over the documents, so that a task's table stays bounded.
+    Words are split at white space.  Null and empty texts hold nothing.  Items
+    without id or text, or with fewer than SHORTEST words, are not looked for;
+    equal items are each reported.  A benchmark of more than PART_CHARS
+    characters takes several passes over the documents.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = size // PART_CHARS + 1
-    passes = []
-    for part in range(parts):
-        table = Benchmark([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()])
-
-        def search(batches: Iterator[pa.RecordBatch], table: Benchmark = table) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [
-                    (doc_id, *leak) for doc_id, text in id_texts(batch) if text for leak in table.leaks(text.decode("utf-8", "replace"))
-                ]
-                columns = list(zip(*rows, strict=True)) or [[]] * 4
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "covered", "verbatim"]
-                )
-
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        passes.append(texts.mapInArrow(search, "doc_id long, item_id long, covered double, verbatim boolean"))
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found
+    found = None
+    for table in _parts(benchmark):
+
+        def search(text: bytes | None, table: Benchmark = table) -> tuple[list[dict]]:
+            leaks = table.leaks(text.decode("utf-8", "replace")) if text else []
+            return ([dict(zip(("item_id", "covered", "verbatim"), leak, strict=True)) for leak in leaks],)
+
+        rows = from_texts(docs, search, "leaks array<struct<item_id: bigint, covered: double, verbatim: boolean>>").where("size(leaks) > 0")
+        found = rows if found is None else found.unionByName(rows)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without ``doc_id`` stay."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold a benchmark item, found as by :func:`benchmark_leaks`; no text is moved."""
+    columns = docs.columns
+    for table in _parts(benchmark):
+
+        def clean(text: bytes | None, table: Benchmark = table) -> tuple[bool]:
+            return (not text or not table.leaks(text.decode("utf-8", "replace")),)
+
+        docs = from_texts(docs, clean, "_is_clean boolean", columns).where("_is_clean").drop("_is_clean")
+    return docs
 
 
 def document_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -11,10 +11,9 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from setlist.llm.batches import map_texts
+from setlist.llm.batches import from_texts
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -189,14 +188,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block is one space.
     Truncated pages count as far as they go.
     """
-    renamed = pages.selectExpr("page_id as doc_id", "html as text", "url")
-
     def extract(html: bytes | None) -> tuple[str, int]:
         text = main_text((html or b"").decode("utf-8", "replace"))
         return text, len(text)
 
-    schema = pa.schema({"text": pa.string(), "n_chars": pa.int64()})
-    return map_texts(renamed, extract, schema, "text string, n_chars long", ("url",)).withColumnRenamed("doc_id", "page_id")
+    return from_texts(pages.selectExpr("html as text", "page_id", "url"), extract, "text string, n_chars long", ("page_id", "url"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import id_texts, map_texts
+from setlist.llm.batches import from_texts, texts
 from setlist.llm.hashing import mix
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 LONGEST = 3  # characters in an n-gram
 PER_LANGUAGE = 1500  # texts that the fit reads of each language
+SURE = 0.5  # probability from which a language counts as known
 PASSES, RATE, SMOOTH, L1, L2 = 3, 0.5, 1.0, 2e-3, 1e-3
 
 
@@ -83,25 +86,38 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
-            for _, text in id_texts(batch):
+            for text in chain.from_iterable(texts(batch)):
                 held[ngram_counts(text)[0]] += 1
                 held[BUCKETS] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS + 1)), pa.array(held)], ["bucket", "n"])
 
-    each = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, "bucket long, n long")
+    each = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long")
     out = np.zeros(BUCKETS + 1, np.int64)
     for bucket, n in each.groupBy("bucket").agg(F.sum("n")).collect():
         out[bucket] = n
     return int(out[-1]), out[:-1]
 
 
-def _sample(docs: DataFrame, per_language: int) -> list:
-    """The n-grams of at most ``per_language`` texts of each language, chosen by a hash of their id."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id")
-    schema = pa.schema({"found": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())})
-    rows = map_texts(docs.join(chosen, "doc_id", "left_semi"), ngram_counts, schema, "found array<long>, counts array<long>", ("lang",))
-    return [(r.lang, np.array(r.found), np.array(r.counts)) for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").collect() if r.found]
+def _sample(docs: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """The n-grams of ``per_language`` texts of each language, those whose ids have the smallest hashes.
+
+    Only the hash up to which a language is read comes from ranking, so no text is shuffled.
+    """
+    luck = F.xxhash64("doc_id")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
+    ranked = docs.select("lang", luck.alias("luck")).withColumn("rank", rank).where(F.col("rank") <= per_language)
+    limits = ranked.groupBy("lang").agg(F.max("luck").alias("luck")).collect()
+    if not limits:
+        return []
+    limit = F.create_map(*(F.lit(x) for r in limits for x in (r.lang, r.luck)))[F.col("lang")]
+
+    def pack(text: bytes | None) -> tuple[bytes, bytes]:
+        found, counts = ngram_counts(text)
+        return found.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()
+
+    rows = from_texts(docs.where(luck <= limit), pack, "found binary, counts binary", ("doc_id", "lang")).collect()
+    rows.sort(key=lambda r: (xxhash.xxh64_intdigest(str(r.doc_id)), r.found))
+    return [(r.lang, np.frombuffer(r.found, np.int32), np.frombuffer(r.counts, np.int32)) for r in rows if r.found]
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -149,6 +165,14 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
     return LanguageModel(languages, idf, weights, temperature)
 
 
+def _predict(text: bytes | None, model: LanguageModel) -> tuple[str, float]:
+    found, counts = ngram_counts(text)
+    if not len(found) or not model.languages:
+        return UNKNOWN, 0.0
+    p = model.probabilities(found, counts)
+    return model.languages[int(p.argmax())], float(p.max())
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) for every row, from the whole text alone.
 
@@ -156,15 +180,21 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text if the model knows no language.  Ties go to the first language
     in alphabetical order.
     """
+    return from_texts(docs, lambda text: _predict(text, model), "lang_pred string, score double")
 
-    def predict(text: bytes | None) -> tuple[str, float]:
-        found, counts = ngram_counts(text)
-        if not len(found) or not model.languages:
-            return UNKNOWN, 0.0
-        p = model.probabilities(found, counts)
-        return model.languages[int(p.argmax())], float(p.max())
 
-    return map_texts(docs, predict, pa.schema({"lang_pred": pa.string(), "score": pa.float64()}), "lang_pred string, score double")
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without texts that have no letter or whose likeliest language has a probability below SURE.
+
+    A model that knows no language judges nothing but the letters.
+    """
+
+    def is_known(text: bytes | None) -> tuple[bool]:
+        if not model.languages:
+            return (len(ngram_counts(text)[0]) > 0,)
+        return (_predict(text, model)[1] >= SURE,)
+
+    return from_texts(docs, is_known, "_is_known boolean", docs.columns).where("_is_known").drop("_is_known")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

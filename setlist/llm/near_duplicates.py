@@ -19,11 +19,10 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import map_texts
+from setlist.llm.batches import from_texts
 from setlist.llm.hashing import distinct, mix, run_hashes, word_hashes
 from setlist.operators.components import component_labels
 
@@ -34,7 +33,6 @@ BLOCK_SHINGLES = 150_000  # shingles in a block; a task compares at most two blo
 COMMON = 16  # shingles held by more documents of a block pair than this are counted as a matrix product
 
 _SEEDS = np.random.default_rng(7).integers(0, 2**63, (2, MINHASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SKETCH = pa.schema({"n_shingles": pa.int64(), "set_low": pa.int64(), "set_high": pa.int64(), "minhashes": pa.list_(pa.int64())})
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -50,6 +48,10 @@ def _minhashes(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def _with_long_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: its number of shingles, a 128-bit key of the set and its minhashes."""
 
@@ -58,7 +60,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         keys = np.array([found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)]).view(np.int64)
         return len(found), *keys.tolist(), _minhashes(found).view(np.int64)
 
-    return map_texts(docs, sketch, _SKETCH, "n_shingles long, set_low long, set_high long, minhashes array<long>")
+    return from_texts(_with_long_ids(docs), sketch, "n_shingles long, set_low long, set_high long, minhashes array<long>")
 
 
 def shared_minhashes_needed(percent: int) -> int:
@@ -149,10 +151,8 @@ def _confirmed(docs: DataFrame, places: DataFrame, words: int, percent: int) ->
     )
 
     wanted = places.select(F.col("node").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = map_texts(
-        texts, lambda text: (shingle_set(text, words).tobytes(),), pa.schema({"shingles": pa.binary()}), "shingles binary"
-    ).withColumnRenamed("doc_id", "node")
+    texts = _with_long_ids(docs).join(wanted, "doc_id", "left_semi")
+    sets = from_texts(texts, lambda text: (shingle_set(text, words).tobytes(),), "shingles binary").withColumnRenamed("doc_id", "node")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         out = []

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import map_texts
+from setlist.llm.batches import from_texts
 from setlist.llm.hashing import distinct, run_hashes, word_hashes
 
 STATISTICS = (
@@ -24,6 +23,8 @@ RIDGE = 1e-4  # penalty per labelled row
 BINS = 4096  # score bins that the calibration sees
 GOOD = 0.3  # score from which a text counts as good
 
+_RNG = np.random.default_rng(11)
+_TURN, _SHIFT = _RNG.normal(0, WIDTH, (len(STATISTICS), WAVES)), _RNG.uniform(0, 2 * np.pi, WAVES)
 _KINDS = np.zeros(256, np.uint8)  # of UTF-8 bytes: 1 lower case, 2 upper case, 3 digit, 4 symbol, 5 sentence mark, 6 space
 _KINDS[33:127] = 4
 _KINDS[[33, 34, 39, 44, 45, 46, 58, 59, 63]] = 5
@@ -66,9 +67,9 @@ def statistics(text: bytes | None) -> tuple[list[float]]:
     )
 
 
-def document_statistics(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, the ``extra`` columns and ``x``, the statistics of the whole text as an array."""
-    return map_texts(docs, statistics, pa.schema({"x": pa.list_(pa.float64())}), "x array<double>", extra)
+def document_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``x``, the statistics of the whole text as an array."""
+    return from_texts(docs, statistics, "x array<double>")
 
 
 @dataclass(frozen=True)
@@ -81,10 +82,8 @@ class QualityModel:
 
     def waves(self, x: np.ndarray) -> np.ndarray:
         """Features whose inner products approximate a Gaussian kernel, after a constant."""
-        rng = np.random.default_rng(11)
-        turn, shift = rng.normal(0, WIDTH, (x.shape[1], WAVES)), rng.uniform(0, 2 * np.pi, WAVES)
         scaled = np.clip((x - self.centre) / self.spread, -6, 6)
-        return np.hstack([np.ones((len(x), 1)), np.cos(scaled @ turn + shift) * np.sqrt(2 / WAVES)])
+        return np.hstack([np.ones((len(x), 1)), np.cos(scaled @ _TURN + _SHIFT) * np.sqrt(2 / WAVES)])
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return np.interp(self.waves(x) @ self.weights, self.raw, self.share)
@@ -180,11 +179,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     statistics are all zero.  Rows that repeat a ``doc_id`` are scored each.
     """
     measured = document_statistics(docs).checkpoint()
-    marked = labels.select("doc_id", F.col("quality").alias("good"))
-    model = fit_quality_model(measured.join(marked, "doc_id"))
+    model = fit_quality_model(measured.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id"))
     return score_quality(measured, model).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
+def drop_bad_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that :func:`quality_scores` predicts to be bad, in one pass that moves no text."""
+    model = fit_quality_model(document_statistics(docs).join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id").checkpoint())
+
+    def judge(text: bytes | None) -> tuple[bool]:
+        return (bool(model.score(np.array(statistics(text)))[0] >= GOOD),)
+
+    return from_texts(docs, judge, "_is_good boolean", docs.columns).where("_is_good").drop("_is_good")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every text of ``documents``; a fifth of the ids is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

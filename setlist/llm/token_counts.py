@@ -7,10 +7,9 @@ import os
 import re
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from setlist.llm.batches import map_texts
+from setlist.llm.batches import from_texts
 
 CHUNKS = re.compile(rb" ?[A-Za-z\x80-\xff]+| ?[0-9]+| ?[^\sA-Za-z0-9\x80-\xff]+|\s")
 REMEMBERED = 400_000  # chunks whose count a task keeps
@@ -112,7 +111,7 @@ def count_tokens(docs: DataFrame, pieces: list[bytes]) -> DataFrame:
             total, chunks = total + sum(map(counter.__getitem__, found)), chunks + len(found)
         return total, chunks
 
-    return map_texts(docs, count, pa.schema({"n_tokens": pa.int64(), "n_chunks": pa.int64()}), "n_tokens long, n_chunks long")
+    return from_texts(docs, count, "n_tokens long, n_chunks long")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
