@@ -112,12 +112,11 @@ def additional_artists_json(artists: str | Column) -> Column:
 def utc_wall_clock(df: DataFrame, col: str | Column) -> Column:
     """A ``timestamp`` as its UTC wall-clock ``timestamp_ntz``, whatever the session zone.
 
-    The cast to ``timestamp_ntz`` renders in the session zone; ``convert_timezone``
-    then moves that wall clock from the session zone to UTC.
+    It is counted from the epoch, so that the hour a zone repeats in autumn stays two hours.
     """
     c = F.col(col) if isinstance(col, str) else col
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), c.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def parse_utc_instant(col: str | Column) -> Column:

@@ -56,31 +56,47 @@ def running_start(
     )
 
 
-def latest_landing(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keep, per ``key``, the row landed last (greatest ``ts``); exact repeats collapse to one.
+def latest_landing(df: DataFrame, key: list[str], order: list[str] | None = None) -> DataFrame:
+    """Keep, per ``key``, the row landed last (greatest ``order``, by default ``ts``); exact repeats collapse to one.
 
     An aggregate rather than a window: its map-side stage keeps one row per key
     and task, so a page landed thousands of times shuffles as one row per task
     instead of sending every copy to the same reducer.
     """
     rest = [c for c in df.columns if c not in key]
-    won = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("ts")).alias("_w"))
+    won = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*(order or ["ts"]))).alias("_w"))
     return won.select(*key, *[F.col("_w")[c].alias(c) for c in rest]).select(*df.columns)
 
 
-def counted_pages(pages: DataFrame) -> DataFrame:
+HEADER_COLUMNS = ["name", "description", "owner_id", "followers_total", "external_url", "total", "limit"]
+
+
+def counted_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pages that count: not error bodies, and the latest landing of each ``(id, ds, offset)``.
 
-    The item count ``n`` is computed before the deduplicating window, so that
-    consumers needing only sizes or headers shuffle narrow rows and only the
-    item path moves the item arrays.
+    Returned twice, once with the header columns and once with the ``items``;
+    both have the item count ``n``.  An aggregate moves all columns that it is
+    given, so jobs that need only headers or sizes never shuffle an item.  Rows
+    landed at the same time are ranked by what both shapes hold.
     """
-    valid = (
-        pages.where(F.col("tracks").isNotNull())
-        .withColumn("offset", F.col("tracks.offset"))
-        .withColumn("n", F.coalesce(F.size("tracks.items"), F.lit(0)))
+    valid = pages.where(F.col("tracks").isNotNull()).select(
+        "id",
+        "ds",
+        F.col("tracks.offset").alias("offset"),
+        "ts",
+        F.coalesce(F.size("tracks.items"), F.lit(0)).alias("n"),
+        "name",
+        "description",
+        F.col("owner.id").alias("owner_id"),
+        F.col("followers.total").alias("followers_total"),
+        F.col("external_urls.web").alias("external_url"),
+        F.col("tracks.total").alias("total"),
+        F.col("tracks.limit").alias("limit"),
+        F.col("tracks.items").alias("items"),
     )
-    return latest_landing(valid, ["id", "ds", "offset"])
+    key, order = ["id", "ds", "offset"], ["ts", "n", "total", "name"]
+    items = valid.select(*key, *order, "items")
+    return latest_landing(valid.drop("items"), key, order), latest_landing(items, key, order)
 
 
 def error_bodies(pages: DataFrame) -> DataFrame:
@@ -105,37 +121,31 @@ def error_bodies(pages: DataFrame) -> DataFrame:
 class PlaylistDocuments:
     """The stitched playlist documents of landed pages, kept in three shapes.
 
-    ``pages``: counted pages with ``offset`` and ``first_position``.
+    ``pages``: counted pages with ``offset`` and ``items``.
+    ``heads``: the same pages with their header columns and item count instead.
+    ``keys``: the ``(id, ds)`` of every document, found without deduplicating pages.
     ``headers``: one row per ``(id, ds)`` with the header, totals and ``last_landed_at``.
     ``items``: one row per item with ``id, ds, position, item`` - the shape every
     downstream job uses, so no job needs the whole document in one row.
     """
 
     pages: DataFrame
+    heads: DataFrame
+    keys: DataFrame
     headers: DataFrame
     items: DataFrame
 
 
 def playlist_documents(pages: DataFrame) -> PlaylistDocuments:
-    cp = counted_pages(pages)
+    heads, filled = counted_pages(pages)
     starts = running_start(
-        cp, ["id", "ds"], ["offset"], "n", F.floor(F.col("offset") / F.lit(PAGE_BLOCK))
-    )
-    positioned = cp.join(starts.withColumnRenamed("start", "first_position"), ["id", "ds", "offset"])
-
-    header = F.struct(
-        F.col("name"),
-        F.col("description"),
-        F.col("owner.id").alias("owner_id"),
-        F.col("followers.total").alias("followers_total"),
-        F.col("external_urls.web").alias("external_url"),
-        F.col("tracks.total").alias("total"),
-        F.col("tracks.limit").alias("limit"),
+        heads, ["id", "ds"], ["offset"], "n", F.floor(F.col("offset") / F.lit(PAGE_BLOCK))
     )
+    positioned = filled.join(starts.withColumnRenamed("start", "first_position"), ["id", "ds", "offset"])
     headers = (
-        cp.groupBy("id", "ds")
+        heads.groupBy("id", "ds")
         .agg(
-            F.min_by(header, F.col("offset")).alias("h"),
+            F.min_by(F.struct(*HEADER_COLUMNS), F.col("offset")).alias("h"),
             F.sum("n").cast("int").alias("n_items"),
             F.max("ts").alias("last_landed_at"),
             F.count("*").cast("int").alias("landed_pages"),
@@ -148,14 +158,15 @@ def playlist_documents(pages: DataFrame) -> PlaylistDocuments:
         "ds",
         "offset",
         "first_position",
-        F.posexplode("tracks.items").alias("idx", "item"),
+        F.posexplode("items").alias("idx", "item"),
     ).select(
         "id",
         "ds",
         (F.col("first_position") + F.col("idx")).cast("int").alias("position"),
         "item",
     )
-    return PlaylistDocuments(positioned, headers, items)
+    keys = pages.where(F.col("tracks").isNotNull()).select("id", "ds").distinct()
+    return PlaylistDocuments(filled, heads, keys, headers, items)
 
 
 DOCUMENT_COLUMNS = [
@@ -183,7 +194,7 @@ def stitched_documents(docs: PlaylistDocuments) -> DataFrame:
     """
     item_arrays = docs.pages.groupBy("id", "ds").agg(
         F.array_sort(
-            F.collect_list(F.struct("offset", F.coalesce("tracks.items", F.array()).alias("items")))
+            F.collect_list(F.struct("offset", F.coalesce("items", F.array()).alias("items")))
         ).alias("_pages")
     )
     stitched = item_arrays.select(
@@ -265,7 +276,7 @@ def artist_id_batches(artist_ids: DataFrame, size: int = ARTIST_BATCH_SIZE) -> D
 class ArtistDocuments:
     """Merged artist responses per playlist document.
 
-    ``batches``: counted batches with ``first_position``.
+    ``batches``: counted batches.
     ``headers``: one row per playlist document with ``n_artists``,
     ``total_number_of_requests`` and ``last_landed_at`` (0, 0 and null without batches).
     ``entries``: one row per artist list entry with ``playlist_id, ds, position, artist``;
@@ -278,7 +289,7 @@ class ArtistDocuments:
 
 
 def artist_documents_of(batches: DataFrame, docs: PlaylistDocuments) -> ArtistDocuments:
-    keys = docs.headers.select(F.col("id").alias("playlist_id"), "ds")
+    keys = docs.keys.select(F.col("id").alias("playlist_id"), "ds")
     sized = batches.withColumn("n", F.coalesce(F.size("artists"), F.lit(0)))
     counted = latest_landing(sized, ["playlist_id", "ds", "batch_no"]).join(
         keys, ["playlist_id", "ds"], "left_semi"
@@ -313,7 +324,7 @@ def artist_documents_of(batches: DataFrame, docs: PlaylistDocuments) -> ArtistDo
         (F.col("first_position") + F.col("idx")).cast("int").alias("position"),
         "artist",
     )
-    return ArtistDocuments(positioned, headers, entries)
+    return ArtistDocuments(counted, headers, entries)
 
 
 def artist_documents(adocs: ArtistDocuments) -> DataFrame:
@@ -386,7 +397,7 @@ def page_completeness(pages: DataFrame, docs: PlaylistDocuments) -> DataFrame:
         F.col("total").isNull() | F.col("limit").isNull(), F.lit(None)
     ).otherwise(F.greatest(F.lit(1), F.coalesce(request_count("total", "limit"), F.lit(1))))
     on_grid = (
-        docs.pages.join(docs.headers.select("id", "ds", "limit", "total"), ["id", "ds"])
+        docs.heads.drop("limit", "total").join(docs.headers.select("id", "ds", "limit", "total"), ["id", "ds"])
         .withColumn("expected_pages", expected.cast("int"))
         .where(
             (F.col("limit") > 0)
@@ -433,7 +444,7 @@ def late_landings(pages: DataFrame, batches: DataFrame) -> DataFrame:
     def one(df: DataFrame, source: str) -> DataFrame:
         day = F.to_date(utc_wall_clock(df, "ts"))
         delay = F.datediff(day, F.col("ds"))
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
         per_row = df.select("ds", delay.alias("delay"), digest.alias("d"))
         copies = per_row.groupBy("ds", "d").agg(F.count("*").alias("c"), F.max("delay").alias("delay"),
                                                  F.count_if(F.col("delay") > 0).alias("late"))

@@ -102,7 +102,7 @@ def suggest_categories(labels: DataFrame, unmapped: DataFrame) -> DataFrame:
     loc = lab.groupBy("playlist_id", "token", "genre_category").agg(F.count("*").alias("n"))
     loc = loc.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("playlist_id", "token")))
 
-    base = labels.where(F.col("genre_category").isNotNull())
+    base = labels.where(F.col("track_genre").isNotNull() & F.col("genre_category").isNotNull())
     prior = base.groupBy("playlist_id", "genre_category").agg(F.count("*").alias("n"))
     prior = prior.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("playlist_id")))
     overall = base.groupBy("genre_category").agg(F.count("*").alias("n"))

@@ -14,7 +14,7 @@ The merge itself is one anti-join plus a union.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,10 +99,24 @@ def conform(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+# Columns that hold JSON text, which is compared by value: spacing and key order do not count.
+JSON_TYPES = {
+    "track_additional_artists": "map<string, struct<track_artist_id: string, track_artist_name: string>>",
+    "artist_genres": "map<string, string>",
+}
+
+
+def _comparable(name: str, column: str) -> Column:
+    if name not in JSON_TYPES:
+        return F.col(column)
+    parsed = F.array_sort(F.map_entries(F.from_json(column, JSON_TYPES[name])))
+    return F.struct(parsed.alias("value"), F.when(parsed.isNull(), F.col(column)).alias("unparsed"))
+
+
 def change_audit(target: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """Classify each key touched by ``incoming`` as insert, update or unchanged.
 
-    Columns other than ``last_updated_at`` are compared null-safely; an update
+    Columns other than ``last_updated_at`` are compared null-safely, JSON by its values; an update
     lists the differing columns in ascending order.
     """
     keys = list(spec.keys)
@@ -112,7 +126,7 @@ def change_audit(target: DataFrame, incoming: DataFrame, spec: TableSpec) -> Dat
     j = winners.join(t, keys, "left")
     diffs = F.array_sort(
         F.filter(
-            F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_t_{c}")), F.lit(c)) for c in compared]),
+            F.array(*[F.when(~_comparable(c, c).eqNullSafe(_comparable(c, f"_t_{c}")), F.lit(c)) for c in compared]),
             lambda x: x.isNotNull(),
         )
     ) if compared else F.array().cast("array<string>")

@@ -51,10 +51,10 @@ winners as (
 )
     select 'dim_tracks' as table_name, coalesce(cast(w.track_id as varchar), '') as key_text,
            case when not (t.track_id is not null) then 'insert'
-                when len(list_filter([case when w.track_name is distinct from t.track_name then 'track_name' end, case when w.track_album_id is distinct from t.track_album_id then 'track_album_id' end, case when w.track_album_name is distinct from t.track_album_name then 'track_album_name' end, case when w.track_artist_id is distinct from t.track_artist_id then 'track_artist_id' end, case when w.track_artist_name is distinct from t.track_artist_name then 'track_artist_name' end, case when w.track_additional_artists is distinct from t.track_additional_artists then 'track_additional_artists' end, case when w.playlist_id is distinct from t.playlist_id then 'playlist_id' end, case when w.playlist_name is distinct from t.playlist_name then 'playlist_name' end, case when w.track_added_to_playlist_at is distinct from t.track_added_to_playlist_at then 'track_added_to_playlist_at' end, case when w.track_popularity is distinct from t.track_popularity then 'track_popularity' end, case when w.track_external_url is distinct from t.track_external_url then 'track_external_url' end], lambda x: x is not null)) = 0 then 'unchanged'
+                when len(list_filter([case when w.track_name is distinct from t.track_name then 'track_name' end, case when w.track_album_id is distinct from t.track_album_id then 'track_album_id' end, case when w.track_album_name is distinct from t.track_album_name then 'track_album_name' end, case when w.track_artist_id is distinct from t.track_artist_id then 'track_artist_id' end, case when w.track_artist_name is distinct from t.track_artist_name then 'track_artist_name' end, case when json(w.track_additional_artists) is distinct from json(t.track_additional_artists) then 'track_additional_artists' end, case when w.playlist_id is distinct from t.playlist_id then 'playlist_id' end, case when w.playlist_name is distinct from t.playlist_name then 'playlist_name' end, case when w.track_added_to_playlist_at is distinct from t.track_added_to_playlist_at then 'track_added_to_playlist_at' end, case when w.track_popularity is distinct from t.track_popularity then 'track_popularity' end, case when w.track_external_url is distinct from t.track_external_url then 'track_external_url' end], lambda x: x is not null)) = 0 then 'unchanged'
                 else 'update' end as change,
            case when not (t.track_id is not null) then []::varchar[]
-                else list_sort(list_filter([case when w.track_name is distinct from t.track_name then 'track_name' end, case when w.track_album_id is distinct from t.track_album_id then 'track_album_id' end, case when w.track_album_name is distinct from t.track_album_name then 'track_album_name' end, case when w.track_artist_id is distinct from t.track_artist_id then 'track_artist_id' end, case when w.track_artist_name is distinct from t.track_artist_name then 'track_artist_name' end, case when w.track_additional_artists is distinct from t.track_additional_artists then 'track_additional_artists' end, case when w.playlist_id is distinct from t.playlist_id then 'playlist_id' end, case when w.playlist_name is distinct from t.playlist_name then 'playlist_name' end, case when w.track_added_to_playlist_at is distinct from t.track_added_to_playlist_at then 'track_added_to_playlist_at' end, case when w.track_popularity is distinct from t.track_popularity then 'track_popularity' end, case when w.track_external_url is distinct from t.track_external_url then 'track_external_url' end], lambda x: x is not null)) end as changed_columns
+                else list_sort(list_filter([case when w.track_name is distinct from t.track_name then 'track_name' end, case when w.track_album_id is distinct from t.track_album_id then 'track_album_id' end, case when w.track_album_name is distinct from t.track_album_name then 'track_album_name' end, case when w.track_artist_id is distinct from t.track_artist_id then 'track_artist_id' end, case when w.track_artist_name is distinct from t.track_artist_name then 'track_artist_name' end, case when json(w.track_additional_artists) is distinct from json(t.track_additional_artists) then 'track_additional_artists' end, case when w.playlist_id is distinct from t.playlist_id then 'playlist_id' end, case when w.playlist_name is distinct from t.playlist_name then 'playlist_name' end, case when w.track_added_to_playlist_at is distinct from t.track_added_to_playlist_at then 'track_added_to_playlist_at' end, case when w.track_popularity is distinct from t.track_popularity then 'track_popularity' end, case when w.track_external_url is distinct from t.track_external_url then 'track_external_url' end], lambda x: x is not null)) end as changed_columns
     from winners w left join dim_tracks t on t.track_id = w.track_id
 )
 union all
@@ -103,10 +103,10 @@ winners as (
 )
     select 'dim_artists' as table_name, coalesce(cast(w.artist_id as varchar), '') as key_text,
            case when not (t.artist_id is not null) then 'insert'
-                when len(list_filter([case when w.artist_name is distinct from t.artist_name then 'artist_name' end, case when w.artist_genres is distinct from t.artist_genres then 'artist_genres' end, case when w.artist_popularity is distinct from t.artist_popularity then 'artist_popularity' end, case when w.artist_total_followers is distinct from t.artist_total_followers then 'artist_total_followers' end, case when w.artist_external_url is distinct from t.artist_external_url then 'artist_external_url' end], lambda x: x is not null)) = 0 then 'unchanged'
+                when len(list_filter([case when w.artist_name is distinct from t.artist_name then 'artist_name' end, case when json(w.artist_genres) is distinct from json(t.artist_genres) then 'artist_genres' end, case when w.artist_popularity is distinct from t.artist_popularity then 'artist_popularity' end, case when w.artist_total_followers is distinct from t.artist_total_followers then 'artist_total_followers' end, case when w.artist_external_url is distinct from t.artist_external_url then 'artist_external_url' end], lambda x: x is not null)) = 0 then 'unchanged'
                 else 'update' end as change,
            case when not (t.artist_id is not null) then []::varchar[]
-                else list_sort(list_filter([case when w.artist_name is distinct from t.artist_name then 'artist_name' end, case when w.artist_genres is distinct from t.artist_genres then 'artist_genres' end, case when w.artist_popularity is distinct from t.artist_popularity then 'artist_popularity' end, case when w.artist_total_followers is distinct from t.artist_total_followers then 'artist_total_followers' end, case when w.artist_external_url is distinct from t.artist_external_url then 'artist_external_url' end], lambda x: x is not null)) end as changed_columns
+                else list_sort(list_filter([case when w.artist_name is distinct from t.artist_name then 'artist_name' end, case when json(w.artist_genres) is distinct from json(t.artist_genres) then 'artist_genres' end, case when w.artist_popularity is distinct from t.artist_popularity then 'artist_popularity' end, case when w.artist_total_followers is distinct from t.artist_total_followers then 'artist_total_followers' end, case when w.artist_external_url is distinct from t.artist_external_url then 'artist_external_url' end], lambda x: x is not null)) end as changed_columns
     from winners w left join dim_artists t on t.artist_id = w.artist_id
 )
 union all
