@@ -8,7 +8,7 @@ siblings that read like it are kept, without menus, notices and the like.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,6 @@ class Element:
     points: float = 0.0
     chars: int = 0
     linked: int = 0
-    blocks: list[int] = field(default_factory=list)  # of the texts right inside it
 
     def around(self):
         node = self.parent
@@ -92,11 +91,12 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
 
     def flush() -> None:
         nonlocal linked
-        text = " ".join("".join(open_text).split())
-        if text and not here.skipped:
-            here.blocks.append(len(texts))
-            texts.append((text, here))
-            for e in (here, *here.around()):
+        text, owner = " ".join("".join(open_text).split()), here
+        while owner.skipped and owner.tag not in BLOCKS and owner.parent:  # furniture within a line does not end it
+            owner = owner.parent
+        if text and not owner.skipped:
+            texts.append((text, owner))
+            for e in (owner, *owner.around()):
                 e.chars += len(text)
                 e.linked += min(linked, len(text))
         open_text.clear()
@@ -120,7 +120,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
         elif m["end"]:
             link = max(0, link - (tag == "a"))
             if match := next((e for e in (here, *here.around()) if e.tag == tag and e.parent), None):
-                flush()
+                if tag in BLOCKS or here is not match:
+                    flush()
                 here = match.parent
             elif tag in BLOCKS:
                 flush()
@@ -139,7 +140,6 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
             if tag not in VOID and not m["attributes"].endswith("/") or tag in BLOCKS - VOID:
                 chrome = here.skipped or _is_chrome(tag, m["attributes"], here)
                 if tag in BLOCKS or chrome:
-                    flush()
                     here = Element(tag, here, chrome)
     add(html[at:])
     flush()
