@@ -63,9 +63,7 @@ class Warehouse:
 
     def exists(self, spec: TableSpec) -> bool:
         if spec.partition_by:
-            return path_exists(self.spark, f"{self.path(spec.name)}/_SUCCESS") or bool(
-                [c for c in list_children(self.spark, self.path(spec.name)) if c.startswith("date=")]
-            )
+            return self.done("complete", spec.name)  # date folders alone may be a copy that was stopped
         return bool(self._versions(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -84,6 +82,7 @@ class Warehouse:
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 *spec.partition_by
             ).parquet(self.path(spec.name))
+            self.mark("complete", spec.name)
         else:
             versions = self._versions(spec.name)
             nxt = (versions[-1] + 1) if versions else 0
