@@ -391,6 +391,42 @@ def quarantine(pages: DataFrame, docs: PlaylistDocuments, adocs: ArtistDocuments
     return errors.unionByName(bad_items).unionByName(bad_entries)
 
 
+def repeat_requests(pages: DataFrame, docs: PlaylistDocuments, adocs: ArtistDocuments) -> DataFrame:
+    """The requests to send again for pages that never landed and artists that were never answered.
+
+    Pages are counted as in :func:`page_completeness`; a playlist and day that
+    landed only error bodies starts again at its first page.  Artists without an
+    entry of their own are asked for in requests of ARTIST_BATCH_SIZE.
+    """
+    expected = F.when(F.col("total").isNotNull() & F.col("limit").isNotNull(), F.greatest(F.lit(1), F.coalesce(request_count("total", "limit"), F.lit(1))))
+    promised = docs.headers.select("id", "ds", "limit", expected.cast("int").alias("n")).where("n is not null")
+    wanted = promised.select("id", "ds", "limit", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("request_no"))
+    landed = docs.heads.select("id", "ds", F.col("offset").cast("long").alias("offset")).distinct()
+    missing = (
+        wanted.withColumn("offset", F.col("request_no").cast("long") * F.col("limit"))
+        .join(landed.withColumn("landed", F.lit(True)), ["id", "ds", "offset"], "left")
+        .where("landed is null or limit <= 0")
+    )
+    failed = pages.select("id", "ds").distinct().join(docs.keys, ["id", "ds"], "left_anti")
+    again = missing.select("id", "ds", "request_no", "offset").unionByName(
+        failed.select("id", "ds", F.lit(0).alias("request_no"), F.lit(0).cast("long").alias("offset"))
+    )
+    answered = adocs.entries.where("artist.id is not null").select("playlist_id", "ds", F.col("artist.id").alias("artist_id"))
+    asked = playlist_artist_ids(docs).join(answered, ["playlist_id", "ds", "artist_id"], "left_anti")
+    # ranks without the gaps that answered artists leave
+    ranks = running_start(
+        asked.withColumn("one", F.lit(1)), ["playlist_id", "ds"], ["artist_rank"], "one", F.floor(F.col("artist_rank") / F.lit(RANK_BLOCK))
+    )
+    open_ids = asked.join(ranks, ["playlist_id", "ds", "artist_rank"]).withColumn("artist_rank", (F.col("start") + 1).cast("int"))
+    return again.select(
+        F.lit("page").alias("kind"), F.col("id").alias("playlist_id"), "ds", "request_no", F.col("offset").cast("int"), F.lit(None).cast("string").alias("ids")
+    ).unionByName(
+        artist_id_batches(open_ids).select(
+            F.lit("artists").alias("kind"), "playlist_id", "ds", F.col("batch_no").alias("request_no"), F.lit(None).cast("int").alias("offset"), "ids"
+        )
+    )
+
+
 def page_completeness(pages: DataFrame, docs: PlaylistDocuments) -> DataFrame:
     """Per document: pages and items landed against what the header's total and limit promise."""
     expected = F.when(

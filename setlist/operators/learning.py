@@ -7,16 +7,18 @@ numbers (model weights, a chosen blend) reach the driver.
 
 from __future__ import annotations
 
-import math
+import warnings
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------------------
 # Artist clusters
 
+FEATURES = 512  # hashed genre features
+
 
 def genre_tokens(genre):
     """A genre as features: the whole normalized genre plus its words (``dark folk`` -> ``dark``, ``folk``)."""
@@ -25,31 +27,32 @@ def genre_tokens(genre):
     return F.array_union(F.array(F.concat(F.lit("g:"), norm)), F.transform(words, lambda w: F.concat(F.lit("w:"), w)))
 
 
-def artist_clusters(artist_genres: DataFrame, k: int | None = None, seed: int = 11) -> DataFrame:
-    """Cluster artists by their genre sets with k-means on TF-IDF genre features.
+def artist_clusters(artist_genres: DataFrame, k: int = 20, seed: int = 11, max_iter: int = 200) -> DataFrame:
+    """Cluster artists by their genre sets with k-means into at most ``k`` clusters.
 
-    Features are hashed (no vocabulary pass), weighted by IDF so that common
-    words such as ``pop`` count less, and clustered by cosine distance, which
-    suits sparse weighted features (Euclidean k-means gathers most artists into
-    one large cluster).  ``k`` defaults to ``sqrt(n / 2)`` for
-    ``n`` artists.  Output: ``artist_id, cluster_id, cluster_size,
-    cluster_top_genres`` (the three most common genres of the cluster).
+    Each distinct genre set is one point, so artists with equal sets share a
+    cluster.  Genres and their words are hashed to FEATURES dimensions (so the
+    centres stay small whatever the number of genres), weighted by IDF so that
+    common words such as ``pop`` count less, and compared by cosine distance.
+    A warning says so if the centres still move after ``max_iter`` steps.
+    Output: ``artist_id, cluster_id, cluster_size, top_genres`` (the three
+    genres held by most of the cluster's artists).
     """
-    per_artist = (
-        artist_genres.where(F.col("artist_genre").isNotNull())
-        .groupBy("artist_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list(genre_tokens(F.col("artist_genre"))))).alias("tokens"))
-    )
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18).transform(per_artist)
+    per_artist = artist_genres.groupBy("artist_id").agg(F.array_sort(F.collect_set("artist_genre")).alias("genres"))
+    no_genre = F.array(F.lit("(none)"))
+    tokens = F.array_distinct(F.flatten(F.transform("genres", genre_tokens)))
+    sets = per_artist.select("genres").distinct().select("genres", F.when(F.size("genres") > 0, tokens).otherwise(no_genre).alias("tokens"))
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES).transform(sets)
+    # a word of every set has no weight left, so the counts are kept beside it
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
-    feats = Normalizer(inputCol="tfidf", outputCol="features").transform(idf)
-    if k is None:
-        n = per_artist.count()
-        k = max(2, int(round(math.sqrt(max(n, 1) / 2))))
+    both = VectorAssembler(inputCols=["tf", "tfidf"], outputCol="both").transform(idf)
+    feats = Normalizer(inputCol="both", outputCol="features").transform(both)
     model = KMeans(
-        k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=30, distanceMeasure="cosine"
+        k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=max_iter, distanceMeasure="cosine"
     ).fit(feats)
-    assigned = model.transform(feats).select("artist_id", F.col("cluster_id").cast("int"))
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"the clusters still moved after {max_iter} steps", stacklevel=2)
+    assigned = per_artist.join(model.transform(feats).select("genres", "cluster_id"), "genres").select("artist_id", "cluster_id")
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").cast("long").alias("cluster_size"))
     genre_counts = (
         artist_genres.where(F.col("artist_genre").isNotNull())
@@ -66,10 +69,10 @@ def artist_clusters(artist_genres: DataFrame, k: int | None = None, seed: int =
         .where(F.col("r") <= 3)
         .groupBy("cluster_id")
         .agg(F.array_sort(F.collect_list(F.struct("r", "artist_genre"))).alias("t"))
-        .select("cluster_id", F.transform("t", lambda x: x["artist_genre"]).alias("cluster_top_genres"))
+        .select("cluster_id", F.transform("t", lambda x: x["artist_genre"]).alias("top_genres"))
     )
     return assigned.join(sizes, "cluster_id").join(top, "cluster_id", "left").select(
-        "artist_id", "cluster_id", "cluster_size", "cluster_top_genres"
+        "artist_id", "cluster_id", "cluster_size", "top_genres"
     )
 
 

@@ -106,7 +106,8 @@ JSON_TYPES = {
 }
 
 
-def _comparable(name: str, column: str) -> Column:
+def comparable(name: str, column: str) -> Column:
+    """The values of ``column`` as they are compared for the table column ``name``."""
     if name not in JSON_TYPES:
         return F.col(column)
     parsed = F.array_sort(F.map_entries(F.from_json(column, JSON_TYPES[name])))
@@ -126,7 +127,7 @@ def change_audit(target: DataFrame, incoming: DataFrame, spec: TableSpec) -> Dat
     j = winners.join(t, keys, "left")
     diffs = F.array_sort(
         F.filter(
-            F.array(*[F.when(~_comparable(c, c).eqNullSafe(_comparable(c, f"_t_{c}")), F.lit(c)) for c in compared]),
+            F.array(*[F.when(~comparable(c, c).eqNullSafe(comparable(c, f"_t_{c}")), F.lit(c)) for c in compared]),
             lambda x: x.isNotNull(),
         )
     ) if compared else F.array().cast("array<string>")

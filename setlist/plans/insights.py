@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from setlist.functions import BLANK_GENRE, UNCATEGORIZED, default_label
-from setlist.operators import analytics, learning, merge
+from setlist.operators import analytics, history, learning, merge
 from setlist.plans.landing import Landed
 from setlist.plans.models import build_models, genre_seed, warehouse_tables
 from setlist.schemas import SPECS, TableSpec
@@ -97,7 +97,7 @@ def artist_playlist_reach(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_reach(wh["dim_track_artists"], wh["dim_tracks"])
 
 
-def _per_day(spec: TableSpec) -> TableSpec:
+def per_day(spec: TableSpec) -> TableSpec:
     """The same table keyed additionally by landed day, to keep one row per key and day."""
     schema = T.StructType([*spec.schema.fields, T.StructField("ds", T.DateType())])
     return TableSpec(spec.name, schema, ("ds", *spec.keys), spec.order_by)
@@ -108,7 +108,7 @@ def daily_genre_mix_history(spark: SparkSession, root: str) -> DataFrame:
     landed = Landed(spark, root)
     flat = landed.flat
     day = {
-        t: merge.latest_by_key(flat[t], _per_day(SPECS[t]))
+        t: merge.latest_by_key(flat[t], per_day(SPECS[t]))
         for t in ("dim_tracks", "dim_track_artists", "dim_artist_genres")
     }
     t = day["dim_tracks"].select("ds", "track_id", "playlist_id")
@@ -161,3 +161,15 @@ def track_popularity_forecast(spark: SparkSession, root: str) -> DataFrame:
 def playlist_owner_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist owner: playlists crawled, tracks, items landed and followers on each playlist's latest day."""
     return analytics.owner_summary(Landed(spark, root).docs.headers)
+
+
+def category_popularity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored day and genre category: its tracks and their mean popularity."""
+    wh = warehouse_tables(spark, root)
+    categorized = build_models(wh, genre_seed(spark, root))["categorized_track_genres"]
+    return history.category_popularity(categorized, wh["fact_track_popularity"])
+
+
+def genre_spelling_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Genres written in several ways, with the spelling to use."""
+    return history.genre_spellings(warehouse_tables(spark, root)["dim_artist_genres"], genre_seed(spark, root))

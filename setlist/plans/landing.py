@@ -29,11 +29,20 @@ class Landed:
         self.root = root
         self.pages = pages if pages is not None else read_playlist_pages(spark, root)
         self.batches = batches if batches is not None else read_artist_batches(spark, root)
+        self.ds = ds
         if ds is not None:
             day = F.lit(ds).cast("date")
             self.pages = self.pages.where(F.col("ds") == day)
             self.batches = self.batches.where(F.col("ds") == day)
 
+    @cached_property
+    def days(self) -> list[str]:
+        """The days that a run over these rows replaces: the one asked for, or all that landed (a few dates)."""
+        if self.ds is not None:
+            return [str(self.ds)]
+        landed = self.pages.select("ds").union(self.batches.select("ds")).where("ds is not null").distinct()
+        return sorted(r["ds"].isoformat() for r in landed.collect())
+
     @cached_property
     def docs(self) -> ingest.PlaylistDocuments:
         return ingest.playlist_documents(self.pages)
@@ -100,6 +109,12 @@ def page_completeness_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.page_completeness(landed.pages, landed.docs)
 
 
+def plan_repeat_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The API requests to send again so that every landed document becomes complete."""
+    landed = Landed(spark, root)
+    return ingest.repeat_requests(landed.pages, landed.docs, landed.adocs)
+
+
 def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
     """Per source and landed day: late rows, worst delay and repeats."""
     return ingest.late_landings(read_playlist_pages(spark, root), read_artist_batches(spark, root))

@@ -9,6 +9,7 @@ other days alone.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,27 @@ def make_marker(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has just made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def write_days(df: DataFrame, path: str, file_format: str, options: dict[str, str], days: Iterable[str] = ()) -> None:
+    """Replace the ``ds=…`` folders of ``path`` that ``df`` has rows for, and those of ``days`` in any case.
+
+    Partition overwrite leaves a day without new rows as it was, so such a day
+    is then overwritten with an empty file (for CSV, its header).
+    """
+    spark, days = df.sparkSession, list(days)
+    before = {day: list_children(spark, f"{path}/ds={day}") for day in days}
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
+    writer.partitionBy("ds").format(file_format).save(path)
+    for day in days:
+        if list_children(spark, f"{path}/ds={day}") == before[day]:  # file names differ from write to write
+            df.where("false").drop("ds").write.mode("overwrite").options(**options).format(file_format).save(f"{path}/ds={day}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     fs, p = _fs(spark, path)
@@ -125,17 +147,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 # JSON snapshots
 
 
-def write_snapshots(df: DataFrame, root: str, kind: str) -> None:
-    """Land documents of ``kind`` as JSON under ``root/kind/ds=…``; a re-run replaces only its days."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("encoding", "UTF-8")
-        .option("ignoreNullFields", "false")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .partitionBy("ds")
-        .json(f"{root.rstrip('/')}/{kind}")
-    )
+def write_snapshots(df: DataFrame, root: str, kind: str, days: Iterable[str] = ()) -> None:
+    """Land documents of ``kind`` as JSON under ``root/kind/ds=…``; a re-run replaces only its ``days``."""
+    options = {
+        "encoding": "UTF-8",
+        "ignoreNullFields": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+    write_days(df, f"{root.rstrip('/')}/{kind}", "json", options, days)
 
 
 def read_snapshots(
@@ -162,21 +181,15 @@ def read_snapshots(
 # CSV extracts
 
 
-def write_extract(df: DataFrame, root: str, table: str) -> None:
+def write_extract(df: DataFrame, root: str, table: str, days: Iterable[str] = ()) -> None:
     """Write one table's daily extracts as headed CSV under ``root/table/ds=…``.
 
     ``df`` holds the table's columns and ``ds``.  Lines keep the order of ``df``
     within each output file, so a caller that range-partitions and sorts by
     ``ds`` and a ranking makes later lines of a day rank higher.  A re-run
-    replaces only its days.
+    replaces only its ``days``; one without rows gets a file with the header alone.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_WRITE_OPTIONS)
-        .partitionBy("ds")
-        .csv(f"{root.rstrip('/')}/{table}")
-    )
+    write_days(df, f"{root.rstrip('/')}/{table}", "csv", CSV_WRITE_OPTIONS, days)
 
 
 def read_extract(spark: SparkSession, root: str, spec: TableSpec, ds: str | None = None) -> DataFrame:

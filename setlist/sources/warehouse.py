@@ -7,8 +7,9 @@ unmarked folder that nobody reads; the next write simply uses a newer number.
 
 Daily facts are stored by ``date``.  A load stages the merged rows of the
 touched days in a separate folder first, then replaces only those date
-partitions with dynamic partition overwrite; replaying the copy is safe
-because the staged rows are complete before it starts.
+partitions with dynamic partition overwrite.  A staged folder is removed once
+copied; one that a stopped job left behind is copied again before the table is
+next used, so no stored row is lost between two dates.
 
 Progress markers (empty folders under ``_progress``) record which day and
 table a multi-day run has finished, so a restarted run skips finished work.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from setlist.operators import merge
 from setlist.schemas import WAREHOUSE_TABLES, TableSpec
-from setlist.sources.files import list_children, make_marker, path_exists, read_source
+from setlist.sources.files import list_children, make_marker, path_exists, read_source, remove_own_dir
 
 
 def run_concurrently(steps: Iterable[Callable[[], None]], threads: int = 8) -> None:
@@ -78,10 +79,7 @@ class Warehouse:
     def replace(self, spec: TableSpec, df: DataFrame) -> None:
         """Write ``df`` as the table's new contents (dimensions: a new version; facts: every date)."""
         if spec.partition_by:
-            staged = self._stage(spec, df)
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                *spec.partition_by
-            ).parquet(self.path(spec.name))
+            self._replace_dates(spec, df)
             self.mark("complete", spec.name)
         else:
             versions = self._versions(spec.name)
@@ -91,27 +89,45 @@ class Warehouse:
                 nxt += 1
             df.select(*spec.columns).write.parquet(f"{self.path(spec.name)}/v={nxt:06d}")
 
-    def _stage(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        staging = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
-        df.select(*spec.columns).write.parquet(staging)
+    def _replace_dates(self, spec: TableSpec, df: DataFrame) -> None:
+        """Replace the dates that ``df`` holds, through a staged copy that outlives a stop."""
+        name = uuid.uuid4().hex
+        staged = f"{self.root}/_staging/{spec.name}/{name}"
+        df.select(*spec.columns).write.parquet(staged)
+        self._copy_staged(spec, name)
+        remove_own_dir(self.spark, staged)
+
+    def _copy_staged(self, spec: TableSpec, name: str) -> None:
         # an empty result leaves no data file, so the schema is always given on read
-        return self.spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
+        staged = self.spark.read.schema(spec.schema).parquet(f"{self.root}/_staging/{spec.name}/{name}")
+        staged.select(*spec.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *spec.partition_by
+        ).parquet(self.path(spec.name))
+        self.mark("copied", spec.name, name)
+
+    def finish_stopped_copies(self, spec: TableSpec) -> None:
+        """Copy what a stopped job had staged in full for a fact table but not marked as copied."""
+        staging = f"{self.root}/_staging/{spec.name}"
+        for name in list_children(self.spark, staging):
+            if path_exists(self.spark, f"{staging}/{name}/_SUCCESS") and not self.done("copied", spec.name, name):
+                self._copy_staged(spec, name)
 
     def upsert(self, spec: TableSpec, incoming: DataFrame) -> None:
         """Merge ``incoming`` by key; facts rewrite only the dates they touch."""
-        target = self.read(spec)
         if spec.partition_by:
-            touched = merge.touched_partitions(target, incoming, spec)
-            staged = self._stage(spec, touched)
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                *spec.partition_by
-            ).parquet(self.path(spec.name))
+            self.finish_stopped_copies(spec)
+            self._replace_dates(spec, merge.touched_partitions(self.read(spec), incoming, spec))
         else:
-            merged = merge.upsert(target, incoming, spec)
-            self.replace(spec, merged)
+            self.replace(spec, merge.upsert(self.read(spec), incoming, spec))
 
     def bootstrap(self, source_root: str) -> None:
-        """Copy the eight tables of ``source_root`` into this warehouse where they are missing."""
+        """Copy the eight tables of ``source_root`` into this warehouse where they are missing.
+
+        Every job starts here, so copies that a stopped job left unfinished are finished first.
+        """
+        for spec in WAREHOUSE_TABLES:
+            if spec.partition_by:
+                self.finish_stopped_copies(spec)
         missing = [spec for spec in WAREHOUSE_TABLES if not self.exists(spec)]
         run_concurrently(
             (lambda spec=spec: self.replace(spec, read_source(self.spark, source_root, spec))) for spec in missing
