@@ -187,13 +187,21 @@ def test_top_tracks_and_trend(spark):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["playlist_track_churn", "playlist_daily_changes", "genre_seed_coverage", "artist_playlist_reach",
-     "daily_genre_mix_history", "track_popularity_trend", "artist_follower_growth", "artist_genre_clusters"],
+    ("name", "key"),
+    [
+        ("playlist_track_churn", ["playlist_id", "ds"]),
+        ("playlist_daily_changes", ["playlist_id", "date"]),
+        ("genre_seed_coverage", ["playlist_id"]),
+        ("artist_playlist_reach", ["track_artist_id"]),
+        ("daily_genre_mix_history", ["ds", "playlist_id", "genre_category"]),
+        ("track_popularity_trend", ["track_id"]),
+        ("artist_follower_growth", ["artist_id"]),
+        ("artist_genre_clusters", ["artist_id"]),
+    ],
 )
-def test_insight_queries_run_on_odd_rows(spark, name):
-    df = getattr(insights, name)(spark, data_dir("odd"))
-    assert df.count() >= 0
+def test_insights_have_one_row_per_key_on_odd_rows(spark, name, key):
+    found = [tuple(r) for r in getattr(insights, name)(spark, data_dir("odd")).select(*key).collect()]
+    assert found and len(set(found)) == len(found)
 
 
 def test_genre_clusters_group_similar_artists(spark):
