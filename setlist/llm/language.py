@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlist.llm.batches import from_texts, texts
@@ -22,7 +22,7 @@ from setlist.llm.hashing import mix
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 LONGEST = 3  # characters in an n-gram
-PER_LANGUAGE = 1500  # texts that the fit reads of each language
+PER_LANGUAGE = 1500  # texts that the fit reads of each language, on average over hashes of ids
 SURE = 0.5  # probability from which a language counts as known
 PASSES, RATE, SMOOTH, L1, L2 = 3, 0.5, 1.0, 2e-3, 1e-3
 
@@ -99,23 +99,22 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _sample(docs: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """The n-grams of ``per_language`` texts of each language, those whose ids have the smallest hashes.
+    """The n-grams of about ``per_language`` texts of each language, those whose ids have the smallest hashes.
 
-    Only the hash up to which a language is read comes from ranking, so no text is shuffled.
+    A language with more texts is read up to the hash below which that many are
+    expected, so its texts need neither ranking nor a shuffle.
     """
-    luck = F.xxhash64("doc_id")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
-    ranked = docs.select("lang", luck.alias("luck")).withColumn("rank", rank).where(F.col("rank") <= per_language)
-    limits = ranked.groupBy("lang").agg(F.max("luck").alias("luck")).collect()
-    if not limits:
+    sizes = docs.groupBy("lang").count().collect()
+    if not sizes:
         return []
-    limit = F.create_map(*(F.lit(x) for r in limits for x in (r.lang, r.luck)))[F.col("lang")]
+    limits = ((lang, min(2**63 - 1, 2**64 * per_language // n - 2**63)) for lang, n in sizes)
+    limit = F.create_map(*(F.lit(x) for pair in limits for x in pair))[F.col("lang")]
 
     def pack(text: bytes | None) -> tuple[bytes, bytes]:
         found, counts = ngram_counts(text)
         return found.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()
 
-    rows = from_texts(docs.where(luck <= limit), pack, "found binary, counts binary", ("doc_id", "lang")).collect()
+    rows = from_texts(docs.where(F.xxhash64("doc_id") <= limit), pack, "found binary, counts binary", ("doc_id", "lang")).collect()
     rows.sort(key=lambda r: (xxhash.xxh64_intdigest(str(r.doc_id)), r.found))
     return [(r.lang, np.frombuffer(r.found, np.int32), np.frombuffer(r.counts, np.int32)) for r in rows if r.found]
 
@@ -124,7 +123,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
     """Learn from ``doc_id``, ``text`` and ``lang``; rows with a null ``lang`` or ``doc_id`` teach nothing.
 
     Inverse document frequencies come from every labelled text.  The weights
-    are fitted on at most ``per_language`` texts of each language, reduced to
+    are fitted on about ``per_language`` texts of each language, reduced to
     their n-gram buckets, so the driver's share is bounded by the number of
     languages.  Every fifth of these texts only sets the temperature.
     """
