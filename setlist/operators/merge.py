@@ -9,12 +9,13 @@ gives the same table and the result does not depend on partitioning.
 Scale: the winner of each key comes from ``max_by`` in a hash aggregate, which
 combines map-side before the shuffle, so a key repeated across many documents
 (the compilation artist) shrinks to one row per map task before it moves.
-The merge itself is one anti-join plus a union.
+The merge puts the winners beside the stored rows and keeps, per key, the new
+row where there is one, so the incoming rows are derived once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,20 +44,20 @@ def latest_by_key(incoming: DataFrame, spec: TableSpec, order_by: tuple[str, ...
 
 def upsert(target: DataFrame, incoming: DataFrame, spec: TableSpec, order_by: tuple[str, ...] | None = None) -> DataFrame:
     """The table after merging ``incoming`` into ``target`` by key; nothing is deleted."""
-    winners = latest_by_key(incoming, spec, order_by)
-    keys = list(spec.keys)
-    kept = target.select(*spec.columns).join(winners.select(*keys), keys, "left_anti").select(*spec.columns)
-    return kept.unionByName(winners)
+    winners = latest_by_key(incoming, spec, order_by).withColumn("_new", F.lit(True))
+    both = target.select(*spec.columns, F.lit(False).alias("_new")).unionByName(winners)
+    replaced = F.max("_new").over(Window.partitionBy(*spec.keys))
+    return both.withColumn("_replaced", replaced).where(F.col("_new") == F.col("_replaced")).select(*spec.columns)
 
 
-def touched_partitions(target: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The merged rows of only the ``partition_by`` values that ``incoming`` touches.
+def touched_partitions(target: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
+    """The merged rows of only the ``partition_by`` values that ``winners`` touches.
 
     Writing these with dynamic partition overwrite rewrites just the touched days
-    of a daily fact and leaves the rest of its history in place.
+    of a daily fact and leaves the rest of its history in place.  ``winners`` (see
+    :func:`latest_by_key`) is read three times, so it should be a stored table.
     """
     parts = list(spec.partition_by)
-    winners = latest_by_key(incoming, spec)
     days = winners.select(*parts).distinct()
     keys = list(spec.keys)
     kept = (

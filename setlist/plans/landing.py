@@ -6,6 +6,7 @@ holding the Parquet tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from setlist.operators import ingest, merge, normalize
 from setlist.schemas import DIMENSIONS, SPECS
 from setlist.sources.files import read_artist_batches, read_playlist_pages, read_seed, read_source, table_path
+from setlist.sources.warehouse import run_concurrently
 
 
 class Landed:
@@ -55,19 +57,20 @@ class Landed:
     def flat(self) -> normalize.Flattened:
         return normalize.Flattened(lambda: self.docs, lambda: self.adocs)
 
-    def persist(self) -> "Landed":
-        """Keep the document frames in executor memory while several tables are loaded from them.
+    def store(self, folder: str) -> None:
+        """Write the documents' headers, items and artists to ``folder`` once and derive everything else from there.
 
-        A cached block that is lost is recomputed from its lineage, so this
-        only saves work; ``unpersist`` frees it after the day.
+        Jobs that load several tables do this first, so the landed pages are
+        stitched once, and a lost executor costs no more than reading again.
         """
-        for df in (self.docs.pages, self.docs.headers, self.docs.items, self.adocs.headers, self.adocs.entries):
-            df.persist()
-        return self
 
-    def unpersist(self) -> None:
-        for df in (self.docs.pages, self.docs.headers, self.docs.items, self.adocs.headers, self.adocs.entries):
-            df.unpersist()
+        def stored(made: ingest.PlaylistDocuments | ingest.ArtistDocuments, *shapes: str) -> dict[str, DataFrame]:
+            kind, frames = type(made).__name__, {shape: getattr(made, shape) for shape in shapes}
+            run_concurrently((lambda shape=shape: frames[shape].write.parquet(f"{folder}/{kind}/{shape}")) for shape in frames)
+            return {shape: self.spark.read.schema(df.schema).parquet(f"{folder}/{kind}/{shape}") for shape, df in frames.items()}
+
+        self.docs = replace(self.docs, **stored(self.docs, "headers", "items"))
+        self.adocs = replace(self.adocs, **stored(self.adocs, "headers", "entries"))
 
     def merged(self, table: str, target: DataFrame) -> DataFrame:
         return merge.upsert(target, self.flat[table], SPECS[table])

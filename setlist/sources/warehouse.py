@@ -11,6 +11,9 @@ partitions with dynamic partition overwrite.  A staged folder is removed once
 copied; one that a stopped job left behind is copied again before the table is
 next used, so no stored row is lost between two dates.
 
+Replaced versions stay until ``remove_superseded`` is called, so that readers
+can finish.  It removes what the same ``Warehouse`` object wrote and names the rest.
+
 Progress markers (empty folders under ``_progress``) record which day and
 table a multi-day run has finished, so a restarted run skips finished work.
 """
@@ -49,6 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()  # folders that this object made
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -87,13 +91,17 @@ class Warehouse:
             taken = {c for c in list_children(self.spark, self.path(spec.name))}
             while f"v={nxt:06d}" in taken:
                 nxt += 1
-            df.select(*spec.columns).write.parquet(f"{self.path(spec.name)}/v={nxt:06d}")
+            self._write_new(df.select(*spec.columns), f"{self.path(spec.name)}/v={nxt:06d}")
+
+    def _write_new(self, df: DataFrame, path: str) -> None:
+        self._written.add(path)
+        df.write.parquet(path)
 
     def _replace_dates(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the dates that ``df`` holds, through a staged copy that outlives a stop."""
         name = uuid.uuid4().hex
         staged = f"{self.root}/_staging/{spec.name}/{name}"
-        df.select(*spec.columns).write.parquet(staged)
+        self._write_new(df.select(*spec.columns), staged)
         self._copy_staged(spec, name)
         remove_own_dir(self.spark, staged)
 
@@ -116,7 +124,11 @@ class Warehouse:
         """Merge ``incoming`` by key; facts rewrite only the dates they touch."""
         if spec.partition_by:
             self.finish_stopped_copies(spec)
-            self._replace_dates(spec, merge.touched_partitions(self.read(spec), incoming, spec))
+            winners = f"{self.root}/_incoming/{spec.name}/{uuid.uuid4().hex}"
+            self._write_new(merge.latest_by_key(incoming, spec), winners)
+            stored = self.spark.read.schema(spec.schema).parquet(winners)
+            self._replace_dates(spec, merge.touched_partitions(self.read(spec), stored, spec))
+            remove_own_dir(self.spark, winners)
         else:
             self.replace(spec, merge.upsert(self.read(spec), incoming, spec))
 
@@ -136,6 +148,40 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {spec.name: self.read(spec) for spec in WAREHOUSE_TABLES}
 
+    # -- storage ------------------------------------------------------------
+
+    def superseded(self) -> list[str]:
+        """Folders that no current table needs: replaced and unfinished versions, and staged rows already applied."""
+        out = []
+        for spec in WAREHOUSE_TABLES:
+            if spec.partition_by:
+                self.finish_stopped_copies(spec)
+                for staging in (f"{self.root}/_staging/{spec.name}", f"{self.root}/_incoming/{spec.name}"):
+                    out += [f"{staging}/{name}" for name in list_children(self.spark, staging)]
+            elif versions := self._versions(spec.name):
+                old = set(list_children(self.spark, self.path(spec.name))) - {f"v={versions[-1]:06d}"}
+                out += [f"{self.path(spec.name)}/{name}" for name in sorted(old) if name.startswith("v=")]
+        return out
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded folders that this object wrote; return those that other runs left behind.
+
+        No load may be running, and no reader may still use an older version.
+        """
+        left = []
+        for path in self.superseded():
+            if path in self._written:
+                remove_own_dir(self.spark, path)
+            else:
+                left.append(path)
+        return left
+
+    def stored_files(self, spec: TableSpec) -> DataFrame:
+        """The rows in all of a table's data files, old versions and staged copies included."""
+        folders = [self.path(spec.name), f"{self.root}/_staging/{spec.name}", f"{self.root}/_incoming/{spec.name}"]
+        there = [f for f in folders if path_exists(self.spark, f)]
+        return self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(*there)
+
     # -- progress -----------------------------------------------------------
 
     def done(self, *step: str) -> bool:

@@ -61,3 +61,25 @@ def test_a_replayed_micro_batch_keeps_the_published_rows(spark, scratch):
     for name in os.listdir(commits):  # as if the job had stopped after writing, before committing
         os.rename(f"{commits}/{name}", f"{scratch}/{name}")
     assert sorted(map(str, latest_track_popularity(spark, f"{scratch}/in", f"{scratch}/out").collect())) == first
+
+
+def test_only_current_rows_stay_after_removal(spark, scratch, monkeypatch):
+    """Replaced versions and the rests of a stopped load go; what another run wrote is only named."""
+    dim = SPECS["dim_artists"]
+    row = spark.sql("select 'a' artist_id, 'x' artist_name, '{}' artist_genres, 1 artist_popularity, 2 artist_total_followers, '' artist_external_url, timestamp_ntz'2025-09-03 00:00:00' last_updated_at")
+    fact = popularity(spark, "('a','2025-09-01',1), ('b','2025-09-02',2)")
+    incoming = popularity(spark, "('a','2025-09-01',5)").selectExpr("*", "date ds", "'p' playlist_id", "1 position")
+    Warehouse(spark, scratch).replace(dim, row)
+    wh = Warehouse(spark, scratch)
+    wh.replace(dim, row)
+    wh.replace(dim, row.union(row.withColumn("artist_id", row.artist_popularity.cast("string"))))
+    wh.replace(FACT, fact)
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_copy_staged", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.upsert(FACT, incoming)
+    assert wh.stored_files(dim).count() == 4 and wh.stored_files(FACT).count() == 4
+    assert wh.remove_superseded() == wh.remove_superseded() == [f"{scratch}/dim_artists/v=000000"]
+    assert wh.stored_files(dim).count() == 3 and wh.read(dim).count() == 2
+    assert wh.stored_files(FACT).count() == wh.read(FACT).count() == 2
+    assert {r.track_id: r.track_popularity for r in wh.read(FACT).collect()} == {"a": 5, "b": 2}
