@@ -8,15 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 ROWS_AT_ONCE = 256
 
 
-def texts(batch: pa.RecordBatch) -> Iterator[list[bytes | None]]:
-    """The UTF-8 texts in the first column, a few rows at a time."""
+def texts(batch: pa.RecordBatch, column: int = 0) -> Iterator[list[bytes | None]]:
+    """The UTF-8 texts in a column, a few rows at a time."""
     for start in range(0, len(batch), ROWS_AT_ONCE):
-        yield batch.column(0).slice(start, ROWS_AT_ONCE).cast(pa.binary()).to_pylist()
+        yield batch.column(column).slice(start, ROWS_AT_ONCE).cast(pa.binary()).to_pylist()
 
 
 def from_texts(docs: DataFrame, row: Callable[[bytes | None], tuple], made: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -38,5 +38,20 @@ def from_texts(docs: DataFrame, row: Callable[[bytes | None], tuple], made: str,
                     [*kept, *(pa.array([r[i] for r in rows], f.type) for i, f in enumerate(types))], [*keep, *types.names]
                 )
 
-    chosen = docs.select(F.col("text").cast("string").alias("_text"), *(F.col(f"`{c}`") for c in keep))
-    return chosen.mapInArrow(apply, StructType([*chosen.schema.fields[1:], *fields.fields]))
+    chosen = docs.select(F.col("text").cast("string").alias("text"), *(F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(keep)))
+    kept_fields = [StructField(c, f.dataType) for c, f in zip(keep, chosen.schema.fields[1:], strict=True)]
+    return chosen.mapInArrow(apply, StructType([*kept_fields, *fields.fields]))
+
+
+def where_text(docs: DataFrame, fits: Callable[[bytes | None], bool]) -> DataFrame:
+    """The rows of ``docs`` whose whole text ``fits``, with all their columns; no row is shuffled."""
+    at = docs.columns.index("text")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for part in texts(batch, at):
+                yield batch.slice(start, len(part)).filter(pa.array([fits(text) for text in part], pa.bool_()))
+                start += len(part)
+
+    return docs.mapInArrow(apply, docs.schema)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import from_texts
+from setlist.llm.batches import from_texts, where_text
 from setlist.llm.hashing import run_hashes
 
 WINDOW = 8  # template words
@@ -172,13 +172,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item, found as by :func:`benchmark_leaks`; no text is moved."""
-    columns = docs.columns
     for table in _parts(benchmark):
 
-        def clean(text: bytes | None, table: Benchmark = table) -> tuple[bool]:
-            return (not text or not table.leaks(text.decode("utf-8", "replace")),)
+        def clean(text: bytes | None, table: Benchmark = table) -> bool:
+            return not text or not table.leaks(text.decode("utf-8", "replace"))
 
-        docs = from_texts(docs, clean, "_is_clean boolean", columns).where("_is_clean").drop("_is_clean")
+        docs = where_text(docs, clean)
     return docs
 
 

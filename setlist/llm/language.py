@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import from_texts, texts
+from setlist.llm.batches import from_texts, texts, where_text
 from setlist.llm.hashing import mix
 
 UNKNOWN = "und"
@@ -188,12 +188,12 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A model that knows no language judges nothing but the letters.
     """
 
-    def is_known(text: bytes | None) -> tuple[bool]:
+    def is_known(text: bytes | None) -> bool:
         if not model.languages:
-            return (len(ngram_counts(text)[0]) > 0,)
-        return (_predict(text, model)[1] >= SURE,)
+            return len(ngram_counts(text)[0]) > 0
+        return _predict(text, model)[1] >= SURE
 
-    return from_texts(docs, is_known, "_is_known boolean", docs.columns).where("_is_known").drop("_is_known")
+    return where_text(docs, is_known)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

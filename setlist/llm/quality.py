@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm.batches import from_texts
+from setlist.llm.batches import from_texts, where_text
 from setlist.llm.hashing import distinct, run_hashes, word_hashes
 
 STATISTICS = (
@@ -187,10 +187,10 @@ def drop_bad_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`quality_scores` predicts to be bad, in one pass that moves no text."""
     model = fit_quality_model(document_statistics(docs).join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id").checkpoint())
 
-    def judge(text: bytes | None) -> tuple[bool]:
-        return (bool(model.score(np.array(statistics(text)))[0] >= GOOD),)
+    def judge(text: bytes | None) -> bool:
+        return bool(model.score(np.array(statistics(text)))[0] >= GOOD)
 
-    return from_texts(docs, judge, "_is_good boolean", docs.columns).where("_is_good").drop("_is_good")
+    return where_text(docs, judge)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
