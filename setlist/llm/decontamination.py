@@ -4,11 +4,15 @@ Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of template words are looked up in a hash table of the
 benchmark's windows, and the words behind the placeholders must then fit: an
 item's value has to stand for the same value all through a copy.
+
+A capitalised word that begins a sentence may be a name or not, so texts have
+two templates: one with such words as they are, one with names in their place.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +25,12 @@ from setlist.llm.hashing import run_hashes
 WINDOW = 8  # template words
 SHORTEST = 5  # an item of fewer words is too common to prove a leak
 COVERED = 0.5  # share of an item's windows that a leak holds
-PART_CHARS = 16_000_000  # benchmark text that one pass over the documents looks for
+UNCHANGED = 3  # words that a window must share with the item if its sentences may begin with other names
+PART_CHARS = 8_000_000  # benchmark text that one pass over the documents looks for
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _FIGURE = re.compile(r"\d+([.,:/]\d+)*")
+_MEASURE = re.compile(r"([\W_]*\d+(?:[.,:/]\d+)*)-?([^\W\d_]+[\W_]*)")  # a number and its unit in one word
 # Units of measure that may follow a number, as singular, plural or symbol.
 UNITS = frozenset(
     "mm cm m km g kg mg t l ml s h min ms mph kmh inch inches foot feet yard yards mile miles ounce ounces pound pounds "
@@ -33,7 +39,8 @@ UNITS = frozenset(
     "dollars euro euros cent cents percent degree degrees".split()
 )
 NUMBER, NAME, UNIT, SKIPPED, FIRST_WORD = 1, 2, 3, 4, 10  # codes; marks without a word are skipped
-_CAPITAL, _UNIT, _STOP = 1 << 40, 1 << 41, 1 << 42  # flags: first letter alone is a capital; a unit; ends a sentence
+# Flags: first letter alone is a capital; a unit; ends a sentence; a number with its unit.
+_CAPITAL, _UNIT, _STOP, _JOINED = 1 << 40, 1 << 41, 1 << 42, 1 << 43
 
 
 def bare(word: str) -> str:
@@ -54,23 +61,30 @@ class Lexicon(dict):
         code = SKIPPED if not word else NUMBER if _FIGURE.fullmatch(word) else self.words.get(low, 0)
         code |= _UNIT * (low in UNITS) | _CAPITAL * (len(word) > 1 and word[0].isupper() and word[1:].islower())
         code |= _STOP * written.endswith((".", "!", "?"))
+        code |= _JOINED * bool((m := _MEASURE.fullmatch(written)) and bare(m[2]) in UNITS)
         if len(self) < 300_000:
             self[written] = code
         return code
 
 
-def template(text: str, lexicon: Lexicon) -> tuple[np.ndarray, list[str]]:
-    """The codes of a text's words, placeholders in place, and the words as written."""
+def templates(text: str, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The codes of a text's words, placeholders in place, the same with names at sentence starts, and the words as written."""
     written = text.split()
     codes = np.fromiter(map(lexicon.__getitem__, written), np.int64, len(written))
+    if (joined := codes & _JOINED).any():
+        written = [part for w, j in zip(written, joined.tolist(), strict=True) for part in (_MEASURE.fullmatch(w).groups() if j else (w,))]
+        codes = np.fromiter(map(lexicon.__getitem__, written), np.int64, len(written))
     plain = codes & (_CAPITAL - 1)
     if (plain == SKIPPED).any():
         kept = np.flatnonzero(plain != SKIPPED)
         codes, plain, written = codes[kept], plain[kept], [written[i] for i in kept]
     before = np.concatenate([[_STOP], codes[:-1]])[: len(codes)]
-    plain[((codes & _CAPITAL) > 0) & ((before & _STOP) == 0)] = NAME
-    plain[((codes & _UNIT) > 0) & ((before & (_CAPITAL - 1)) == NUMBER)] = UNIT
-    return plain, written
+    capital = (codes & _CAPITAL) > 0
+    named = np.where(capital, NAME, plain)
+    plain[capital & ((before & _STOP) == 0)] = NAME
+    measures = ((codes & _UNIT) > 0) & ((before & (_CAPITAL - 1)) == NUMBER)
+    plain[measures] = named[measures] = UNIT
+    return plain, named, written
 
 
 class Benchmark:
@@ -81,62 +95,92 @@ class Benchmark:
         self.lexicon = Lexicon({w: k for k, w in enumerate(sorted(words), FIRST_WORD)})
         self.items, hashes = [], []
         for item_id, text in items:
-            codes, tokens = template(text, self.lexicon)
+            codes, named, tokens = templates(text, self.lexicon)
             if len(codes) >= SHORTEST:
                 width = min(WINDOW, len(codes) - 1)  # a copy's first word may look like a name
                 found = run_hashes(codes.astype(np.uint64), width)
-                hashes += [(width, h, len(self.items), at) for at, h in enumerate(found.tolist())]
-                self.items.append((item_id, codes, tokens, len(found)))
+                hashes += [(width, h, len(self.items), at, False) for at, h in enumerate(found.tolist())]
+                other = run_hashes(named.astype(np.uint64), width)
+                hashes += [(width, int(other[at]), len(self.items), at, True) for at in np.flatnonzero(other != found).tolist()]
+                self.items.append((item_id, (codes, named), [bare(t) for t in tokens], len(found)))
         self.widths = sorted({h[0] for h in hashes})
-        self.at: dict[int, list[tuple[int, int]]] = {}
-        for _, h, item, at in hashes:
-            self.at.setdefault(h, []).append((item, at))
+        self.at: dict[int, list[tuple[int, int, bool]]] = {}
+        for _, h, item, at, starts in hashes:
+            self.at.setdefault(h, []).append((item, at, starts))
         self.known = {w: np.unique(np.array([h[1] for h in hashes if h[0] == w], np.uint64)) for w in self.widths}
 
     def leaks(self, text: str) -> list[tuple[int, float, bool]]:
         """``(item_id, share of its windows found, slots unchanged)`` of each item that the text holds."""
-        codes, tokens = template(text, self.lexicon)
-        hits: dict[int, list[tuple[int, int, int]]] = {}
-        gaps = np.concatenate([[0], np.cumsum(codes == 0)])
-        for width in self.widths:
-            if len(codes) < width:
-                continue
-            full = np.flatnonzero(gaps[width:] == gaps[:-width])
-            if not len(full):
-                continue
-            windows, known = run_hashes(codes.astype(np.uint64), width)[full], self.known[width]
-            for k in np.flatnonzero(known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows):
-                for item, at in self.at[int(windows[k])]:
-                    hits.setdefault(item, []).append((int(full[k]), at, width))
+        codes, named, tokens = templates(text, self.lexicon)
+        hits: dict[int, set[tuple[int, int, bool, int]]] = {}
+        for form in (codes, named):
+            gaps, words = np.concatenate([[0], np.cumsum(form == 0)]), form.astype(np.uint64)
+            for width in self.widths:
+                if len(form) < width:
+                    continue
+                full = np.flatnonzero(gaps[width:] == gaps[:-width])
+                if not len(full):
+                    continue
+                windows, known = run_hashes(words, width)[full], self.known[width]
+                for k in np.flatnonzero(known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows):
+                    for item, at, starts in self.at[int(windows[k])]:
+                        hits.setdefault(item, set()).add((int(full[k]), at, starts, width))
         out = []
         for item, found in hits.items():
-            item_id, item_codes, item_tokens, total = self.items[item]
-            if len({at for _, at, _ in found}) < COVERED * total:
+            item_id, forms, words, total = self.items[item]
+            if len({at for _, at, _, _ in found}) < COVERED * total:
                 continue
-            best, same = self._consistent(found, item_codes, item_tokens, tokens)
+            fitting = _fitting(sorted(found), forms, words, tokens)
+            best, same = max(_largest_copy([f for f in fitting if not f[2]]), _largest_copy(_aligned(fitting)))
             if best >= COVERED * total:
                 out.append((item_id, best / total, same))
         return out
 
-    @staticmethod
-    def _consistent(found: list[tuple[int, int, int]], codes: np.ndarray, words: list[str], tokens: list[str]) -> tuple[int, bool]:
-        """Most windows of one copy whose slots agree, and whether all its slots kept their values."""
-        best, covered, values = (0, True), set(), {}
-        for start, at, width in found:
-            slots, fits = {}, True
-            for k in np.flatnonzero(codes[at : at + width] < FIRST_WORD):
-                value = bare(tokens[start + k])
-                fits &= slots.setdefault((int(codes[at + k]), bare(words[at + k])), value) == value
-            if not fits:
-                continue
-            if any(values.get(slot, value) != value for slot, value in slots.items()):  # another copy begins
-                best, covered, values = max(best, (len(covered), _unchanged(values))), set(), {}
-            covered.add(at)
-            values |= slots
-        return max(best, (len(covered), _unchanged(values)))
-
 
-def _unchanged(values: dict[tuple[int, str], str]) -> bool:
+Slots = dict[tuple[int, str], str]  # what an item's numbers, names and units are in a text
+Match = tuple[int, int, bool, Slots]  # a window's place in the text and in the item, whether names may begin its sentences, its slots
+
+
+def _fitting(found: list[tuple[int, int, bool, int]], forms: tuple[np.ndarray, np.ndarray], words: list[str], tokens: list[str]) -> list[Match]:
+    """The windows in which each value of the item stands for one value."""
+    out: list[Match] = []
+    for start, at, starts, width in found:
+        if starts and out and out[-1][:2] == (start, at):
+            continue  # it fits without other names at sentence starts
+        slots, fits = {}, True
+        for k in np.flatnonzero(forms[starts][at : at + width] < FIRST_WORD).tolist():
+            value = bare(tokens[start + k])
+            fits &= slots.setdefault((int(forms[starts][at + k]), words[at + k]), value) == value
+        if fits and starts:
+            fits = sum(bare(tokens[start + k]) == words[at + k] for k in range(width)) >= UNCHANGED
+        if fits:
+            out.append((start, at, starts, slots))
+    return out
+
+
+def _aligned(found: list[Match]) -> list[Match]:
+    """One window of the item for each place: where sentences are alike, the one in line with most others."""
+    lines = Counter(start - at for start, at, _, _ in found)
+    best: dict[int, Match] = {}
+    for match in found:
+        start, at = match[:2]
+        if start not in best or lines[start - at] > lines[start - best[start][1]]:
+            best[start] = match
+    return list(best.values())
+
+
+def _largest_copy(found: list[Match]) -> tuple[int, bool]:
+    """Most windows of one copy whose slots agree, and whether all its slots kept their values."""
+    best, covered, values = (0, True), set(), {}
+    for _, at, _, slots in found:
+        if any(values.get(slot, value) != value for slot, value in slots.items()):  # another copy begins
+            best, covered, values = max(best, (len(covered), _unchanged(values))), set(), {}
+        covered.add(at)
+        values |= slots
+    return max(best, (len(covered), _unchanged(values)))
+
+
+def _unchanged(values: Slots) -> bool:
     return all(slot[1] == value for slot, value in values.items())
 
 

@@ -55,6 +55,25 @@ def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
     assert left.columns == ["doc_id", "text", "label", "n_shingles"] and not {1, 2} & {r.doc_id for r in left.collect()}
 
 
+def _leaks(item, text):
+    return decontamination.Benchmark([(7, item)]).leaks(text)
+
+
+def test_leaks_with_other_names_at_sentence_starts_and_joined_units_are_found():
+    """Made-up questions with exchanged values."""
+    item = "Anna bought 12 apples for 3 euros. Anna sold 5 of them to Tom. How many apples does Anna have now?"
+    assert _leaks(item, item) == [(7, 1.0, True)]
+    assert _leaks(item, f"Here it is. {item.replace('Anna', 'Boris')} Well.") == [(7, 1.0, False)]
+    assert _leaks(item, f"so it is that {item.replace('Anna', 'Boris').replace('12', '40')}") == [(7, 1.0, False)]
+    assert not _leaks(item, "Boris bought 12 apples for 3 euros. Carl sold 5 of those. Where did Emil go with Paul after that?")
+    alike = "Anna has 5 red apples and 3 pears in a bag. Tom has 7 red apples and 2 pears in a bag. Who has more?"
+    changed = alike.replace("Anna", "Boris").replace("Tom", "Carl").replace("5", "6").replace("7", "9")
+    assert _leaks(alike, changed) == [(7, 1.0, False)]
+    weights = "A sack of 12kg and a box of 7kg stand beside a crate of 30kg on the scales."
+    assert _leaks(weights, weights.replace("12kg", "15g").replace("7kg", "9 g").replace("30kg", "(41g)")) == [(7, 1.0, False)]
+    assert not _leaks("Where is Anna? Tell Tom.", "What is New York? Some say so.")
+
+
 def test_language_and_quality_learn_and_take_odd_rows(spark):
     rng = random.Random(1)
     kinds = {"xx": "abcde", "yy": "vwxyz"}
