@@ -24,7 +24,8 @@ from setlist.llm.hashing import run_hashes
 
 WINDOW = 8  # template words
 SHORTEST = 5  # an item of fewer words is too common to prove a leak
-COVERED = 0.5  # share of an item's windows that a leak holds
+COVERED = 0.5  # share of an item's windows that a leak holds, unless it holds a passage
+PASSAGE = 13  # words copied in one piece that prove a leak, however long the item is
 UNCHANGED = 3  # words that a window must share with the item if its sentences may begin with other names
 PART_CHARS = 8_000_000  # benchmark text that one pass over the documents looks for
 
@@ -128,11 +129,11 @@ class Benchmark:
         out = []
         for item, found in hits.items():
             item_id, forms, words, total = self.items[item]
-            if len({at for _, at, _, _ in found}) < COVERED * total:
+            if len({at for _, at, _, _ in found}) < min(COVERED * total, PASSAGE - WINDOW + 1):
                 continue
             fitting = _fitting(sorted(found), forms, words, tokens)
             best, same = max(_largest_copy([f for f in fitting if not f[2]]), _largest_copy(_aligned(fitting)))
-            if best >= COVERED * total:
+            if best >= COVERED * total or _longest_passage(fitting, len(words) - total + 1, words, tokens) >= PASSAGE:
                 out.append((item_id, best / total, same))
         return out
 
@@ -180,6 +181,20 @@ def _largest_copy(found: list[Match]) -> tuple[int, bool]:
     return max(best, (len(covered), _unchanged(values)))
 
 
+def _longest_passage(found: list[Match], width: int, words: list[str], tokens: list[str]) -> int:
+    """Most words that are the same in the text and the item within one unbroken run of windows whose slots agree."""
+    best, runs = 0, {}
+    for start, at, _, slots in found:
+        line = start - at
+        end, same, values = runs.get(line, (-1, 0, {}))
+        if start > end or any(values.get(slot, value) != value for slot, value in slots.items()):
+            end, same, values = start, 0, {}
+        same += sum(bare(tokens[k]) == words[k - line] for k in range(end, start + width))
+        runs[line] = start + width, same, values | slots
+        best = max(best, same)
+    return best
+
+
 def _unchanged(values: Slots) -> bool:
     return all(slot[1] == value for slot, value in values.items())
 
@@ -195,8 +210,10 @@ def _parts(benchmark: DataFrame) -> Iterator[Benchmark]:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``covered`` and ``verbatim`` for each benchmark item found in a document.
 
-    ``covered`` is the share of the item's template windows that one copy
-    holds, ``verbatim`` whether numbers, names and units are unchanged as well.
+    A document holds an item if it has COVERED of its template windows, or a
+    passage of it with PASSAGE unchanged words.  ``covered`` is the share of the
+    windows that one copy holds, ``verbatim`` whether numbers, names and units
+    are unchanged as well.
     Words are split at white space.  Null and empty texts hold nothing.  Items
     without id or text, or with fewer than SHORTEST words, are not looked for;
     equal items are each reported.  A benchmark of more than PART_CHARS

@@ -74,6 +74,14 @@ def test_leaks_with_other_names_at_sentence_starts_and_joined_units_are_found():
     assert not _leaks("Where is Anna? Tell Tom.", "What is New York? Some say so.")
 
 
+def test_a_long_passage_of_an_item_is_a_leak():
+    words = [f"word{k}" for k in range(59)]
+    item = " ".join(words)
+    assert _leaks(item, f"before {' '.join(words[10:42])} after") == [(7, 25 / 52, True)]
+    assert _leaks(item, f"before {' '.join(words[10:23])} after") == [(7, 6 / 52, True)]
+    assert not _leaks(item, f"before {' '.join(words[10:22])} after {' '.join(words[30:42])} it")
+
+
 def test_language_and_quality_learn_and_take_odd_rows(spark):
     rng = random.Random(1)
     kinds = {"xx": "abcde", "yy": "vwxyz"}
