@@ -23,16 +23,18 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold an article's text.
-CHROME = frozenset(
-    "applet aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object search select svg "
-    "template textarea video".split()
-)
-# Words in class or id that mark page furniture.
+CHROME = frozenset("applet audio button canvas datalist head iframe map noscript object select svg template textarea video".split())
+# Elements that hold page furniture, unless the page's article is in them.
+FURNITURE = frozenset("aside dialog footer form menu nav search".split())
+# Words in class or id that mark page furniture, unless the page's article is in it.
 MARKS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Marks of texts that may be longer than the article beside them.
+REMARKS = frozenset("comment comments consent cookie cookies disqus gdpr related replies reply respond".split())
+WRAPPED = 140  # characters of prose from which a marked element may be around an article without a tag of its own
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 # An opening tag of the first kind ends an open element of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -54,6 +56,10 @@ class Element:
     tag: str
     parent: Element | None
     skipped: bool
+    at: int = -1  # place of its tag in the page
+    marks: frozenset[str] = frozenset()  # what makes it look like furniture
+    closed: bool = False  # it can hold no article
+    prose: int = 0  # characters of text outside links, furniture included
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -65,29 +71,54 @@ class Element:
             node = node.parent
 
 
-def _is_chrome(tag: str, attributes: str, parent: Element) -> bool:
-    inside = any(e.tag in ("article", "main") for e in (parent, *parent.around()))
-    if tag in CHROME or tag == "header" and not inside:
-        return True
+def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
+    """What makes an element look like page furniture: its tag, an attribute, or words of its class or id."""
+    found = {tag} & FURNITURE
+    if tag == "header" and not any(e.tag in ("article", "main") for e in (parent, *parent.around())):
+        found.add(tag)
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
-            return True
+            found.add(name)
         if name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
+            found.add(name)
         if name in ("class", "id") and tag != "main":
             marks = MARKS if tag != "article" else {"comment", "reply"}  # readers' comments may be articles too
             for part in value.split():
                 words = [w.lower() for w in _WORD.findall(part)]
-                if not marks.isdisjoint(words) and words[0] not in ("has", "with", "no"):
-                    return True
-    return False
-
-
-def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
-    """The tree of block elements and the page's texts in order, each with the element right around it."""
+                about = next((k for k, w in enumerate(words) if w in ("has", "with", "no")), len(words))  # what it holds, not what it is
+                found |= marks.intersection(words[:about]) - ({"widget"} if words[:1] == ["elementor"] else set())  # its name for any block
+    return frozenset(found)
+
+
+def _wrappers(elements: list[Element]) -> set[int]:
+    """Places of the elements that look like furniture but are around the page's article."""
+    root, titled = elements[0], set()
+    for e in reversed(elements[1:]):  # children before their parents
+        if e.tag == "h1" or id(e) in titled:
+            titled.add(id(e.parent))
+        if id(e) in titled or REMARKS.isdisjoint(e.marks):
+            e.parent.prose += e.prose
+    cores = [e for e in elements if e.tag == "main" and not e.closed]
+    if not cores:
+        articles = [e for e in elements if e.tag == "article" and not e.closed and e.prose >= 0.2 * root.prose]
+        cores = [e for e in articles if all(REMARKS.isdisjoint(o.marks) or id(o) in titled for o in (e, *e.around()))]
+    if cores:
+        core = max(cores, key=lambda e: e.prose)
+        return {e.at for e in (core, *core.around()) if e.marks}
+    large = [e for e in elements if e.marks and e.prose >= WRAPPED and 2 * e.prose > root.prose]
+    return {e.at for e in large if e.tag not in FURNITURE - {"form"} and (id(e) in titled or REMARKS.isdisjoint(e.marks))}
+
+
+def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Element, list[tuple[str, Element]]]:
+    """The tree of block elements and the page's texts in order, each with the element right around it.
+
+    Furniture is left out, except for the elements at ``wrappers``.  These are
+    known only after the whole page was seen, so a page that has some is read again.
+    """
     root = Element("html", None, False)
     here, texts, open_text, linked, link = root, [], [], 0, 0
+    elements, anchor = [root], False
 
     def flush() -> None:
         nonlocal linked
@@ -104,6 +135,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if not anchor and not here.closed and (size := len(text.strip())) >= 25:
+            here.prose += size
         if text and not here.skipped:
             text = unescape(text)
             open_text.append(text)
@@ -118,6 +151,7 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
         if tag == "br":
             open_text.append(" ")
         elif m["end"]:
+            anchor &= tag != "a"
             link = max(0, link - (tag == "a"))
             if match := next((e for e in (here, *here.around()) if e.tag == tag and e.parent), None):
                 if tag in BLOCKS or here is not match:
@@ -126,6 +160,7 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
             elif tag in BLOCKS:
                 flush()
         else:
+            anchor |= tag == "a"
             link += tag == "a" and not here.skipped
             if tag in ("html", "body"):
                 continue
@@ -138,11 +173,15 @@ def _parse(html: str) -> tuple[Element, list[tuple[str, Element]]]:
                     elif e.tag in SCOPES:
                         break
             if tag not in VOID and not m["attributes"].endswith("/") or tag in BLOCKS - VOID:
-                chrome = here.skipped or _is_chrome(tag, m["attributes"], here)
+                closed, marks = here.closed or tag in CHROME, _marks(tag, m["attributes"], here)
+                chrome = here.skipped or closed or bool(marks) and m.start() not in (wrappers or ())
                 if tag in BLOCKS or chrome:
-                    here = Element(tag, here, chrome)
+                    here = Element(tag, here, chrome, m.start(), marks, closed)
+                    elements.append(here)
     add(html[at:])
     flush()
+    if wrappers is None and (wrappers := _wrappers(elements)):
+        return _parse(html, wrappers)
     return root, texts
 
 

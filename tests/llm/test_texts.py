@@ -141,3 +141,18 @@ def test_article_without_furniture():
     <section id=comments><p>A reader writes, at length, that this is great, really.</p></section></main><footer>Foot</footer>"""
     assert html_text.main_text(page) == "Title & more\nFirst, a paragraph of some length, with commas.\nSecond <one> goes on."
     assert html_text.main_text("") == "" and html_text.main_text("<article><p>cut off &am") == "cut off &am"
+
+
+def test_articles_within_elements_that_look_like_furniture():
+    text = "A paragraph of the article, which goes on for a while, with some commas, until it ends."
+    body = f"<h1>Title</h1><p>{text}</p><p>{text}</p>"
+    rest = "<nav><a href=/>Home</a></nav><div class=sidebar><p>A word on the author, who lives by the sea.</p></div>"
+    want = f"Title\n{text}\n{text}"
+    wrappers = ["<form id=aspnetForm>", "<div class='layout-with-sidebar'>", "<div class='elementor-widget-container'>", "<div class='page widget'>"]
+    for wrapper in wrappers:
+        end = "</form>" if "form" in wrapper else "</div>"
+        for article in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>"):
+            assert html_text.main_text(f"<body>{wrapper}{rest}{article}{end}<footer>Foot</footer>") == want, (wrapper, article[:9])
+    remarks = f"<div id=comments>{'<article><p>A reader writes, at great length, that this is really great.</p></article>' * 20}</div>"
+    assert html_text.main_text(f"<body><div>{body}</div>{remarks}") == want
+    assert html_text.main_text(f"<body><nav><a href=/>Home</a></nav>{remarks}<footer>{text * 3}</footer>") == ""
