@@ -1,8 +1,9 @@
 """Main text of web pages by tree scoring.
 
 Paragraphs give points for their length and commas to the elements around
-them, discounted by the share of linked text.  The best container and the
-siblings that read like it are kept, without menus, notices and the like.
+them, discounted by the share of linked text.  The article is the best
+container or, on pages that do not tag it, the element that also holds the
+texts beside that; menus, notices, lists of links and the like are left out.
 """
 
 from __future__ import annotations
@@ -185,6 +186,26 @@ def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Element, list[t
     return root, texts
 
 
+def _around(best: Element, texts: list[tuple[str, Element]]) -> list[str]:
+    """The texts in ``best`` and beside it, up to the outermost element that adds a paragraph or title, without those in lists of links."""
+    levels = {id(e): n for n, e in enumerate((best, *best.around()))}
+    beside, top, nearest = [], 0, len(levels)
+    for text, element in texts:
+        inner = element
+        for holder in (element, *element.around()):
+            if id(holder) in levels:
+                break
+            inner = holder
+        level, linked = levels[id(holder)], inner is not holder and 2 * inner.linked >= inner.chars
+        beside.append((text, level, linked))
+        if level and not linked:
+            nearest = min(nearest, level)
+            if element.tag == "h1" or len(text) >= 25 and element.tag not in ("h2", "h3", "h4", "h5", "h6", "li"):
+                top = max(top, level)
+    top = max(top, nearest if nearest < len(levels) else 0)
+    return [text for text, level, linked in beside if not level or level <= top and not linked]
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's article in page order, one a line; an empty string if it has none."""
     root, texts = _parse(html)
@@ -202,6 +223,8 @@ def main_text(html: str) -> str:
         articles = [e for _, t in texts for e in (t, *t.around()) if e.tag in ("article", "main")]
         best = max(articles, key=lambda e: e.chars, default=root)
     best = next((e for e in reversed([best, *best.around()]) if e.tag in ("article", "main")), best)
+    if best.tag not in ("article", "main"):
+        return "\n".join(_around(best, texts))
     floor = max(10.0, 0.2 * value.get(id(best), 0.0))
 
     def belongs(element: Element) -> bool:

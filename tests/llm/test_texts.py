@@ -156,3 +156,15 @@ def test_articles_within_elements_that_look_like_furniture():
     remarks = f"<div id=comments>{'<article><p>A reader writes, at great length, that this is really great.</p></article>' * 20}</div>"
     assert html_text.main_text(f"<body><div>{body}</div>{remarks}") == want
     assert html_text.main_text(f"<body><nav><a href=/>Home</a></nav>{remarks}<footer>{text * 3}</footer>") == ""
+
+
+def test_articles_without_a_tag_keep_the_texts_beside_their_largest_part():
+    long = "A sentence of the article, with some commas, that is long enough to count as a paragraph. " * 3
+    lines = [f"{k} {long}".strip() for k in range(10)]
+    first = "<h1>Title</h1><div>" + "".join(f"<p>{t}</p>" for t in lines) + "</div>"
+    links = "<div><a href=/1>Another story that is worth reading today</a> <a href=/2>One more story for the evening</a></div>"
+    second = f"<h3>Later</h3><div><p>{long}</p></div>{links}<div class=related><p>{long}</p></div><p>The end.</p>"
+    page = f"<body><div><a href=/>Home</a></div><div class=post>{first}{second}</div><div class=footer>{long}</div>"
+    assert html_text.main_text(page).split("\n") == ["Title", *lines, "Later", long.strip(), "The end."]
+    split = f"<body><div><section>{first}<p>Short.</p></section><section><h2>Part two</h2><div><p>{long}</p></div></section></div>"
+    assert html_text.main_text(split).split("\n") == ["Title", *lines, "Short.", "Part two", long.strip()]
