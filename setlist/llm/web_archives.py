@@ -95,7 +95,7 @@ def warc_record(archive: str, record: ArcRecord, first: dict | None) -> bytes:
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(path)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content")
 
 
@@ -115,6 +115,7 @@ def _in_batches(rows: Iterator[tuple[int, tuple]], schema: pa.Schema) -> Iterato
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
     """Write the ARC archives in folder ``arc_path`` as compressed WARC archives to the new folder ``warc_path``.
 
+    Every file counts as an archive, except those whose names begin with ``_`` or ``.``.
     Of records with equal payloads of at least SMALLEST bytes, the earliest
     (then the first by archive and offset) keeps the payload and the others
     revisit it.  Only digests and places are compared and shuffled by key; an

@@ -25,7 +25,8 @@ def test_both_versions_convert_and_repeats_become_revisits(spark, scratch):
     long, odd = b"x" * 150, b"\xff\x00\r\n\r\nWARC/1.0\r\n" * 20
     first = [("http://a/ b", "20200101000002", long), ("http://b", "20200101000003", b"short"), ("http://c", "20200101000004", odd)]
     second = [("http://d", "20200101000001", long), ("http://e", "20200101000005", b"short"), ("http://f", "20200101000006", b"")]
-    for name, data in (("part-1", _arc(1, V1, first)), ("part-2", _arc(2, V2, second))):
+    archives = {"IA-000123.arc.gz": _arc(1, V1, first), "crawl_2.arc": gzip.decompress(_arc(2, V2, second)), "_notes": b"none", ".list": b"none"}
+    for name, data in archives.items():
         with open(f"{scratch}/arc/{name}", "wb") as f:
             f.write(data)
     web_archives.convert_arc(spark, f"{scratch}/arc", f"{scratch}/warc")
