@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 BLOCK = 8192  # vectors whose lists a task holds
 QUERIES = 2048  # queries that a task answers
 SCALE = 1024
+EXACT = 2.0**53  # doubles hold all whole numbers up to this
+LONGEST = 2**63 - 1
 
 
 class SortedLists:
@@ -63,18 +65,42 @@ class SortedLists:
         return out
 
 
+def _whole(x: float) -> int:
+    return int(x) * SCALE if abs(x) >= EXACT / SCALE else int(x * SCALE)
+
+
+def _large_scores(vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, list[int]]:
+    """The vectors that may be among the ``k`` best, and their scores, where doubles cannot hold the sums exactly."""
+    small, asked = vectors / (np.abs(vectors).max() or 1), query / (np.abs(query).max() or 1)
+    about, error = small @ asked, (np.abs(small) @ np.abs(asked)) * len(query) * 2.0**-50 + 1e-300
+    least = np.sort(about - error)[-min(k, len(about))]
+    reach = np.flatnonzero(about + error >= least)
+    whole = [_whole(x) for x in query.tolist()]
+    return reach, [sum(_whole(x) * y for x, y in zip(v, whole, strict=True)) for v in vectors[reach].tolist()]
+
+
 def _best_in_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    ids, lists = vectors["vec_id"].to_numpy(), SortedLists(np.stack(vectors["v"]).astype(np.float64))
+    ids, plain = vectors["vec_id"].to_numpy(), np.stack(vectors["v"]).astype(np.float64)
     asked, own = np.stack(queries["v"]).astype(np.float64), int(vectors["vec_id"].value_counts().max())
-    out = []
-    for start in range(0, len(asked), 256):
-        part = asked[start : start + 256]
-        for query_id, query, reach in zip(queries["vec_id"][start:], part, lists.candidates(part, k + own), strict=False):
-            reach = reach[ids[reach] != query_id]
-            scores = (lists.vectors[reach] @ query).astype(np.int64)
-            first = np.lexsort((ids[reach], -scores))[:k]
-            out.append((np.full(len(first), query_id), ids[reach][first], scores[first]))
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+    names, out = queries["vec_id"].to_numpy(), []
+    exact = np.abs(asked).max(axis=1) < EXACT / SCALE**2 / plain.shape[1] / max(np.abs(plain).max(), 1 / SCALE)
+    if exact.any():
+        lists = SortedLists(plain * SCALE)
+        for start in range(0, int(exact.sum()), 256):
+            part = asked[exact][start : start + 256] * SCALE
+            for query_id, query, reach in zip(names[exact][start:], part, lists.candidates(part, k + own), strict=False):
+                reach = reach[ids[reach] != query_id]
+                scores = (lists.vectors[reach] @ query).astype(np.int64)
+                first = np.lexsort((ids[reach], -scores))[:k]
+                out.append((np.full(len(first), query_id), ids[reach][first], scores[first], np.full(len(first), "", object)))
+    for query_id, query in zip(names[~exact], asked[~exact], strict=True):
+        reach, scores = _large_scores(plain, query, k + own)
+        best = sorted((-s, i) for s, i in zip(scores, ids[reach].tolist(), strict=True) if i != query_id)[:k]
+        held = np.array([max(-LONGEST, min(LONGEST, -s)) for s, _ in best], np.int64)
+        # Sums beyond a long are told apart by their digits, all of one length.
+        beyond = np.array([str(10**640 - s).zfill(641) if abs(s) >= LONGEST else "" for s, _ in best], object)
+        out.append((np.full(len(best), query_id), np.array([i for _, i in best], np.int64), held, beyond))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score", "beyond"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -85,13 +111,18 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  A query never
     finds its own id.  Rows that are null, empty, or hold a null or non-finite
     component take no part, and vectors are compared with queries of their own
-    length only.  Equal rows count once.  Both tables are dealt into blocks, and
+    length only.  A score beyond the range of a long is given as the nearest one
+    but ranked by its true value.  Equal rows count once.  Both tables are dealt into blocks, and
     a task holds one block of each.
     """
 
     def whole(table: DataFrame) -> DataFrame:
-        numbers = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
-        fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 1e9))
+        def number(x: Column) -> Column:
+            x = x.cast("double")  # large ones have no fraction
+            return F.when(F.abs(x) < EXACT / SCALE, F.floor(x * SCALE) / F.lit(float(SCALE))).otherwise(x)
+
+        numbers = F.transform("embedding", number)
+        fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         good = table.where("vec_id is not null and size(embedding) > 0").where(fit)
         return good.select(F.col("vec_id").cast("long"), F.size("embedding").alias("length"), numbers.alias("v")).distinct()
 
@@ -106,12 +137,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     def answer(of_vectors: pd.DataFrame, of_queries: pd.DataFrame) -> pd.DataFrame:
         if not len(of_vectors) or not len(of_queries):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "beyond": []})
         return _best_in_block(of_vectors, of_queries, k)
 
     keys = ["length", "block", "part"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(answer, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(answer, "query_id long, vec_id long, score long, beyond string")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

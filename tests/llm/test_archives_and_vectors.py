@@ -3,6 +3,8 @@
 import gzip
 import os
 import random
+from fractions import Fraction
+from math import floor
 
 from setlist.llm import vector_search, web_archives
 
@@ -49,3 +51,18 @@ def test_top_vectors_match_brute_force(spark, monkeypatch):
         best = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:5]
         want += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, got)) == want
+
+
+def test_large_components_take_part(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, [rng.choice([-1, 1]) * rng.random() * 10.0 ** rng.choice([0, 3, 9, 12, 30]) for _ in range(3)]) for i in range(200)]
+    rows += [(200, [1e308, 0.0, 1.0]), (201, [1.5e308, 0.0, 1.0]), (202, [0.5, 0.25, 0.0])]
+    monkeypatch.setattr(vector_search, "BLOCK", 80)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.top_inner_products(table, table.where("vec_id % 50 = 0 or vec_id = 202"), 5).collect()
+    whole = {i: [floor(Fraction(x) * 1024) for x in v] for i, v in rows}
+    want = []
+    for q in (0, 50, 100, 150, 200, 202):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:5]
+        want += [(q, n, i, max(-(2**63) + 1, min(2**63 - 1, -s))) for n, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == want
