@@ -7,9 +7,9 @@
 3. The minhashes form two small collections of band keys.  A table key is a
    pair of one key from each, so ``BANDS`` squared tables cost only
    ``2 * BANDS`` bands of minhashes.
-4. Documents that share table keys, directly or over others, are a
-   neighbourhood.  Its members are compared block by block on their full sets,
-   and a block returns a spanning set of links, not its pairs.
+4. Documents that share table keys, directly or over others, are an area.  Its
+   members are compared on their full sets, in a large area first with a few
+   leaders; the result is a spanning set of links, not all pairs.
 5. Connected components of the links are the groups.
 """
 
@@ -18,18 +18,17 @@ from __future__ import annotations
 from math import comb
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlist.llm.batches import from_texts
 from setlist.llm.hashing import distinct, mix, run_hashes, word_hashes
+from setlist.llm.neighbourhoods import areas, spanning_links
 from setlist.operators.components import component_labels
 
 BANDS, ROWS = 8, 2  # bands in each of the two collections, minhashes in a band
 MINHASHES = 2 * BANDS * ROWS
 MISS = 1e-4  # chance that step 2 drops a document whose best match is exactly at the limit
-BLOCK_SHINGLES = 150_000  # shingles in a block; a task compares at most two blocks
 COMMON = 16  # shingles held by more documents of a block pair than this are counted as a matrix product
 
 _SEEDS = np.random.default_rng(7).integers(0, 2**63, (2, MINHASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,21 +83,17 @@ def _with_company(nodes: DataFrame, percent: int) -> DataFrame:
     return nodes.join(enough.select("node"), "node", "left_semi")
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``(v, label)``: nodes joined by shared table keys, labelled by the smallest."""
+def _table_keys(nodes: DataFrame) -> DataFrame:
+    """``node``, ``key`` for each table: pairs of one band from each collection."""
     half = BANDS * ROWS
     bands = [[F.xxhash64(*(F.col("minhashes")[s + i * ROWS + r] for r in range(ROWS))) for i in range(BANDS)] for s in (0, half)]
     tables = F.array(*(F.xxhash64(a, b) for a in bands[0] for b in bands[1]))
-    keys = nodes.select("node", F.explode(tables).alias("key")).checkpoint()
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    linked = keys.join(hubs.select("key", "hub"), "key").where("node > hub")
-    return component_labels(linked.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct())
+    return nodes.select("node", F.explode(tables).alias("key")).checkpoint()
 
 
-def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the smallest index that it reaches over pairs at or above the limit."""
+def matrix_groups(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the smallest index that it reaches over pairs at or above ``percent``."""
     n = len(sets)
-    sizes = np.array([len(s) for s in sets])
     owner, value = np.repeat(np.arange(n), sizes), np.concatenate(sets)
     order = np.argsort(value, kind="stable")
     owner, value = owner[order], value[order]
@@ -131,41 +126,6 @@ def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = low
 
 
-def _confirmed(docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(src, dst)`` links that span the true groups within each neighbourhood.
-
-    ``places`` has ``(node, area, weight)``.  Areas of less than a block share
-    tasks; a larger one is dealt into blocks, and each pair of its blocks is a
-    task.  Within one large area the work therefore grows with the square of
-    its different texts, but no row is made for a pair.
-    """
-    totals = places.groupBy("area").agg(F.sum("weight").alias("total"))
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("long")
-    packs = totals.agg(F.ceil(F.coalesce(F.sum("total"), F.lit(0)) / BLOCK_SHINGLES).cast("long")).first()[0] + 1
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = (
-        places.join(totals.select("area", blocks.alias("blocks")), "area")
-        .withColumn("pack", F.when(F.col("blocks") > 1, F.col("area")).otherwise(-1 - F.pmod(F.xxhash64("area"), F.lit(packs))))
-        .select("node", "area", "pack", own.alias("own"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
-        .select("node", "area", "pack", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
-
-    wanted = places.select(F.col("node").alias("doc_id"))
-    texts = _with_long_ids(docs).join(wanted, "doc_id", "left_semi")
-    sets = from_texts(texts, lambda text: (shingle_set(text, words).tobytes(),), "shingles binary").withColumnRenamed("doc_id", "node")
-
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, area in cell.groupby("area"):
-            ids = area["node"].to_numpy()
-            label = _links([np.frombuffer(s, np.uint64) for s in area["shingles"]], percent)
-            moved = label != np.arange(len(ids))
-            out.append(pd.DataFrame({"src": ids[moved], "dst": ids[label[moved]]}))
-        return pd.concat(out)
-
-    return cells.join(sets, "node").groupBy("pack", "low", "high").applyInPandas(compare, "src long, dst long")
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets overlap by ``percent`` of their union, directly or over others.
 
@@ -187,10 +147,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         F.min(F.struct("doc_id", "n_shingles", "minhashes")).alias("d")
     ).select(*same, F.col("d.doc_id").alias("node"), "d.n_shingles", "d.minhashes")
     near = _with_company(nodes, percent).checkpoint()
-    areas = _neighbourhoods(near)
-    weights = near.groupBy("node").agg(F.sum("n_shingles").alias("weight"))
-    places = areas.select(F.col("v").alias("node"), F.col("label").alias("area")).join(weights, "node").checkpoint()
-    links = _confirmed(docs, places, words, percent)
+    places = areas(_table_keys(near)).checkpoint()
+    texts = _with_long_ids(docs).join(places.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+
+    def whole(text: bytes | None) -> tuple[int, np.ndarray]:
+        found = shingle_set(text, words)
+        return len(found), found.view(np.int64)
+
+    sets = from_texts(texts, whole, "n_shingles long, shingles array<long>").withColumnRenamed("doc_id", "node")
+    links = spanning_links(places.join(sets.where("n_shingles > 0"), "node"), percent, matrix_groups)
     alike = filled.join(nodes.select(*same, "node"), same).where("doc_id > node")
     links = links.unionByName(alike.select(F.col("doc_id").alias("src"), F.col("node").alias("dst")))
     labels = component_labels(links)
