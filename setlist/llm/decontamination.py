@@ -23,8 +23,9 @@ from setlist.llm.batches import from_texts, where_text
 from setlist.llm.hashing import run_hashes
 
 WINDOW = 8  # template words
-SHORTEST = 5  # an item of fewer words is too common to prove a leak
-COVERED = 0.5  # share of an item's windows that a leak holds, unless it holds a passage
+SENTENCE = 5  # an item of fewer words is only found unchanged, as a sentence of its own
+TEXT = 3  # an item of fewer words is only found as a whole text
+COVERED = 0.5  # share of the windows of an item of PASSAGE words or more that a leak holds, unless it holds a passage
 PASSAGE = 13  # words copied in one piece that prove a leak, however long the item is
 UNCHANGED = 3  # words that a window must share with the item if its sentences may begin with other names
 PART_CHARS = 8_000_000  # benchmark text that one pass over the documents looks for
@@ -97,8 +98,9 @@ class Benchmark:
         self.items, hashes = [], []
         for item_id, text in items:
             codes, named, tokens = templates(text, self.lexicon)
-            if len(codes) >= SHORTEST:
-                width = min(WINDOW, len(codes) - 1)  # a copy's first word may look like a name
+            if len(codes):
+                # A copy's first word may look like a name, so a short item has two windows.
+                width = min(WINDOW, len(codes) - (len(codes) >= SENTENCE))
                 found = run_hashes(codes.astype(np.uint64), width)
                 hashes += [(width, h, len(self.items), at, False) for at, h in enumerate(found.tolist())]
                 other = run_hashes(named.astype(np.uint64), width)
@@ -129,6 +131,11 @@ class Benchmark:
         out = []
         for item, found in hits.items():
             item_id, forms, words, total = self.items[item]
+            if len(words) < PASSAGE:
+                copies = [_whole_copy(line, forms, words, (codes, named), tokens) for line in {start - at for start, at, _, _ in found}]
+                if any(copy is not None for copy in copies):
+                    out.append((item_id, 1.0, any(copies)))
+                continue
             if len({at for _, at, _, _ in found}) < min(COVERED * total, PASSAGE - WINDOW + 1):
                 continue
             fitting = _fitting(sorted(found), forms, words, tokens)
@@ -142,6 +149,32 @@ Slots = dict[tuple[int, str], str]  # what an item's numbers, names and units ar
 Match = tuple[int, int, bool, Slots]  # a window's place in the text and in the item, whether names may begin its sentences, its slots
 
 
+def _whole_copy(line: int, item: tuple[np.ndarray, np.ndarray], words: list[str], text: tuple[np.ndarray, np.ndarray], tokens: list[str]) -> bool | None:
+    """Whether the copy of a short item that begins at ``line`` kept its numbers, names and units; None if it is no whole copy.
+
+    Each word must be there in its place, or a value of the same type where the
+    item has a number, name or unit.
+    """
+    end = line + len(words)
+    if line < 0 or end > len(tokens):
+        return None
+    values = [bare(t) for t in tokens[line:end]]
+    if len(words) < SENTENCE:
+        alone = line == 0 and end == len(tokens)
+        begins = line == 0 or tokens[line - 1].endswith((".", "!", "?", ":")) or tokens[line][:1].isupper()
+        sentence = len(words) >= TEXT and begins and (end == len(tokens) or tokens[end - 1].endswith((".", "!", "?")))
+        return True if values == words and (alone or sentence) else None
+    slots: dict[str, str] = {}
+    for k, (word, value) in enumerate(zip(words, values, strict=True)):
+        if word != value:
+            kind = item[0][k]
+            if kind >= FIRST_WORD or kind not in (text[0][line + k], text[1][line + k]):
+                return None
+        if slots.setdefault(word, value) != value:
+            return None
+    return values == words
+
+
 def _fitting(found: list[tuple[int, int, bool, int]], forms: tuple[np.ndarray, np.ndarray], words: list[str], tokens: list[str]) -> list[Match]:
     """The windows in which each value of the item stands for one value."""
     out: list[Match] = []
@@ -211,7 +244,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``covered`` and ``verbatim`` for each benchmark item found in a document.
 
     A document holds an item if it has COVERED of its template windows, or a
-    passage of it with PASSAGE unchanged words.  ``covered`` is the share of the
+    passage of it with PASSAGE unchanged words.  Of an item with fewer than
+    PASSAGE words it must hold every word in order, though numbers, names and
+    units may be others; of one with fewer than SENTENCE words the very words, as
+    a sentence or, below TEXT words, as the whole text.  ``covered`` is the share of the
     windows that one copy holds, ``verbatim`` whether numbers, names and units
     are unchanged as well.
     Words are split at white space.  Null and empty texts hold nothing.  Items

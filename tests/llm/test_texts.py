@@ -1,6 +1,7 @@
 """Operators on texts against brute force, with small rows made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,21 @@ def test_a_long_passage_of_an_item_is_a_leak():
     assert not _leaks(item, f"before {' '.join(words[10:22])} after {' '.join(words[30:42])} it")
 
 
+def test_short_items_need_a_whole_match():
+    """Made-up questions, and clean sentences that share common words with them."""
+    capital, days = "What is the capital of France?", "How many days are in a week?"
+    assert not _leaks(capital, "He asked what is the capital of trade in the region.")
+    assert not _leaks(days, "Nobody could say how many days are in a row on his list.")
+    assert _leaks(capital, f"They asked: {capital} Nobody knew.") == _leaks(days, days) == [(7, 1.0, True)]
+    assert _leaks(capital, "So what is the capital of Spain, they asked.") == [(7, 1.0, False)]
+    sum_of = "Add 5 apples and 7 pears to 5 plums."
+    assert _leaks(sum_of, sum_of.replace("5", "6")) == [(7, 1.0, False)] and not _leaks(sum_of, sum_of.replace("5", "6", 1))
+    for item in ("Who wrote Hamlet?", "Name four primes."):
+        assert _leaks(item, f"It goes on. {item} It ends.") == _leaks(item, item) == [(7, 1.0, True)]
+    assert not _leaks("Who wrote Hamlet?", "The man who wrote Hamlet? never came") and not _leaks("Who wrote Hamlet?", "Who wrote Faust?")
+    assert _leaks("Yes.", "yes") and not _leaks("Yes.", "So it was. Yes. It was.")
+
+
 def test_language_and_quality_learn_and_take_odd_rows(spark):
     rng = random.Random(1)
     kinds = {"xx": "abcde", "yy": "vwxyz"}
@@ -158,6 +174,34 @@ def test_articles_within_elements_that_look_like_furniture():
     assert html_text.main_text(f"<body><nav><a href=/>Home</a></nav>{remarks}<footer>{text * 3}</footer>") == ""
 
 
+def test_sections_named_like_furniture_stay():
+    text = "A paragraph of the article, which goes on for a while, with some commas, until it ends."
+    parts = [
+        f"<section id=social-history><h2>Social history</h2><p>{text}</p></section>",
+        f'<div id="related-work"><p>{text}</p></div>',
+        f'<h2 id="the-modern-menu">The modern menu</h2><p>{text} <a title=it\'s href=x>link</a> middle text that doesn\'t matter.</p>',
+        f'<div class="notice-board"><p>{text}</p></div>',
+    ]
+    gone = [
+        "<div class=related-posts><p>Another article, about something else, that is worth reading.</p></div>",
+        "<div class='social-sharing-facebook'><a href=/1>Share this article</a> <a href=/2>Send it</a></div>",
+        "<div class=ad-slot>Buy now, or never, at the lowest price that we have ever had.</div>",
+        "<div id=newsletter-of-the-week>Our letter, every week, to your address: <input name=mail></div>",
+        "<div class=comment-list><p>A reader writes, at length, that this is great, really.</p></div>",
+    ]
+    link = f"{text} link middle text that doesn't matter."
+    want = [text, "Social history", text, text, "The modern menu", link, text]
+    for tag in ("article", "main", "div"):
+        assert html_text.main_text(f"<{tag}><p>{text}</p>{''.join(parts + gone)}</{tag}>").split("\n") == want, tag
+
+
+def test_deeply_nested_pages_take_little_time():
+    started = time.monotonic()
+    page = "<div>" * 50_000 + "<p>Some text, at last, within all of these elements.</p>" + "</div>" * 50_000
+    assert html_text.main_text(page) == "Some text, at last, within all of these elements."
+    assert time.monotonic() - started < 20
+
+
 def test_articles_without_a_tag_keep_the_texts_beside_their_largest_part():
     long = "A sentence of the article, with some commas, that is long enough to count as a paragraph. " * 3
     lines = [f"{k} {long}".strip() for k in range(10)]
