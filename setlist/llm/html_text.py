@@ -9,6 +9,7 @@ texts beside that; menus, notices, lists of links and the like are left out.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -33,6 +34,17 @@ MARKS = frozenset(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside those in the name of page furniture.  With any other word ("social-history",
+# "notice-board") the name may be that of a part of the article, and the element's text decides.
+BESIDE = frozenset(
+    "all area author avatar bar block body bottom box button buttons card cards center close col column container content count "
+    "entry fixed float form global group header holder icon icons id inner item items js label left link links list loop main "
+    "media message meta module more nested next node outer overlay page pane panel post posts prev primary right rounded row "
+    "secondary section signup site slot small sticky stories tag text thread title top unit user wp wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FIELDS = frozenset("button input select textarea".split())
+DEEPEST = 256  # elements nested deeper are read as if they stood beside each other
 # Marks of texts that may be longer than the article beside them.
 REMARKS = frozenset("comment comments consent cookie cookies disqus gdpr related replies reply respond".split())
 WRAPPED = 140  # characters of prose from which a marked element may be around an article without a tag of its own
@@ -44,7 +56,7 @@ SCOPES = frozenset("ul ol dl table article body div section".split())
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|xmp|noembed|noframes)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>"
     r"|</?[a-z!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -59,23 +71,35 @@ class Element:
     skipped: bool
     at: int = -1  # place of its tag in the page
     marks: frozenset[str] = frozenset()  # what makes it look like furniture
+    unsure: bool = False  # only words within longer names make it look like furniture
     closed: bool = False  # it can hold no article
+    depth: int = 0
+    plain: int = 0  # characters of text outside links, however short
+    anchored: int = 0  # characters of text in links
+    fields: int = 0
     prose: int = 0  # characters of text outside links, furniture included
     points: float = 0.0
     chars: int = 0
     linked: int = 0
 
-    def around(self):
-        node = self.parent
+    def path(self) -> Iterator[Element]:
+        """The element and those around it, from the inside out."""
+        node = self
         while node is not None:
             yield node
             node = node.parent
 
+    def around(self) -> Iterator[Element]:
+        return self.parent.path() if self.parent else iter(())
+
 
-def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
-    """What makes an element look like page furniture: its tag, an attribute, or words of its class or id."""
-    found = {tag} & FURNITURE
-    if tag == "header" and not any(e.tag in ("article", "main") for e in (parent, *parent.around())):
+def _marks(tag: str, attributes: str, parent: Element) -> tuple[frozenset[str], bool]:
+    """What makes an element look like page furniture: its tag, an attribute, or words of its class or id.
+
+    Also tells whether it is only the latter, within names of other words.
+    """
+    found, hints = {tag} & FURNITURE, set()
+    if tag == "header" and not any(e.tag in ("article", "main") for e in parent.path()):
         found.add(tag)
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
@@ -83,19 +107,26 @@ def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
             found.add(name)
         if name == "style" and "display:none" in value.replace(" ", "").lower():
             found.add(name)
-        if name in ("class", "id") and tag != "main":
+        if name == "class" and tag != "main" or name == "id" and tag not in HEADINGS | {"main"}:
             marks = MARKS if tag != "article" else {"comment", "reply"}  # readers' comments may be articles too
             for part in value.split():
                 words = [w.lower() for w in _WORD.findall(part)]
                 about = next((k for k, w in enumerate(words) if w in ("has", "with", "no")), len(words))  # what it holds, not what it is
-                found |= marks.intersection(words[:about]) - ({"widget"} if words[:1] == ["elementor"] else set())  # its name for any block
-    return frozenset(found)
+                named = marks.intersection(words[:about]) - ({"widget"} if words[:1] == ["elementor"] else set())  # its name for any block
+                (found if BESIDE.union(marks).issuperset(words[:about]) else hints).update(named)
+    return frozenset(found | hints), not found
+
+
+def _parts(elements: list[Element]) -> set[int]:
+    """Places of the elements that have a mark in a longer name, but neither mostly links nor form fields."""
+    return {e.at for e in elements if e.marks and e.unsure and e.anchored <= e.plain and not e.fields}
 
 
 def _wrappers(elements: list[Element]) -> set[int]:
     """Places of the elements that look like furniture but are around the page's article."""
     root, titled = elements[0], set()
     for e in reversed(elements[1:]):  # children before their parents
+        e.parent.plain, e.parent.anchored, e.parent.fields = e.parent.plain + e.plain, e.parent.anchored + e.anchored, e.parent.fields + e.fields
         if e.tag == "h1" or id(e) in titled:
             titled.add(id(e.parent))
         if id(e) in titled or REMARKS.isdisjoint(e.marks):
@@ -128,7 +159,7 @@ def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Element, list[t
             owner = owner.parent
         if text and not owner.skipped:
             texts.append((text, owner))
-            for e in (owner, *owner.around()):
+            for e in owner.path():
                 e.chars += len(text)
                 e.linked += min(linked, len(text))
         open_text.clear()
@@ -136,6 +167,10 @@ def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Element, list[t
 
     def add(text: str) -> None:
         nonlocal linked
+        if anchor:
+            here.anchored += len(text.strip())
+        else:
+            here.plain += len(text.strip())
         if not anchor and not here.closed and (size := len(text.strip())) >= 25:
             here.prose += size
         if text and not here.skipped:
@@ -154,7 +189,7 @@ def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Element, list[t
         elif m["end"]:
             anchor &= tag != "a"
             link = max(0, link - (tag == "a"))
-            if match := next((e for e in (here, *here.around()) if e.tag == tag and e.parent), None):
+            if match := next((e for e in here.path() if e.tag == tag and e.parent), None):
                 if tag in BLOCKS or here is not match:
                     flush()
                 here = match.parent
@@ -163,25 +198,27 @@ def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Element, list[t
         else:
             anchor |= tag == "a"
             link += tag == "a" and not here.skipped
+            here.fields += tag in FIELDS
             if tag in ("html", "body"):
                 continue
             if tag in BLOCKS:
                 flush()
                 ends = CLOSES.get(tag, set()) | {"p"}
-                for e in (here, *here.around()):
+                for e in here.path():
                     if e.tag in ends and e.parent:
                         here = e.parent
                     elif e.tag in SCOPES:
                         break
             if tag not in VOID and not m["attributes"].endswith("/") or tag in BLOCKS - VOID:
-                closed, marks = here.closed or tag in CHROME, _marks(tag, m["attributes"], here)
+                closed, (marks, unsure) = here.closed or tag in CHROME, _marks(tag, m["attributes"], here)
                 chrome = here.skipped or closed or bool(marks) and m.start() not in (wrappers or ())
                 if tag in BLOCKS or chrome:
-                    here = Element(tag, here, chrome, m.start(), marks, closed)
+                    above = here if here.depth < DEEPEST else here.parent
+                    here = Element(tag, above, chrome, m.start(), marks, unsure, closed, above.depth + 1)
                     elements.append(here)
     add(html[at:])
     flush()
-    if wrappers is None and (wrappers := _wrappers(elements)):
+    if wrappers is None and (wrappers := _wrappers(elements) | _parts(elements)):
         return _parse(html, wrappers)
     return root, texts
 
