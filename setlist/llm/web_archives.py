@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 SMALLEST = 100  # payload bytes from which a repeated payload is stored once
 BATCH_BYTES = 8_000_000
 GAP = b"\r\n\r\n"
+_CONTROL = re.compile("[\x00-\x1f\x7f]")
 
 
 class ArcRecord(NamedTuple):
@@ -35,6 +37,12 @@ class ArcRecord(NamedTuple):
         head, gap, body = self.block.partition(GAP)
         return body if gap and head.startswith(b"HTTP/") else self.block
 
+    def header_number(self, name: str) -> int | None:
+        """The whole number in an HTTP header; None without one that fits in 64 bits."""
+        found = re.search(rb"(?im)^%b: *(-?\d{1,19})\r?$" % re.escape(name.encode()), self.block.partition(GAP)[0])
+        number = int(found[1]) if found else None
+        return number if number is not None and -(2**63) <= number < 2**63 else None
+
 
 def _open(content: bytes) -> BinaryIO:
     raw = io.BytesIO(content)
@@ -61,6 +69,11 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
             yield ArcRecord(start, dict(zip(names, values, strict=True)), block)
 
 
+def safe_address(url: str) -> str:
+    """An address that fits in one header line: control characters become percent codes."""
+    return _CONTROL.sub(lambda m: f"%{ord(m[0]):02X}", url)
+
+
 def _record_id(archive: str, offset: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{offset}')}>"
 
@@ -80,7 +93,7 @@ def warc_record(archive: str, record: ArcRecord, first: dict | None) -> bytes:
         f"WARC-Type: {kind}",
         f"WARC-Record-ID: {_record_id(archive, record.offset)}",
         f"WARC-Date: {_moment(record.fields['archive-date'])}",
-        f"WARC-Target-URI: {record.fields['url']}",
+        f"WARC-Target-URI: {safe_address(record.fields['url'])}",
         f"WARC-IP-Address: {record.fields['ip-address']}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
         f"Content-Type: {'application/http; msgtype=response' if http else record.fields['content-type']}",
@@ -112,19 +125,20 @@ def _in_batches(rows: Iterator[tuple[int, tuple]], schema: pa.Schema) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
 
 
-def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
+def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, first_by: str | None = None) -> None:
     """Write the ARC archives in folder ``arc_path`` as compressed WARC archives to the new folder ``warc_path``.
 
     Every file counts as an archive, except those whose names begin with ``_`` or ``.``.
     Of records with equal payloads of at least SMALLEST bytes, the earliest
     (then the first by archive and offset) keeps the payload and the others
-    revisit it.  Only digests and places are compared and shuffled by key; an
+    revisit it.  If ``first_by`` names an HTTP header, the record with the smallest
+    whole number there comes before all others.  Only digests and places are compared and shuffled by key; an
     archive is rewritten by one task, a record at a time, so archives should be
     of moderate size (up to some hundred MB).  A last record cut short is kept
     as far as it goes.  Files are written and read by Spark's own sources, so
     any storage that Spark reaches will do.
     """
-    places = pa.schema({"archive": pa.string(), "offset": pa.int64(), "date": pa.string(), "digest": pa.binary()})
+    places = pa.schema({"archive": pa.string(), "offset": pa.int64(), "rank": pa.int64(), "date": pa.string(), "digest": pa.binary()})
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, tuple]]:
@@ -132,13 +146,15 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
                 for archive, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                     for r in arc_records(content.as_py()):
                         if len(r.payload) >= SMALLEST:
-                            yield 100, (archive, r.offset, r.fields["archive-date"], hashlib.sha256(r.payload).digest())
+                            rank = r.header_number(first_by) if first_by else None
+                            yield 100, (archive, r.offset, rank, r.fields["archive-date"], hashlib.sha256(r.payload).digest())
 
         return _in_batches(rows(), places)
 
     archives = _archives(spark, arc_path)
-    found = archives.mapInArrow(digests, "archive string, offset long, date string, digest binary").checkpoint()
-    firsts = found.groupBy("digest").agg(F.min(F.struct("date", "archive", "offset")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    found = archives.mapInArrow(digests, "archive string, offset long, rank long, date string, digest binary").checkpoint()
+    order = F.struct(F.col("rank").isNull(), "rank", "date", "archive", "offset")
+    firsts = found.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = found.join(firsts.select("digest", "first"), "digest").where("first.archive != archive or first.offset != offset")
     revisits = again.groupBy("archive").agg(F.collect_list(F.struct("offset", "first.archive", F.col("first.offset").alias("at"))).alias("revisits"))
 
