@@ -67,6 +67,59 @@ def track_memberships(docs: PlaylistDocuments) -> DataFrame:
     )
 
 
+def track_stints(tracks: DataFrame, completeness: DataFrame) -> DataFrame:
+    """A track's stays in a playlist: one that was removed and added again has two.
+
+    ``tracks`` has the distinct ``id``, ``ds`` and ``track_id`` of all documents,
+    ``completeness`` the ``missing_pages`` of each.  Only a document without
+    missing pages proves that a track it does not list was gone; two listings
+    with no such document between them belong to one stint.  ``removed_on`` is
+    the first day after a stint on which the track's absence is proved.
+
+    Whole documents are counted per playlist, so a listing needs two running
+    counts and the next whole day instead of the documents between.
+    """
+    by_day = Window.partitionBy("id").orderBy("ds")
+    whole = F.coalesce(F.col("missing_pages") == 0, F.lit(False))
+    upto = F.sum(whole.cast("int")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.min(F.when(whole, F.col("ds"))).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    days = completeness.select("id", "ds", upto.alias("upto"), (upto - whole.cast("int")).alias("before"), later.alias("next_whole"))
+
+    listings = Window.partitionBy("id", "track_id").orderBy("ds")
+    again = F.coalesce(F.col("before") > F.lag("upto").over(listings), F.lit(True))
+    listed = tracks.join(days, ["id", "ds"]).withColumn("again", again.cast("int"))
+    stints = listed.withColumn("stint", F.sum("again").over(listings).cast("int")).groupBy("id", "track_id", "stint")
+    return stints.agg(
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
+        F.count("*").cast("int").alias("days_listed"),
+        F.max_by("next_whole", "ds").alias("removed_on"),
+    ).withColumnRenamed("id", "playlist_id")
+
+
+def popularity_when_added(memberships: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per playlist and track, the latest popularity measured up to the day it was added, and the latest of all.
+
+    A later measurement never stands in for a missing earlier one.  A track's
+    measurements meet its playlists as one row of at most one value a day, so a
+    track in very many playlists is spread over tasks by splitting only them.
+    """
+    measured = facts.where("track_popularity is not null").groupBy("track_id").agg(
+        F.sort_array(F.collect_list(F.struct("date", "track_popularity"))).alias("series")
+    )
+    earlier = F.filter("series", lambda m: m["date"] <= F.to_date("added_at"))
+    then, now = F.try_element_at(earlier, F.lit(-1)), F.try_element_at("series", F.lit(-1))
+    return memberships.join(measured, "track_id", "left").select(
+        "playlist_id",
+        "track_id",
+        "added_at",
+        then["date"].alias("measured_on"),
+        then["track_popularity"].alias("popularity_then"),
+        now["track_popularity"].alias("popularity_now"),
+        (now["track_popularity"] - then["track_popularity"]).alias("change"),
+    )
+
+
 def dimension_versions(stored: DataFrame, daily: DataFrame, spec: TableSpec, tracked: list[str]) -> DataFrame:
     """Every version of a dimension's rows, told apart by the ``tracked`` columns.
 

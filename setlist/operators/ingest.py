@@ -169,6 +169,29 @@ def playlist_documents(pages: DataFrame) -> PlaylistDocuments:
     return PlaylistDocuments(filled, heads, keys, headers, items)
 
 
+def document_tracks(pages: DataFrame, latest: bool = False) -> DataFrame:
+    """The distinct tracks of every document, or of each playlist's ``latest`` one, as ``id``, ``ds`` and ``track_id``.
+
+    Only track ids are read and moved, and pages of earlier days are left out
+    before landings are compared.
+    """
+    valid = pages.where(F.col("tracks").isNotNull())
+    listed = valid.select(
+        "id",
+        "ds",
+        F.col("tracks.offset").alias("offset"),
+        "ts",
+        F.coalesce(F.size("tracks.items"), F.lit(0)).alias("n"),
+        F.col("tracks.total").alias("total"),
+        "name",
+        F.col("tracks.items.track.id").alias("track_ids"),
+    )
+    if latest:
+        listed = listed.join(valid.groupBy("id").agg(F.max("ds").alias("ds")), ["id", "ds"], "left_semi")
+    counted = latest_landing(listed, ["id", "ds", "offset"], ["ts", "n", "total", "name"])
+    return counted.select("id", "ds", F.explode("track_ids").alias("track_id")).where("track_id is not null").distinct()
+
+
 DOCUMENT_COLUMNS = [
     "id",
     "ds",

@@ -344,3 +344,28 @@ def artists_by_popularity(summary: DataFrame) -> DataFrame:
         "genre_category_sub_genres",
         "artist_popularity",
     )
+
+
+def category_track_totals(bridge: DataFrame, artist_genres: DataFrame, seed: DataFrame) -> DataFrame:
+    """Distinct tracks by day, playlist and genre category, and by every choice of these; null means all.
+
+    ``bridge`` and ``artist_genres`` are the flattened rows of the landed days,
+    ``seed`` gives genres their categories within a playlist.  A track counts
+    once in each row that it belongs to, so totals can be less than their parts.
+
+    Entries are first cut down to distinct tracks of a day, playlist and
+    category.  Each level then drops repeats before it counts, so even the total
+    of everything is spread over tasks by track.
+    """
+    day = ["ds", "playlist_id", "track_artist_id"]
+    genres = artist_genres.where("artist_genre is not null").select(
+        "ds", "playlist_id", F.col("artist_id").alias("track_artist_id"), F.col("artist_genre").alias("track_genre")
+    )
+    entries = bridge.select(*day, "track_id").distinct().join(genres.distinct(), day, "left")
+    labelled = entries.withColumn("track_genre", default_label("track_genre", BLANK_GENRE))
+    categories = seed.select("playlist_id", "track_genre", "genre_category").distinct()
+    levels = ["ds", "playlist_id", "genre_category"]
+    found = labelled.join(categories, ["playlist_id", "track_genre"], "left").withColumn(
+        "genre_category", default_label("genre_category", UNCATEGORIZED)
+    )
+    return found.select(*levels, "track_id").distinct().cube(*levels).agg(F.count_distinct("track_id").alias("tracks"))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from setlist.functions import BLANK_GENRE, UNCATEGORIZED, default_label
-from setlist.operators import analytics, history, learning, merge
+from setlist.operators import analytics, history, ingest, learning, marts, merge, recommend
 from setlist.plans.landing import Landed
 from setlist.plans.models import build_models, genre_seed, warehouse_tables
 from setlist.schemas import SPECS, TableSpec
+from setlist.sources.files import read_playlist_pages
 
 
 def track_popularity_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -27,18 +28,10 @@ def artist_follower_growth(spark: SparkSession, root: str) -> DataFrame:
     return analytics.follower_growth(warehouse_tables(spark, root)["fact_artist_popularity"])
 
 
-def _document_track_sets(landed: Landed) -> DataFrame:
-    return (
-        landed.docs.items.where(F.col("item.track.id").isNotNull())
-        .select("id", "ds", F.col("item.track.id").alias("track_id"))
-        .distinct()
-    )
-
-
 def playlist_track_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist and landed day: tracks added, removed and kept since its previous document."""
-    landed = Landed(spark, root)
-    return analytics.track_churn(_document_track_sets(landed), landed.docs.headers.select("id", "ds"))
+    pages = read_playlist_pages(spark, root)
+    return analytics.track_churn(ingest.document_tracks(pages).checkpoint(), ingest.playlist_documents(pages).keys)
 
 
 def playlist_daily_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -67,14 +60,9 @@ def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_track_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Each playlist's distinct track ids in its latest landed document, as ``(set_id, member)``."""
-    landed = Landed(spark, root)
-    latest = landed.docs.headers.groupBy("id").agg(F.max("ds").alias("ds"))
-    return (
-        _document_track_sets(landed)
-        .join(latest, ["id", "ds"], "left_semi")
-        .select(F.col("id").alias("set_id"), F.col("track_id").alias("member"))
-    )
+    """Each playlist's distinct track ids in its latest landed document, as ``(set_id, member)``, stored once."""
+    tracks = ingest.document_tracks(read_playlist_pages(spark, root), latest=True)
+    return tracks.select(F.col("id").alias("set_id"), F.col("track_id").alias("member")).checkpoint()
 
 
 def similar_playlists(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +79,19 @@ def similar_playlists_approx(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select(F.col("a").alias("playlist_a"), F.col("b").alias("playlist_b"), F.col("jaccard").cast("double"))
 
 
+def recommend_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """For each playlist, the 10 tracks it lacks that the playlists most like it hold."""
+    best = recommend.missing_members(_latest_track_sets(spark, root), 10)
+    return best.select(F.col("set_id").alias("playlist_id"), "rank", F.col("member").alias("track_id"), "score")
+
+
+def popularity_when_added(spark: SparkSession, root: str) -> DataFrame:
+    """How popular each track was when each of its playlists added it, and how popular it is now."""
+    landed, spec = Landed(spark, root), SPECS["fact_track_popularity"]
+    facts = landed.merged(spec.name, warehouse_tables(spark, root)[spec.name])
+    return history.popularity_when_added(history.track_memberships(landed.docs), facts)
+
+
 def artist_playlist_reach(spark: SparkSession, root: str) -> DataFrame:
     """Per album artist: tracks and playlists carrying it and the mean popularity of those tracks."""
     wh = warehouse_tables(spark, root)
@@ -123,6 +124,12 @@ def daily_genre_mix_history(spark: SparkSession, root: str) -> DataFrame:
     return analytics.day_genre_mix(cat)
 
 
+def category_track_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tracks by landed day, playlist and genre category, with totals at every level."""
+    flat = Landed(spark, root).flat
+    return marts.category_track_totals(flat["dim_track_artists"], flat["dim_artist_genres"], genre_seed(spark, root))
+
+
 def distinct_tracks_per_genre_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tracks whose album artists carry each genre."""
     wh = warehouse_tables(spark, root)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.operators import history, merge
+from setlist.operators import history, ingest, merge
 from setlist.plans.insights import per_day
 from setlist.plans.landing import Landed
 from setlist.plans.models import genre_seed, warehouse_tables
@@ -35,6 +35,13 @@ def build_playlist_track_memberships(spark: SparkSession, root: str, out_root: s
     return materialize_table(history.track_memberships(Landed(spark, root).docs), f"{out}/playlist_track_memberships")
 
 
+def build_playlist_track_stints(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store each track's stays in each playlist, told apart by the documents that prove it was gone."""
+    out, pages = out_root or new_run_dir(spark, "stints"), read_playlist_pages(spark, root)
+    whole = ingest.page_completeness(pages, ingest.playlist_documents(pages))
+    return materialize_table(history.track_stints(ingest.document_tracks(pages), whole), f"{out}/playlist_track_stints")
+
+
 def build_dimension_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Store every version of playlists, tracks and artists with its dates; report the versions."""
     out = out_root or new_run_dir(spark, "history")

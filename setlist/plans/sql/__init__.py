@@ -15,7 +15,7 @@ def reference_sql(name: str) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     first = text.splitlines()[0] if text else ""
     if first.startswith("-- with:"):
-        prefix = reference_sql(first.split(":", 1)[1].strip()).rstrip().rstrip(";")
+        prefix = reference_sql(first.split(":", 1)[1].strip()).rstrip().rstrip(";").removeprefix("with ")
         body = text.split("\n", 1)[1].strip()
         joiner = "\n" if body.lower().startswith("select") else ",\n"
         return f"with {prefix}{joiner}{body}"
