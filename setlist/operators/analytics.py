@@ -10,6 +10,7 @@ verify them exactly.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -398,3 +399,74 @@ def day_genre_mix(categorized_by_day: DataFrame) -> DataFrame:
         "total_genres_count",
         share("genre_category_count", "total_genres_count").alias("genre_category_pct"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Shifts and rules
+
+
+def popularity_shifts(facts: DataFrame, side: int = 3) -> DataFrame:
+    """The day on which each track's popularity shifted most, from the best split of its series in two.
+
+    Each side of a split has at least ``side`` values; the best one has the
+    smallest squared differences from the means of its sides, of equals the
+    first.  Splits are compared as whole numbers, so ties are exact.  Tracks with
+    fewer values, or with equal means on both sides, are left out.  ``clarity``
+    is the share of all squared differences that the split explains.
+
+    A track's series is one row of at most one value a day, which the built-in
+    array functions scan once.
+    """
+    series = facts.where("track_popularity is not null").groupBy("track_id").agg(
+        F.sort_array(F.collect_list(F.struct("date", F.col("track_popularity").cast("long").alias("v")))).alias("s"),
+        F.count("*").alias("n"),
+        F.sum(F.col("track_popularity").cast("long")).alias("total"),
+        F.sum(F.col("track_popularity").cast("long") ** 2).cast("long").alias("squares"),
+    ).where(F.col("n") >= 2 * side)
+    # Of a split after k values with sum a, the explained part is (a * n - total * k)^2 / (k * (n - k)), but for a factor.
+    step = f"""aggregate(sequence({side}, int(n) - {side}),
+        named_struct('a', aggregate(slice(s, 1, {side} - 1), 0L, (t, x) -> t + x.v), 'k', 0, 'sum', 0L, 'gain', cast(-1 as decimal(38, 0)), 'ways', 1L),
+        (b, k) -> transform(array(b.a + s[k - 1].v), a ->
+            transform(array(cast((a * n - total * k) as decimal(18, 0))), gap ->
+                if(cast(gap * gap as decimal(38, 0)) * cast(b.ways as decimal(20, 0)) > b.gain * cast(k * (n - k) as decimal(20, 0)),
+                    named_struct('a', a, 'k', k, 'sum', a, 'gain', cast(gap * gap as decimal(38, 0)), 'ways', k * (n - k)),
+                    named_struct('a', a, 'k', b.k, 'sum', b.sum, 'gain', b.gain, 'ways', b.ways)))[0])[0])"""
+    best = series.withColumn("best", F.expr(step)).where("best.gain > 0")
+    before, after = F.col("best.sum") / F.col("best.k"), (F.col("total") - F.col("best.sum")) / (F.col("n") - F.col("best.k"))
+    return best.select(
+        "track_id",
+        F.expr("s[best.k].date").alias("shift_date"),
+        before.alias("avg_before"),
+        after.alias("avg_after"),
+        (after - before).alias("shift"),
+        F.expr("double(best.gain) / (double(best.ways) * double(squares * n - total * total))").alias("clarity"),
+    )
+
+
+def genre_rules(artist_genres: DataFrame, seed: DataFrame, artists: int = 3, confidence: float = 0.3) -> DataFrame:
+    """Genres that imply another one: frequent sets of genres, mined with FP-growth over the artists.
+
+    A rule needs ``artists`` artists with all its genres and ``confidence``.
+    ``lift`` compares that with the share of all artists that have the implied
+    genre; ``categories`` are those that the seed gives it.
+    """
+    held = artist_genres.groupBy("artist_id").agg(F.array_sort(F.collect_set("artist_genre")).alias("items"))
+    total = held.count()
+    categories = seed.where("track_genre is not null").groupBy(F.col("track_genre").alias("implied_genre")).agg(
+        F.array_sort(F.collect_set("genre_category")).alias("categories")
+    )
+    none = F.array().cast("array<string>")
+    if not total:
+        return categories.limit(0).select(
+            none.alias("genres"), "implied_genre", F.lit(0).cast("long").alias("artists"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("lift"), "categories"
+        )
+    found = FPGrowth(minSupport=(artists - 0.5) / total, minConfidence=confidence).fit(held).associationRules
+    return found.select(
+        F.array_sort("antecedent").alias("genres"),
+        F.col("consequent")[0].alias("implied_genre"),
+        F.round(F.col("support") * total).cast("long").alias("artists"),
+        "confidence",
+        "lift",
+    ).join(categories, "implied_genre", "left").select(
+        "genres", "implied_genre", "artists", "confidence", "lift", F.coalesce("categories", none).alias("categories")
+    )

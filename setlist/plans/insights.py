@@ -165,6 +165,17 @@ def track_popularity_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learning.forecast_popularity(warehouse_tables(spark, root)["fact_track_popularity"])
 
 
+def track_popularity_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each track's popularity shifted most, and how clear the shift is."""
+    spec = SPECS["fact_track_popularity"]
+    return analytics.popularity_shifts(Landed(spark, root).merged(spec.name, warehouse_tables(spark, root)[spec.name]))
+
+
+def genre_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Genres that imply another genre, with the categories that the seed gives the latter."""
+    return analytics.genre_rules(warehouse_tables(spark, root)["dim_artist_genres"], genre_seed(spark, root))
+
+
 def playlist_owner_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist owner: playlists crawled, tracks, items landed and followers on each playlist's latest day."""
     return analytics.owner_summary(Landed(spark, root).docs.headers)

@@ -73,7 +73,13 @@ class Landed:
         self.adocs = replace(self.adocs, **stored(self.adocs, "headers", "entries"))
 
     def merged(self, table: str, target: DataFrame) -> DataFrame:
-        return merge.upsert(target, self.flat[table], SPECS[table])
+        """``target`` with the landed rows merged in; of a daily fact only the landed days are compared and moved."""
+        spec = SPECS[table]
+        if not spec.partition_by:
+            return merge.upsert(target, self.flat[table], spec)
+        touched = F.col(spec.partition_by[0]).cast("string").isin(self.days)
+        kept = target.where(~touched).select(*spec.columns)
+        return kept.unionByName(merge.upsert(target.where(touched), self.flat[table], spec))
 
 
 # ---------------------------------------------------------------------------
