@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from setlist.functions import BLANK_GENRE, UNCATEGORIZED, default_label
-from setlist.operators import analytics, history, ingest, learning, marts, merge, recommend
+from setlist.operators import analytics, history, ingest, learning, marts, merge, recommend, standing
 from setlist.plans.landing import Landed
 from setlist.plans.models import build_models, genre_seed, warehouse_tables
 from setlist.schemas import SPECS, TableSpec
@@ -171,6 +171,17 @@ def track_popularity_shifts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.popularity_shifts(Landed(spark, root).merged(spec.name, warehouse_tables(spark, root)[spec.name]))
 
 
+def artist_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Artists rated by their place in the network of playlists, tracks and artists of the latest documents."""
+    pages = read_playlist_pages(spark, root)
+    latest = pages.where("tracks is not null").groupBy("id").agg(F.max("ds").alias("ds"))
+    rows = Landed(spark, root, pages=pages.join(latest, ["id", "ds"], "left_semi")).flat["dim_track_artists"]
+    rows = rows.select("playlist_id", "track_id", "track_artist_id").checkpoint()
+    links = [rows.select(F.concat(F.lit(kind), c).alias("node"), F.col("track_id").alias("member")) for kind, c in (("p", "playlist_id"), ("a", "track_artist_id"))]
+    rated = standing.network_standing(links[0].unionByName(links[1]).distinct()).where(F.col("node").startswith("a"))
+    return rated.select(F.expr("substring(node, 2)").alias("artist_id"), "standing")
+
+
 def genre_rules(spark: SparkSession, root: str) -> DataFrame:
     """Genres that imply another genre, with the categories that the seed gives the latter."""
     return analytics.genre_rules(warehouse_tables(spark, root)["dim_artist_genres"], genre_seed(spark, root))

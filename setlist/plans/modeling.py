@@ -160,9 +160,9 @@ def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 42 checks over the warehouse tables and the models built on them."""
+    """The 42 checks over the warehouse tables and the models built on them, each of which is built and stored once."""
     wh = warehouse_tables(spark, root)
-    return quality.quality_report(wh, build_models(wh, genre_seed(spark, root)))
+    return quality.quality_report(wh, materialize_models(spark, wh, genre_seed(spark, root), new_run_dir(spark, "checked")))
 
 
 def check_not_empty(spark: SparkSession, root: str) -> DataFrame:

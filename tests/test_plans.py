@@ -29,3 +29,9 @@ def test_staging_scan_reads_only_needed_columns(spark):
     plan = _plan(df)
     # the track scan needs three columns of thirteen
     assert "track_album_name" not in plan
+
+
+def test_quality_report_reads_stored_models(spark):
+    """Each model is built once, so the report only aggregates stored tables."""
+    plan = _plan(modeling.quality_report(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

@@ -1,15 +1,17 @@
 """Writes that are stopped, replayed or run again without rows."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from golden import frames, pages_rows
+from conftest import data_dir
+from golden import ITEMS, TS, frames, pages_rows
 from setlist.operators import merge
 from setlist.schemas import SPECS
 from setlist.sources.files import read_extract, write_extract
 from setlist.sources.warehouse import Warehouse
-from setlist.streaming.ingest import latest_track_popularity
+from setlist.streaming.ingest import StreamingWarehouse, latest_track_popularity
 
 FACT = SPECS["fact_track_popularity"]
 
@@ -83,3 +85,12 @@ def test_only_current_rows_stay_after_removal(spark, scratch, monkeypatch):
     assert wh.stored_files(dim).count() == 3 and wh.read(dim).count() == 2
     assert wh.stored_files(FACT).count() == wh.read(FACT).count() == 2
     assert {r.track_id: r.track_popularity for r in wh.read(FACT).collect()} == {"a": 5, "b": 2}
+
+
+def test_a_corrected_page_leaves_the_quarantine(spark, scratch):
+    """Made-up pages: an item without artists, then the same page as it should be."""
+    wrong = [(*ITEMS[0][:3][:2], [], *ITEMS[0][3:]), *ITEMS[1:]]
+    job = StreamingWarehouse(spark, data_dir("sf0.001"), f"{scratch}/run")
+    for n, (items, ts) in enumerate(((wrong, TS), (ITEMS, TS + dt.timedelta(hours=1)))):
+        job.on_pages(frames(spark, pages=pages_rows(items=items, ts=ts))[0], n)
+        assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/run/_quarantine").isEmpty() == bool(n)
