@@ -1,28 +1,58 @@
-"""Recommendations from the sets that are most alike."""
+"""Pairs of sets that share members: recommendations from those most alike, and artists stored twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLDERS = 1_000  # sets that one task pairs with all other holders of a member
 
 
-def overlaps(members: DataFrame, holders: int = HOLDERS) -> DataFrame:
-    """``a``, ``b``, ``shared``: the members that two sets share, for all pairs ``a < b`` that share any.
+def holder_pairs(members: DataFrame, holders: int = HOLDERS) -> DataFrame:
+    """All pairs ``a < b`` of sets for each member that both hold; further columns of ``members`` come as ``a_*`` and ``b_*``.
 
     The holders of a very common member are dealt into parts of about
     ``holders``; each part is paired with all holders in a task of its own.
+    Filters on the pairs run inside that join, so no rejected pair is stored.
     """
+    more = [c for c in members.columns if c not in ("set_id", "member")]
     parts = members.groupBy("member").agg(F.ceil(F.count("*") / holders).cast("int").alias("parts"), F.count("*").alias("n"))
     held = members.join(parts.where("n > 1"), "member")
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    left = held.select(F.col("set_id").alias("a"), "member", part.alias("part"))
-    right = held.select(F.col("set_id").alias("b"), "member", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return left.join(right, ["member", "part"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    left = held.select(F.col("set_id").alias("a"), "member", part.alias("part"), *(F.col(c).alias(f"a_{c}") for c in more))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    right = held.select(F.col("set_id").alias("b"), "member", every, *(F.col(c).alias(f"b_{c}") for c in more))
+    return left.join(right, ["member", "part"]).where("a < b")
+
+
+def overlaps(members: DataFrame, holders: int = HOLDERS) -> DataFrame:
+    """``a``, ``b``, ``shared``: the members that two sets share, for all pairs ``a < b`` that share any."""
+    return holder_pairs(members, holders).groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def duplicate_artists(artists: DataFrame, bridge: DataFrame, holders: int = HOLDERS) -> DataFrame:
+    """Pairs of artists with almost the same name and a track title in common: probably one artist under two ids.
+
+    Names may differ by a fifth of the longer one's length, counted in code
+    points inserted, deleted or replaced.  Case and white space do not matter.
+    Titles bring pairs together; the distance is only computed as far as it may
+    go, and only for names of fitting lengths.
+    """
+
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, r"[ \t\n\r]+", " ")))
+
+    names = artists.select(F.col("artist_id").alias("set_id"), plain("artist_name").alias("name")).where("name <> ''")
+    titles = bridge.select(F.col("track_artist_id").alias("set_id"), plain("track_name").alias("member")).where("member <> ''").distinct()
+    most = "int(greatest(length(a_name), length(b_name)) div 5)"
+    close = holder_pairs(titles.join(names, "set_id"), holders).where(f"abs(length(a_name) - length(b_name)) <= {most}")
+    found = close.withColumn("distance", F.expr(f"levenshtein(a_name, b_name, {most})")).where("distance >= 0")
+    return found.groupBy(F.col("a").alias("artist_a"), F.col("b").alias("artist_b")).agg(
+        F.min("distance").alias("distance"), F.count("*").alias("shared_titles")
+    )
 
 
-def missing_members(members: DataFrame, top: int) -> DataFrame:
+def missing_members(members: DataFrame, top: int, holders: int = HOLDERS) -> DataFrame:
     """For each set, the ``top`` members that it lacks with the greatest score: ``set_id``, ``rank``, ``member``, ``score``.
 
     ``members`` has distinct ``(set_id, member)``.  Two sets are alike by 1000
@@ -36,7 +66,7 @@ def missing_members(members: DataFrame, top: int) -> DataFrame:
     """
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     pairs = (
-        overlaps(members)
+        overlaps(members, holders)
         .join(sizes.withColumnsRenamed({"set_id": "a", "size": "size_a"}), "a")
         .join(sizes.withColumnsRenamed({"set_id": "b", "size": "size_b"}), "b")
         .select("a", "b", F.expr("1000 * shared div (size_a + size_b - shared)").alias("likeness"))

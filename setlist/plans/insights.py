@@ -182,6 +182,12 @@ def artist_standing(spark: SparkSession, root: str) -> DataFrame:
     return rated.select(F.expr("substring(node, 2)").alias("artist_id"), "standing")
 
 
+def duplicate_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists that are probably stored under several ids."""
+    wh = warehouse_tables(spark, root)
+    return recommend.duplicate_artists(wh["dim_artists"], wh["dim_track_artists"])
+
+
 def genre_rules(spark: SparkSession, root: str) -> DataFrame:
     """Genres that imply another genre, with the categories that the seed gives the latter."""
     return analytics.genre_rules(warehouse_tables(spark, root)["dim_artist_genres"], genre_seed(spark, root))
