@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from setlist.operators import ingest, merge, normalize
 from setlist.schemas import DIMENSIONS, SPECS
-from setlist.sources.files import read_artist_batches, read_playlist_pages, read_seed, read_source, table_path
+from setlist.sources.files import (
+    materialize_table,
+    new_run_dir,
+    read_artist_batches,
+    read_playlist_pages,
+    read_seed,
+    read_source,
+    table_path,
+)
 from setlist.sources.warehouse import run_concurrently
 
 
@@ -229,8 +237,8 @@ def dimension_change_audit(spark: SparkSession, root: str) -> DataFrame:
     return merge.dimension_change_audit(targets, landed.flat)
 
 
-def load_genre_seed(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct seed rows, flagging ``(playlist_id, track_genre)`` pairs mapped to several categories.
+def load_genre_seed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the distinct seed rows as a table, flagging ``(playlist_id, track_genre)`` pairs mapped to several categories.
 
     Null ``track_genre`` values group together, and a null category counts as
     one more distinct category.
@@ -242,4 +250,5 @@ def load_genre_seed(spark: SparkSession, root: str) -> DataFrame:
     matched = seed.join(
         per_key, F.col("playlist_id").eqNullSafe(F.col("_p")) & F.col("track_genre").eqNullSafe(F.col("_g"))
     )
-    return matched.select("playlist_id", "track_genre", "genre_category", (F.col("_c") > 1).alias("repeated_key"))
+    flagged = matched.select("playlist_id", "track_genre", "genre_category", (F.col("_c") > 1).alias("repeated_key"))
+    return materialize_table(flagged, f"{out_root or new_run_dir(spark, 'seed')}/genre_categories")
