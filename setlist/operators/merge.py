@@ -146,6 +146,26 @@ def change_audit(target: DataFrame, incoming: DataFrame, spec: TableSpec) -> Dat
     )
 
 
+def key_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row: ``table_name``, and how many keys of ``before`` are ``removed`` or ``changed`` in ``after``.
+
+    All columns are compared null-safely, JSON by its values.  A key with several
+    rows is unchanged if ``after`` holds the same rows as often.
+    """
+    keys, values = list(spec.keys), [comparable(c, c).alias(c) for c in spec.value_columns]
+    both = before.select(*keys, *values, F.lit(1).alias("_n")).unionByName(after.select(*keys, *values, F.lit(-1).alias("_n")))
+    rows = both.groupBy(*keys, *spec.value_columns).agg(
+        F.sum("_n").alias("_net"), F.max("_n").alias("_before"), F.min("_n").alias("_after")
+    )
+    per_key = rows.groupBy(*keys).agg(
+        (F.max("_before") > 0).alias("_was"), (F.min("_after") < 0).alias("_is"), F.max(F.col("_net") != 0).alias("_differs")
+    )
+    return per_key.agg(
+        F.count_if(F.col("_was") & ~F.col("_is")).alias("removed"),
+        F.count_if(F.col("_was") & F.col("_is") & F.col("_differs")).alias("changed"),
+    ).select(F.lit(spec.name).alias("table_name"), "removed", "changed")
+
+
 def dimension_change_audit(targets: dict[str, DataFrame], incoming: dict[str, DataFrame]) -> DataFrame:
     """``change_audit`` over the five dimensions, in one result."""
     out = None

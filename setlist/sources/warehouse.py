@@ -132,6 +132,26 @@ class Warehouse:
         else:
             self.replace(spec, merge.upsert(self.read(spec), incoming, spec))
 
+    def replace_keys(self, spec: TableSpec, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows of ``keys``; of a fact only the dates of ``keys`` are rewritten.
+
+        ``keys`` and ``rows``, which has no other keys, must be stored tables.
+        """
+        if not spec.partition_by:
+            kept = self.read(spec).join(keys, list(spec.keys), "left_anti")
+            self.replace(spec, kept.unionByName(rows.select(*spec.columns)))
+            return
+        self.finish_stopped_copies(spec)
+        parts = list(spec.partition_by)
+        touched = keys.select(*parts).distinct()
+        there = self.read(spec).join(touched, parts, "left_semi").join(keys, list(spec.keys), "left_anti").select(*spec.columns)
+        left = there.unionByName(rows.select(*spec.columns))
+        emptied = touched.join(left, parts, "left_anti").collect()  # a few dates
+        self._replace_dates(spec, left)
+        for values in emptied:  # partition overwrite leaves a date without new rows as it was
+            folder = "/".join(f"{c}={values[c]}" for c in parts)
+            rows.select(*spec.columns).drop(*parts).where("false").write.mode("overwrite").parquet(f"{self.path(spec.name)}/{folder}")
+
     def bootstrap(self, source_root: str) -> None:
         """Copy the eight tables of ``source_root`` into this warehouse where they are missing.
 
