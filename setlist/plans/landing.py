@@ -1,7 +1,8 @@
 """Queries over landed API responses: documents, flattened rows and warehouse upserts.
 
 Every public function takes ``(spark, root)``, where ``root`` is the folder
-holding the Parquet tables, and returns a lazy DataFrame.
+holding the Parquet tables, and returns a lazy DataFrame; upserts and the seed
+are stored first and returned as stored.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from setlist.sources.files import (
     read_source,
     table_path,
 )
-from setlist.sources.warehouse import run_concurrently
+from setlist.sources.warehouse import Warehouse, run_concurrently
 
 
 class Landed:
@@ -114,12 +115,6 @@ def merge_artist_batches(spark: SparkSession, root: str) -> DataFrame:
     return ingest.artist_documents(Landed(spark, root).adocs)
 
 
-def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records the flattening jobs cannot load, one row per problem."""
-    landed = Landed(spark, root)
-    return ingest.quarantine(landed.pages, landed.docs, landed.adocs)
-
-
 def page_completeness_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: pages and items landed against the header's promise."""
     landed = Landed(spark, root)
@@ -185,49 +180,59 @@ def flatten_fact_artist_popularity(spark: SparkSession, root: str) -> DataFrame:
 # Upserts of all landed days into the stored warehouse
 
 
-def _upsert(spark: SparkSession, root: str, table: str) -> DataFrame:
-    target = read_source(spark, root, SPECS[table])
-    return Landed(spark, root).merged(table, target)
+def _upsert(spark: SparkSession, root: str, table: str, warehouse_root: str | None) -> DataFrame:
+    """Merge all landed days into the table that ``warehouse_root`` holds, or into a new one that begins as that of ``root``.
+
+    A table that exists is replaced only when its new version is complete, and of
+    a daily fact only the landed dates are rewritten.
+    """
+    spec, landed = SPECS[table], Landed(spark, root)
+    wh = Warehouse(spark, warehouse_root or f"{new_run_dir(spark, 'upsert')}/warehouse")
+    if wh.exists(spec):
+        wh.upsert(spec, landed.flat[table])
+    else:
+        wh.replace(spec, landed.merged(table, read_source(spark, root, spec)))
+    return wh.read(spec)
 
 
-def upsert_dim_playlists(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_playlists(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """dim_playlists after merging every landed day."""
-    return _upsert(spark, root, "dim_playlists")
+    return _upsert(spark, root, "dim_playlists", warehouse_root)
 
 
-def upsert_dim_tracks(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_tracks(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """dim_tracks after merging every landed day."""
-    return _upsert(spark, root, "dim_tracks")
+    return _upsert(spark, root, "dim_tracks", warehouse_root)
 
 
-def upsert_dim_track_artists(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_track_artists(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """dim_track_artists after merging every landed day."""
-    return _upsert(spark, root, "dim_track_artists")
+    return _upsert(spark, root, "dim_track_artists", warehouse_root)
 
 
-def upsert_dim_artists(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_artists(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """dim_artists after merging every landed day."""
-    return _upsert(spark, root, "dim_artists")
+    return _upsert(spark, root, "dim_artists", warehouse_root)
 
 
-def upsert_dim_artist_genres(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_artist_genres(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """dim_artist_genres after merging every landed day."""
-    return _upsert(spark, root, "dim_artist_genres")
+    return _upsert(spark, root, "dim_artist_genres", warehouse_root)
 
 
-def upsert_fact_playlist_size(spark: SparkSession, root: str) -> DataFrame:
+def upsert_fact_playlist_size(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """fact_playlist_popularity_and_size after merging every landed day."""
-    return _upsert(spark, root, "fact_playlist_popularity_and_size")
+    return _upsert(spark, root, "fact_playlist_popularity_and_size", warehouse_root)
 
 
-def upsert_fact_track_popularity(spark: SparkSession, root: str) -> DataFrame:
+def upsert_fact_track_popularity(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """fact_track_popularity after merging every landed day."""
-    return _upsert(spark, root, "fact_track_popularity")
+    return _upsert(spark, root, "fact_track_popularity", warehouse_root)
 
 
-def upsert_fact_artist_popularity(spark: SparkSession, root: str) -> DataFrame:
+def upsert_fact_artist_popularity(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """fact_artist_popularity after merging every landed day."""
-    return _upsert(spark, root, "fact_artist_popularity")
+    return _upsert(spark, root, "fact_artist_popularity", warehouse_root)
 
 
 def dimension_change_audit(spark: SparkSession, root: str) -> DataFrame:

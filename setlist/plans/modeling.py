@@ -1,7 +1,10 @@
 """Queries over the stored warehouse tables: staging and genre models, checks and reports.
 
 Every public function takes ``(spark, root)``, where ``root`` holds the eight
-warehouse tables and the genre seed as Parquet, and returns a lazy DataFrame.
+warehouse tables and the genre seed as Parquet.  Models are built in full, stored
+under ``out_root`` (by default a new folder in the cluster's checkpoint folder)
+and returned as stored; ranked and trimmed views are published under their name
+for the session, without a copy.  The checks and reports are lazy.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from pyspark.sql import functions as F
 
 from setlist.operators import marts, quality
 from setlist.plans.models import (
-    STAGING,
     TABLE_MODELS,
     VIEW_MODELS,
     build_models,
@@ -19,86 +21,89 @@ from setlist.plans.models import (
     materialize_models,
     warehouse_tables,
 )
-from setlist.sources.files import new_run_dir
+from setlist.sources.files import materialize_table, new_run_dir, publish_view, table_path
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return build_models(warehouse_tables(spark, root), genre_seed(spark, root))
 
 
-def _stage(spark: SparkSession, root: str, model: str) -> DataFrame:
-    table = STAGING[model]
-    return marts.stage(warehouse_tables(spark, root)[table], table)
+def _store(spark: SparkSession, root: str, model: str, out_root: str | None) -> DataFrame:
+    return materialize_table(_models(spark, root)[model], table_path(out_root or new_run_dir(spark, "models"), model))
 
 
-def stage_dim_playlists(spark: SparkSession, root: str) -> DataFrame:
+def _publish(spark: SparkSession, root: str, view: str) -> DataFrame:
+    return publish_view(_models(spark, root)[view], view)
+
+
+def stage_dim_playlists(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """dim_playlists with its declared columns."""
-    return _stage(spark, root, "stage_dim_playlists")
+    return _store(spark, root, "stage_dim_playlists", out_root)
 
 
-def stage_dim_tracks(spark: SparkSession, root: str) -> DataFrame:
+def stage_dim_tracks(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """dim_tracks with its declared columns."""
-    return _stage(spark, root, "stage_dim_tracks")
+    return _store(spark, root, "stage_dim_tracks", out_root)
 
 
-def stage_dim_artists(spark: SparkSession, root: str) -> DataFrame:
+def stage_dim_artists(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """dim_artists with its declared columns."""
-    return _stage(spark, root, "stage_dim_artists")
+    return _store(spark, root, "stage_dim_artists", out_root)
 
 
-def stage_dim_artist_genres(spark: SparkSession, root: str) -> DataFrame:
+def stage_dim_artist_genres(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """dim_artist_genres behind a surrogate key of (artist_id, artist_genre)."""
-    return _stage(spark, root, "stage_dim_artist_genres")
+    return _store(spark, root, "stage_dim_artist_genres", out_root)
 
 
-def stage_dim_track_artists(spark: SparkSession, root: str) -> DataFrame:
+def stage_dim_track_artists(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """dim_track_artists behind a surrogate key of (track_id, track_artist_id)."""
-    return _stage(spark, root, "stage_dim_track_artists")
+    return _store(spark, root, "stage_dim_track_artists", out_root)
 
 
-def stage_fact_track_popularity(spark: SparkSession, root: str) -> DataFrame:
+def stage_fact_track_popularity(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """fact_track_popularity behind a surrogate key of (track_id, date)."""
-    return _stage(spark, root, "stage_fact_track_popularity")
+    return _store(spark, root, "stage_fact_track_popularity", out_root)
 
 
-def stage_fact_artist_popularity(spark: SparkSession, root: str) -> DataFrame:
+def stage_fact_artist_popularity(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """fact_artist_popularity behind a surrogate key of (artist_id, date)."""
-    return _stage(spark, root, "stage_fact_artist_popularity")
+    return _store(spark, root, "stage_fact_artist_popularity", out_root)
 
 
-def stage_fact_playlist_size(spark: SparkSession, root: str) -> DataFrame:
+def stage_fact_playlist_size(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """fact_playlist_popularity_and_size behind a surrogate key of (playlist_id, date)."""
-    return _stage(spark, root, "stage_fact_playlist_size")
+    return _store(spark, root, "stage_fact_playlist_size", out_root)
 
 
-def track_genres(spark: SparkSession, root: str) -> DataFrame:
+def track_genres(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every track with each genre of each album artist, '(blank)' where none."""
-    return _models(spark, root)["track_genres"]
+    return _store(spark, root, "track_genres", out_root)
 
 
-def categorized_track_genres(spark: SparkSession, root: str) -> DataFrame:
+def categorized_track_genres(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Track genres with the category their playlist's seed assigns."""
-    return _models(spark, root)["categorized_track_genres"]
+    return _store(spark, root, "categorized_track_genres", out_root)
 
 
-def playlist_genre_counts(spark: SparkSession, root: str) -> DataFrame:
+def playlist_genre_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Genre rows per playlist and genre with category and grand totals."""
-    return _models(spark, root)["playlist_genre_counts"]
+    return _store(spark, root, "playlist_genre_counts", out_root)
 
 
-def playlist_category_rollup(spark: SparkSession, root: str) -> DataFrame:
+def playlist_category_rollup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Genre counts rolled up to categories per playlist name."""
-    return _models(spark, root)["playlist_category_rollup"]
+    return _store(spark, root, "playlist_category_rollup", out_root)
 
 
-def playlist_genre_summary(spark: SparkSession, root: str) -> DataFrame:
+def playlist_genre_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Each playlist name's categories with count, share and sub-genres."""
-    return _models(spark, root)["playlist_genre_summary"]
+    return _store(spark, root, "playlist_genre_summary", out_root)
 
 
 def playlist_genre_view(spark: SparkSession, root: str) -> DataFrame:
     """The playlist genre summary without key and build time."""
-    return _models(spark, root)["playlist_genre_view"]
+    return _publish(spark, root, "playlist_genre_view")
 
 
 def playlist_genre_summary_by_playlist(spark: SparkSession, root: str) -> DataFrame:
@@ -106,34 +111,34 @@ def playlist_genre_summary_by_playlist(spark: SparkSession, root: str) -> DataFr
     return marts.genre_mix_by_playlist(_models(spark, root)["categorized_track_genres"])
 
 
-def track_genre_sets(spark: SparkSession, root: str) -> DataFrame:
+def track_genre_sets(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Per track: sorted distinct categories and sub-genres."""
-    return _models(spark, root)["track_genre_sets"]
+    return _store(spark, root, "track_genre_sets", out_root)
 
 
-def artist_genre_sets(spark: SparkSession, root: str) -> DataFrame:
+def artist_genre_sets(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Per playlist and album artist: sorted distinct categories and sub-genres."""
-    return _models(spark, root)["artist_genre_sets"]
+    return _store(spark, root, "artist_genre_sets", out_root)
 
 
-def track_summary(spark: SparkSession, root: str) -> DataFrame:
+def track_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Each track with names, genres and latest popularity."""
-    return _models(spark, root)["track_summary"]
+    return _store(spark, root, "track_summary", out_root)
 
 
-def artist_summary(spark: SparkSession, root: str) -> DataFrame:
+def artist_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Each playlist's album artists with name, genres and latest popularity."""
-    return _models(spark, root)["artist_summary"]
+    return _store(spark, root, "artist_summary", out_root)
 
 
 def tracks_by_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Track summaries without ids, ranked most popular first."""
-    return _models(spark, root)["tracks_by_popularity"]
+    return _publish(spark, root, "tracks_by_popularity")
 
 
 def artists_by_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Artist summaries without ids, ranked most popular first."""
-    return _models(spark, root)["artists_by_popularity"]
+    return _publish(spark, root, "artists_by_popularity")
 
 
 def build_genre_models(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -159,10 +164,12 @@ def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 42 checks over the warehouse tables and the models built on them, each of which is built and stored once."""
+def quality_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The 42 checks over the warehouse tables and the models built on them; models and report are stored."""
+    out = out_root or new_run_dir(spark, "checked")
     wh = warehouse_tables(spark, root)
-    return quality.quality_report(wh, materialize_models(spark, wh, genre_seed(spark, root), new_run_dir(spark, "checked")))
+    models = materialize_models(spark, wh, genre_seed(spark, root), out)
+    return materialize_table(quality.quality_report(wh, models), table_path(out, "quality_report"))
 
 
 def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
