@@ -2,8 +2,8 @@
 
 Each ``<query>.sql`` file computes the same result as the Spark query of that
 name over the same tables registered as views.  Tests run both and compare.
-A file whose first line is ``-- with: <name>`` is prefixed by the common table
-expressions of ``<name>.sql``, so the landed-document rules live in one place.
+A file whose first line is ``-- with: <name>, ...`` builds on the common table
+expressions in the files of those names, so each shared rule is stated once.
 """
 
 from __future__ import annotations
@@ -12,14 +12,21 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    first = text.splitlines()[0] if text else ""
-    if first.startswith("-- with:"):
-        prefix = reference_sql(first.split(":", 1)[1].strip()).rstrip().rstrip(";").removeprefix("with ")
-        body = text.split("\n", 1)[1].strip()
-        joiner = "\n" if body.lower().startswith("select") else ",\n"
-        return f"with {prefix}{joiner}{body}"
-    return text
+    shared: dict[str, str] = {}  # in the order in which they build on each other
+
+    def read(name: str) -> str:
+        text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
+        if text.startswith("-- with:"):
+            others, text = text.removeprefix("-- with:").split("\n", 1)
+            for other in others.split(","):
+                if (other := other.strip()) not in shared:
+                    shared[other] = read(other)
+        return text.removeprefix("with ") if name.startswith("_") else text
+
+    query = read(name)
+    if not shared:
+        return query
+    return "with " + ",\n".join(shared.values()) + ("\n" if query.lower().startswith("select") else ",\n") + query
 
 
 def available() -> list[str]:

@@ -1,417 +1,2 @@
-with run_day as (
-    select min(ds) as d from (select ds from playlist_pages union all select ds from artist_batches)
-),
-playlist_pages as (select * from playlist_pages where ds = (select d from run_day)),
-artist_batches as (select * from artist_batches where ds = (select d from run_day)),
-pages_counted as (
-    select * exclude (rn)
-    from (
-        select p.*, p.tracks."offset" as page_offset,
-               row_number() over (partition by p.id, p.ds, p.tracks."offset" order by p.ts desc) as rn
-        from playlist_pages p
-        where p.tracks is not null
-    )
-    where rn = 1
-),
-pages_started as (
-    select *,
-           coalesce(len(tracks.items), 0) as n,
-           coalesce(sum(coalesce(len(tracks.items), 0)) over (
-               partition by id, ds order by page_offset rows between unbounded preceding and 1 preceding), 0)
-               as first_position
-    from pages_counted
-),
-doc_headers as (
-    select id, ds,
-           arg_min({'name': name, 'description': description, 'owner_id': owner.id,
-                    'followers_total': followers.total, 'external_url': external_urls.web,
-                    'total': tracks.total, 'lim': tracks."limit"}, page_offset) as h,
-           cast(sum(n) as integer) as n_items,
-           max(ts) as last_landed_at,
-           count(*) as landed_pages
-    from pages_started
-    group by id, ds
-),
-doc_items as (
-    select id, ds, cast(first_position + idx as integer) as position, item
-    from (
-        select id, ds, first_position,
-               unnest(tracks.items) as item,
-               unnest(generate_series(0, len(tracks.items) - 1)) as idx
-        from pages_started
-        where len(tracks.items) > 0
-    )
-),
-good_items as (
-    select i.*, h.h.name as playlist_name, h.last_landed_at
-    from doc_items i
-    join doc_headers h using (id, ds)
-    where i.item.track is not null and i.item.track.id is not null
-      and i.item.track.album.artists is not null and len(i.item.track.album.artists) > 0
-      and len(list_filter(i.item.track.album.artists, lambda a: a is null or a.id is null)) = 0
-),
-batches_counted as (
-    select b.* exclude (rn)
-    from (
-        select *, row_number() over (partition by playlist_id, ds, batch_no order by ts desc) as rn
-        from artist_batches
-    ) b
-    semi join doc_headers h on b.playlist_id = h.id and b.ds = h.ds
-    where rn = 1
-),
-batches_started as (
-    select *,
-           coalesce(sum(coalesce(len(artists), 0)) over (
-               partition by playlist_id, ds order by batch_no rows between unbounded preceding and 1 preceding), 0)
-               as first_position
-    from batches_counted
-),
-artist_headers as (
-    select h.id as playlist_id, h.ds,
-           cast(coalesce(sum(coalesce(len(b.artists), 0)), 0) as integer) as n_artists,
-           cast(count(b.batch_no) as integer) as total_number_of_requests,
-           max(b.ts) as last_landed_at
-    from doc_headers h
-    left join batches_counted b on b.playlist_id = h.id and b.ds = h.ds
-    group by h.id, h.ds
-),
-artist_entries as (
-    select playlist_id, ds, cast(first_position + idx as integer) as position, artist
-    from (
-        select playlist_id, ds, first_position,
-               unnest(artists) as artist,
-               unnest(generate_series(0, len(artists) - 1)) as idx
-        from batches_started
-        where len(artists) > 0
-    )
-),
-good_entries as (
-    select e.*, h.last_landed_at
-    from artist_entries e
-    join artist_headers h using (playlist_id, ds)
-    where e.artist is not null and e.artist.id is not null
-),
-dim_playlists as (
-    with incoming as (
-        select id as playlist_id, ds, h.name as playlist_name, h.description as playlist_description,
-               h.owner_id as playlist_owner_id, h.total as playlist_total_tracks,
-               h.followers_total as playlist_total_followers, h.external_url as playlist_external_url,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from doc_headers
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by playlist_id order by ds desc, last_updated_at desc, playlist_id desc) as rn
-              from incoming where playlist_id is not null)
-        where rn = 1
-    )
-    select playlist_id, playlist_name, playlist_description, playlist_owner_id, playlist_total_tracks, playlist_total_followers, playlist_external_url, last_updated_at from dim_playlists t
-    where not exists (select 1 from winners w where w.playlist_id = t.playlist_id)
-    union all
-    select playlist_id, playlist_name, playlist_description, playlist_owner_id, playlist_total_tracks, playlist_total_followers, playlist_external_url, last_updated_at from winners
-),
-fact_playlist_popularity_and_size as (
-    with incoming as (
-        select id as playlist_id, ds as date, h.total as playlist_total_tracks,
-               h.followers_total as playlist_total_followers,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from doc_headers
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by playlist_id, date order by date desc, last_updated_at desc, playlist_id desc) as rn
-              from incoming where playlist_id is not null and date is not null)
-        where rn = 1
-    )
-    select playlist_id, date, playlist_total_tracks, playlist_total_followers, last_updated_at from fact_playlist_popularity_and_size t
-    where not exists (select 1 from winners w where w.playlist_id = t.playlist_id and w.date = t.date)
-    union all
-    select playlist_id, date, playlist_total_tracks, playlist_total_followers, last_updated_at from winners
-),
-dim_tracks as (
-    with incoming as (
-        select id as playlist_id, ds, position,
-               item.track.id as track_id, item.track.name as track_name,
-               item.track.album.id as track_album_id, item.track.album.name as track_album_name,
-               item.track.album.artists[1].id as track_artist_id,
-               item.track.album.artists[1].name as track_artist_name,
-               case when len(item.track.album.artists) <= 1 then '{}'
-                    else '{' || array_to_string(list_transform(
-                             generate_series(2, len(item.track.album.artists)),
-                             lambda k: to_json(cast(k as varchar)) || ':' || to_json({
-                                 'track_artist_id': item.track.album.artists[k].id,
-                                 'track_artist_name': item.track.album.artists[k].name})), ',') || '}'
-               end as track_additional_artists,
-               playlist_name,
-               try_strptime(item.added_at, '%Y-%m-%dT%H:%M:%SZ') at time zone 'UTC' as track_added_to_playlist_at,
-               item.track.popularity as track_popularity,
-               item.track.external_urls.web as track_external_url,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from good_items
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by track_id order by ds desc, last_updated_at desc, playlist_id desc, position desc) as rn
-              from incoming where track_id is not null)
-        where rn = 1
-    )
-    select track_id, track_name, track_album_id, track_album_name, track_artist_id, track_artist_name, track_additional_artists, playlist_id, playlist_name, track_added_to_playlist_at, track_popularity, track_external_url, last_updated_at from dim_tracks t
-    where not exists (select 1 from winners w where w.track_id = t.track_id)
-    union all
-    select track_id, track_name, track_album_id, track_album_name, track_artist_id, track_artist_name, track_additional_artists, playlist_id, playlist_name, track_added_to_playlist_at, track_popularity, track_external_url, last_updated_at from winners
-),
-dim_track_artists as (
-    with incoming as (
-        select id as playlist_id, ds, position, cast(k as integer) as track_artist_order,
-               item.track.id as track_id, item.track.name as track_name,
-               item.track.album.artists[k].id as track_artist_id,
-               item.track.album.artists[k].name as track_artist_name,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from (select *, unnest(generate_series(1, len(item.track.album.artists))) as k from good_items)
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by track_id, track_artist_id order by ds desc, last_updated_at desc, playlist_id desc, position desc, track_artist_order desc) as rn
-              from incoming where track_id is not null and track_artist_id is not null)
-        where rn = 1
-    )
-    select track_id, track_name, track_artist_id, track_artist_name, track_artist_order, last_updated_at from dim_track_artists t
-    where not exists (select 1 from winners w where w.track_id = t.track_id and w.track_artist_id = t.track_artist_id)
-    union all
-    select track_id, track_name, track_artist_id, track_artist_name, track_artist_order, last_updated_at from winners
-),
-fact_track_popularity as (
-    with incoming as (
-        select id as playlist_id, ds, position, item.track.id as track_id, ds as date,
-               item.track.popularity as track_popularity,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from good_items
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by track_id, date order by ds desc, last_updated_at desc, playlist_id desc, position desc) as rn
-              from incoming where track_id is not null and date is not null)
-        where rn = 1
-    )
-    select track_id, date, track_popularity, last_updated_at from fact_track_popularity t
-    where not exists (select 1 from winners w where w.track_id = t.track_id and w.date = t.date)
-    union all
-    select track_id, date, track_popularity, last_updated_at from winners
-),
-dim_artists as (
-    with incoming as (
-        select playlist_id, ds, position, artist.id as artist_id, artist.name as artist_name,
-               case when artist.genres is null or len(artist.genres) = 0 then '{}'
-                    else '{' || array_to_string(list_transform(
-                             generate_series(1, len(artist.genres)),
-                             lambda k: to_json(cast(k as varchar)) || ':' || coalesce(to_json(artist.genres[k]), 'null')), ',') || '}'
-               end as artist_genres,
-               artist.popularity as artist_popularity, artist.followers.total as artist_total_followers,
-               artist.external_urls.web as artist_external_url,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from good_entries
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by artist_id order by ds desc, last_updated_at desc, playlist_id desc, position desc) as rn
-              from incoming where artist_id is not null)
-        where rn = 1
-    )
-    select artist_id, artist_name, artist_genres, artist_popularity, artist_total_followers, artist_external_url, last_updated_at from dim_artists t
-    where not exists (select 1 from winners w where w.artist_id = t.artist_id)
-    union all
-    select artist_id, artist_name, artist_genres, artist_popularity, artist_total_followers, artist_external_url, last_updated_at from winners
-),
-dim_artist_genres as (
-    with incoming as (
-        select playlist_id, ds, position, cast(k as integer) as artist_genre_order,
-               artist.id as artist_id, artist.name as artist_name, artist.genres[k] as artist_genre,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from (select *, unnest(generate_series(1, len(artist.genres))) as k
-              from good_entries where artist.genres is not null and len(artist.genres) > 0)
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by artist_id, artist_genre order by ds desc, last_updated_at desc, playlist_id desc, position desc, artist_genre_order desc) as rn
-              from incoming where artist_id is not null and artist_genre is not null)
-        where rn = 1
-    )
-    select artist_id, artist_name, artist_genre, artist_genre_order, last_updated_at from dim_artist_genres t
-    where not exists (select 1 from winners w where w.artist_id = t.artist_id and w.artist_genre = t.artist_genre)
-    union all
-    select artist_id, artist_name, artist_genre, artist_genre_order, last_updated_at from winners
-),
-fact_artist_popularity as (
-    with incoming as (
-        select playlist_id, ds, position, artist.id as artist_id, ds as date,
-               artist.popularity as artist_popularity, artist.followers.total as artist_total_followers,
-               last_landed_at at time zone 'UTC' as last_updated_at
-        from good_entries
-    ),
-    winners as (
-        select * exclude (rn)
-        from (select *, row_number() over (partition by artist_id, date order by ds desc, last_updated_at desc, playlist_id desc, position desc) as rn
-              from incoming where artist_id is not null and date is not null)
-        where rn = 1
-    )
-    select artist_id, date, artist_popularity, artist_total_followers, last_updated_at from fact_artist_popularity t
-    where not exists (select 1 from winners w where w.artist_id = t.artist_id and w.date = t.date)
-    union all
-    select artist_id, date, artist_popularity, artist_total_followers, last_updated_at from winners
-),
-track_genre_rows as (
-    select t.playlist_id, t.playlist_name, t.track_id, b.track_artist_id,
-           coalesce(g.artist_genre, '(blank)') as track_genre
-    from dim_tracks t
-    left join dim_track_artists b on b.track_id = t.track_id
-    left join dim_artist_genres g on g.artist_id = b.track_artist_id
-),
-tg as (
-    select md5(concat_ws('-', coalesce(cast(playlist_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(track_id as varchar), '_dbt_utils_surrogate_key_null_'),
-                         coalesce(cast(track_artist_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(track_genre as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id,
-           playlist_id, playlist_name, track_id, track_genre, track_artist_id
-    from track_genre_rows
-),
-cat as (
-    select tg.table_id, tg.playlist_id, tg.playlist_name, tg.track_id, tg.track_genre, tg.track_artist_id,
-           coalesce(s.genre_category, '(uncategorized)') as genre_category
-    from tg left join genre_categories s on s.playlist_id = tg.playlist_id and s.track_genre = tg.track_genre
-),
-counts as (
-    select playlist_id, playlist_name, track_genre, genre_category, count(*) as genre_count
-    from cat group by all
-),
-counts_t as (
-    select md5(concat_ws('-', coalesce(cast(playlist_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(track_genre as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id,
-           playlist_name, track_genre, genre_category, cast(genre_count as bigint) as genre_count,
-           cast(sum(genre_count) over (partition by genre_category) as bigint) as genre_category_count,
-           cast(sum(genre_count) over () as bigint) as total_genres_count
-    from counts
-),
-rollup as (
-    select md5(concat_ws('-', coalesce(cast(playlist_name as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(genre_category as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id,
-           playlist_name, genre_category, genre_category_count, total_genres_count,
-           list_sort(list_distinct(list(track_genre))) as genre_category_sub_genres
-    from counts_t
-    group by playlist_name, genre_category, genre_category_count, total_genres_count
-),
-summary as (
-    select table_id, playlist_name, genre_category, genre_category_count,
-           cast(((2000 * genre_category_count + total_genres_count) // (2 * total_genres_count)) / 1000.0 as decimal(4,3))
-               as genre_category_pct,
-           genre_category_sub_genres
-    from rollup
-),
-track_sets as (
-    select playlist_id, playlist_name, track_id,
-           list_sort(list_distinct(list(genre_category))) as genre_categories,
-           list_sort(list_distinct(list(track_genre))) as genre_category_sub_genres
-    from cat group by playlist_id, playlist_name, track_id
-),
-artist_sets as (
-    select playlist_id, playlist_name, track_artist_id as artist_id,
-           list_sort(list_distinct(list(genre_category))) as genre_categories,
-           list_sort(list_distinct(list(track_genre))) as genre_category_sub_genres
-    from cat group by playlist_id, playlist_name, track_artist_id
-),
-track_sum as (
-    select t.playlist_id, t.playlist_name, t.track_id, t.track_name, t.track_artist_name, t.track_album_name,
-           s.genre_categories, s.genre_category_sub_genres, t.track_popularity
-    from dim_tracks t left join track_sets s on s.track_id = t.track_id
-),
-artist_sum as (
-    select s.playlist_id, s.playlist_name, s.artist_id, a.artist_name, s.genre_categories,
-           s.genre_category_sub_genres, a.artist_popularity
-    from artist_sets s left join dim_artists a on a.artist_id = s.artist_id
-),
-stg_ag as (select md5(concat_ws('-', coalesce(cast(artist_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(artist_genre as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id from dim_artist_genres),
-stg_ta as (select md5(concat_ws('-', coalesce(cast(track_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(track_artist_id as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id from dim_track_artists),
-stg_tp as (select md5(concat_ws('-', coalesce(cast(track_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(date as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id from fact_track_popularity),
-stg_ap as (select md5(concat_ws('-', coalesce(cast(artist_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(date as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id from fact_artist_popularity),
-stg_ps as (select md5(concat_ws('-', coalesce(cast(playlist_id as varchar), '_dbt_utils_surrogate_key_null_'), coalesce(cast(date as varchar), '_dbt_utils_surrogate_key_null_'))) as table_id from fact_playlist_popularity_and_size),
-checks as (
-select 'dim_playlists' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from dim_playlists limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'fact_playlist_popularity_and_size' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from fact_playlist_popularity_and_size limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'dim_tracks' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from dim_tracks limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'dim_track_artists' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from dim_track_artists limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'fact_track_popularity' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from fact_track_popularity limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'dim_artists' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from dim_artists limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'dim_artist_genres' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from dim_artist_genres limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'fact_artist_popularity' as table_name, cast(null as varchar) as column_name, 'not_empty' as check_name, cast(case when (select count(*) from (select 1 from fact_artist_popularity limit 1)) > 0 then 0 else 1 end as bigint) as failures
-union all
-select 'stage_dim_artist_genres', 'table_id', 'unique', cast((select count(*) from (select table_id from stg_ag where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'stage_dim_artist_genres', 'table_id', 'not_null', cast((select count(*) from stg_ag where table_id is null) as bigint)
-union all
-select 'stage_dim_track_artists', 'table_id', 'unique', cast((select count(*) from (select table_id from stg_ta where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'stage_dim_track_artists', 'table_id', 'not_null', cast((select count(*) from stg_ta where table_id is null) as bigint)
-union all
-select 'stage_fact_track_popularity', 'table_id', 'unique', cast((select count(*) from (select table_id from stg_tp where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'stage_fact_track_popularity', 'table_id', 'not_null', cast((select count(*) from stg_tp where table_id is null) as bigint)
-union all
-select 'stage_fact_artist_popularity', 'table_id', 'unique', cast((select count(*) from (select table_id from stg_ap where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'stage_fact_artist_popularity', 'table_id', 'not_null', cast((select count(*) from stg_ap where table_id is null) as bigint)
-union all
-select 'stage_fact_playlist_size', 'table_id', 'unique', cast((select count(*) from (select table_id from stg_ps where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'stage_fact_playlist_size', 'table_id', 'not_null', cast((select count(*) from stg_ps where table_id is null) as bigint)
-union all
-select 'stage_dim_playlists', 'playlist_id', 'unique', cast((select count(*) from (select playlist_id from dim_playlists where playlist_id is not null group by playlist_id having count(*) > 1)) as bigint)
-union all
-select 'stage_dim_playlists', 'playlist_id', 'not_null', cast((select count(*) from dim_playlists where playlist_id is null) as bigint)
-union all
-select 'stage_dim_tracks', 'track_id', 'unique', cast((select count(*) from (select track_id from dim_tracks where track_id is not null group by track_id having count(*) > 1)) as bigint)
-union all
-select 'stage_dim_tracks', 'track_id', 'not_null', cast((select count(*) from dim_tracks where track_id is null) as bigint)
-union all
-select 'stage_dim_artists', 'artist_id', 'unique', cast((select count(*) from (select artist_id from dim_artists where artist_id is not null group by artist_id having count(*) > 1)) as bigint)
-union all
-select 'stage_dim_artists', 'artist_id', 'not_null', cast((select count(*) from dim_artists where artist_id is null) as bigint)
-union all
-select 'track_genres', 'table_id', 'unique', cast((select count(*) from (select table_id from tg where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'track_genres', 'table_id', 'not_null', cast((select count(*) from tg where table_id is null) as bigint)
-union all
-select 'categorized_track_genres', 'table_id', 'unique', cast((select count(*) from (select table_id from cat where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'categorized_track_genres', 'table_id', 'not_null', cast((select count(*) from cat where table_id is null) as bigint)
-union all
-select 'playlist_genre_counts', 'table_id', 'unique', cast((select count(*) from (select table_id from counts_t where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'playlist_genre_counts', 'table_id', 'not_null', cast((select count(*) from counts_t where table_id is null) as bigint)
-union all
-select 'playlist_category_rollup', 'table_id', 'unique', cast((select count(*) from (select table_id from rollup where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'playlist_category_rollup', 'table_id', 'not_null', cast((select count(*) from rollup where table_id is null) as bigint)
-union all
-select 'track_genre_sets', 'track_id', 'unique', cast((select count(*) from (select track_id from track_sets where track_id is not null group by track_id having count(*) > 1)) as bigint)
-union all
-select 'track_genre_sets', 'track_id', 'not_null', cast((select count(*) from track_sets where track_id is null) as bigint)
-union all
-select 'artist_genre_sets', 'artist_id', 'unique', cast((select count(*) from (select artist_id from artist_sets where artist_id is not null group by artist_id having count(*) > 1)) as bigint)
-union all
-select 'artist_genre_sets', 'artist_id', 'not_null', cast((select count(*) from artist_sets where artist_id is null) as bigint)
-union all
-select 'playlist_genre_summary', 'table_id', 'unique', cast((select count(*) from (select table_id from summary where table_id is not null group by table_id having count(*) > 1)) as bigint)
-union all
-select 'playlist_genre_summary', 'table_id', 'not_null', cast((select count(*) from summary where table_id is null) as bigint)
-union all
-select 'track_summary', 'track_id', 'unique', cast((select count(*) from (select track_id from track_sum where track_id is not null group by track_id having count(*) > 1)) as bigint)
-union all
-select 'track_summary', 'track_id', 'not_null', cast((select count(*) from track_sum where track_id is null) as bigint)
-union all
-select 'artist_summary', 'artist_id', 'unique', cast((select count(*) from (select artist_id from artist_sum where artist_id is not null group by artist_id having count(*) > 1)) as bigint)
-union all
-select 'artist_summary', 'artist_id', 'not_null', cast((select count(*) from artist_sum where artist_id is null) as bigint)
-)
+-- with: _first_landed_day, _upserted_tables, _quality_checks
 select table_name, column_name, check_name, failures, failures = 0 as passed from checks

@@ -1,18 +1,2 @@
--- with: _landed_documents
-incoming as (
-    select playlist_id, ds, position, cast(k as integer) as artist_genre_order,
-           artist.id as artist_id, artist.name as artist_name, artist.genres[k] as artist_genre,
-           last_landed_at at time zone 'UTC' as last_updated_at
-    from (select *, unnest(generate_series(1, len(artist.genres))) as k
-          from good_entries where artist.genres is not null and len(artist.genres) > 0)
-),
-winners as (
-    select * exclude (rn)
-    from (select *, row_number() over (partition by artist_id, artist_genre order by ds desc, last_updated_at desc, playlist_id desc, position desc, artist_genre_order desc) as rn
-          from incoming where artist_id is not null and artist_genre is not null)
-    where rn = 1
-)
-select artist_id, artist_name, artist_genre, artist_genre_order, last_updated_at from dim_artist_genres t
-where not exists (select 1 from winners w where w.artist_id = t.artist_id and w.artist_genre = t.artist_genre)
-union all
-select artist_id, artist_name, artist_genre, artist_genre_order, last_updated_at from winners
+-- with: _upserted_tables
+select * from dim_artist_genres

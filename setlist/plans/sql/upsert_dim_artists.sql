@@ -1,23 +1,2 @@
--- with: _landed_documents
-incoming as (
-    select playlist_id, ds, position, artist.id as artist_id, artist.name as artist_name,
-           case when artist.genres is null or len(artist.genres) = 0 then '{}'
-                else '{' || array_to_string(list_transform(
-                         generate_series(1, len(artist.genres)),
-                         lambda k: to_json(cast(k as varchar)) || ':' || coalesce(to_json(artist.genres[k]), 'null')), ',') || '}'
-           end as artist_genres,
-           artist.popularity as artist_popularity, artist.followers.total as artist_total_followers,
-           artist.external_urls.web as artist_external_url,
-           last_landed_at at time zone 'UTC' as last_updated_at
-    from good_entries
-),
-winners as (
-    select * exclude (rn)
-    from (select *, row_number() over (partition by artist_id order by ds desc, last_updated_at desc, playlist_id desc, position desc) as rn
-          from incoming where artist_id is not null)
-    where rn = 1
-)
-select artist_id, artist_name, artist_genres, artist_popularity, artist_total_followers, artist_external_url, last_updated_at from dim_artists t
-where not exists (select 1 from winners w where w.artist_id = t.artist_id)
-union all
-select artist_id, artist_name, artist_genres, artist_popularity, artist_total_followers, artist_external_url, last_updated_at from winners
+-- with: _upserted_tables
+select * from dim_artists

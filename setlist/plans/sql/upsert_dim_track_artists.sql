@@ -1,19 +1,2 @@
--- with: _landed_documents
-incoming as (
-    select id as playlist_id, ds, position, cast(k as integer) as track_artist_order,
-           item.track.id as track_id, item.track.name as track_name,
-           item.track.album.artists[k].id as track_artist_id,
-           item.track.album.artists[k].name as track_artist_name,
-           last_landed_at at time zone 'UTC' as last_updated_at
-    from (select *, unnest(generate_series(1, len(item.track.album.artists))) as k from good_items)
-),
-winners as (
-    select * exclude (rn)
-    from (select *, row_number() over (partition by track_id, track_artist_id order by ds desc, last_updated_at desc, playlist_id desc, position desc, track_artist_order desc) as rn
-          from incoming where track_id is not null and track_artist_id is not null)
-    where rn = 1
-)
-select track_id, track_name, track_artist_id, track_artist_name, track_artist_order, last_updated_at from dim_track_artists t
-where not exists (select 1 from winners w where w.track_id = t.track_id and w.track_artist_id = t.track_artist_id)
-union all
-select track_id, track_name, track_artist_id, track_artist_name, track_artist_order, last_updated_at from winners
+-- with: _upserted_tables
+select * from dim_track_artists

@@ -1,17 +1,2 @@
--- with: _landed_documents
-incoming as (
-    select playlist_id, ds, position, artist.id as artist_id, ds as date,
-           artist.popularity as artist_popularity, artist.followers.total as artist_total_followers,
-           last_landed_at at time zone 'UTC' as last_updated_at
-    from good_entries
-),
-winners as (
-    select * exclude (rn)
-    from (select *, row_number() over (partition by artist_id, date order by ds desc, last_updated_at desc, playlist_id desc, position desc) as rn
-          from incoming where artist_id is not null and date is not null)
-    where rn = 1
-)
-select artist_id, date, artist_popularity, artist_total_followers, last_updated_at from fact_artist_popularity t
-where not exists (select 1 from winners w where w.artist_id = t.artist_id and w.date = t.date)
-union all
-select artist_id, date, artist_popularity, artist_total_followers, last_updated_at from winners
+-- with: _upserted_tables
+select * from fact_artist_popularity

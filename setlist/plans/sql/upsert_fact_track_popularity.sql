@@ -1,2 +1,2 @@
--- with: _merged_track_popularity
-select track_id, date, track_popularity, last_updated_at from merged_track_popularity
+-- with: _upserted_tables
+select * from fact_track_popularity
