@@ -8,6 +8,7 @@ result as Parquet to the shared folder and reads it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from setlist.llm.decontamination import drop_leaks
 from setlist.llm.language import drop_unknown_languages, fit_language_model
@@ -38,10 +39,13 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The texts in their mix: a row per reading of a document, to be sorted by ``position``."""
-    order = mix_sources(docs).select("doc_id", "tokens", "pass", "position")
-    texts = docs.drop("tokens", "pass", "position").dropDuplicates(["doc_id"])
-    return texts.join(order, "doc_id")
+    """The texts in their mix: a row per reading of a document, to be sorted by ``position``.
+
+    Rows are told apart by id and text, so texts without an id, or with one that another text has, stay.
+    """
+    texts = docs.drop("tokens", "pass", "position").withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    order = mix_sources(texts).select("doc_id", "tokens", "pass", "position")
+    return texts.dropDuplicates(["doc_id"]).join(order, "doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 STAGES = [
