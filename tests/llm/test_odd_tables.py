@@ -76,3 +76,10 @@ def test_pipeline_takes_odd_rows_and_clashing_names(spark, scratch):
     mixed = corpus_pipeline.STAGES[-1][1](spark, kept, scratch)
     assert {r.doc_id for r in mixed.select("doc_id").collect()} == set(ids)
     assert mixed.where("tokens < 40 or position not between 0 and 1").count() == 0
+
+
+def test_mix_keeps_texts_without_an_id_of_their_own(spark, scratch):
+    rows = [(None, "no id here", "aa", "web", 1), (None, "nor here", "aa", None, 1), (4, "one text", "aa", "web", 1), (4, "another text", "aa", "web", 1), (5, "plain", "aa", "web", 1)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, DOCUMENTS), scratch)
+    assert dict(mixed.dtypes)["doc_id"] == "bigint"
+    assert {(r.doc_id, r.text) for r in mixed.collect()} == {r[:2] for r in rows}
