@@ -15,7 +15,7 @@ from setlist.operators import analytics, history, ingest, learning, marts, merge
 from setlist.plans.landing import Landed
 from setlist.plans.models import build_models, genre_seed, warehouse_tables
 from setlist.schemas import SPECS, TableSpec
-from setlist.sources.files import read_playlist_pages
+from setlist.sources.files import new_run_dir, read_playlist_pages
 
 
 def track_popularity_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +87,7 @@ def recommend_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_when_added(spark: SparkSession, root: str) -> DataFrame:
     """How popular each track was when each of its playlists added it, and how popular it is now."""
-    landed, spec = Landed(spark, root), SPECS["fact_track_popularity"]
+    landed, spec = _stored_documents(spark, root), SPECS["fact_track_popularity"]
     facts = landed.merged(spec.name, warehouse_tables(spark, root)[spec.name])
     return history.popularity_when_added(history.track_memberships(landed.docs), facts)
 
@@ -104,10 +104,16 @@ def per_day(spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, schema, ("ds", *spec.keys), spec.order_by)
 
 
+def _stored_documents(spark: SparkSession, root: str) -> Landed:
+    """The landed days with their documents stitched and stored once, for queries that flatten them several times."""
+    landed = Landed(spark, root)
+    landed.store(new_run_dir(spark, "documents"))
+    return landed
+
+
 def daily_genre_mix_history(spark: SparkSession, root: str) -> DataFrame:
     """Per landed day and playlist: the genre category mix of that day's own documents."""
-    landed = Landed(spark, root)
-    flat = landed.flat
+    flat = _stored_documents(spark, root).flat
     day = {
         t: merge.latest_by_key(flat[t], per_day(SPECS[t]))
         for t in ("dim_tracks", "dim_track_artists", "dim_artist_genres")
@@ -126,7 +132,7 @@ def daily_genre_mix_history(spark: SparkSession, root: str) -> DataFrame:
 
 def category_track_totals(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tracks by landed day, playlist and genre category, with totals at every level."""
-    flat = Landed(spark, root).flat
+    flat = _stored_documents(spark, root).flat
     return marts.category_track_totals(flat["dim_track_artists"], flat["dim_artist_genres"], genre_seed(spark, root))
 
 
