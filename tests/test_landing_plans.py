@@ -46,3 +46,10 @@ def test_change_audit_compares_json_by_value(spark):
     new = table({"artist_id": "a", "artist_genres": '{"1":"pop","2":"rock"}'}, {"artist_id": "b", "artist_genres": "{}"}, extra=True)
     got = {r.key_text: (r.change, r.changed_columns) for r in merge.change_audit(old, new, spec).collect()}
     assert got == {"a": ("unchanged", []), "b": ("update", ["artist_genres"])}
+
+
+def test_items_and_artists_are_moved_once(spark):
+    artists = _exchanges(landing.flatten_dim_artists(spark, data_dir("sf0.001")))
+    assert len([line for line in artists if "artists" in line]) == 1
+    plan = landing.flatten_dim_tracks(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")  # the plan names the last step first: items are joined as pages
