@@ -5,8 +5,9 @@ import datetime as dt
 from conftest import data_dir
 from setlist.functions.columns import utc_wall_clock
 from setlist.operators import merge
-from setlist.plans import landing
+from setlist.plans import jobs, landing
 from setlist.schemas import SPECS
+from setlist.sources.files import path_exists
 
 
 def _exchanges(df):
@@ -53,3 +54,18 @@ def test_items_and_artists_are_moved_once(spark):
     assert len([line for line in artists if "artists" in line]) == 1
     plan = landing.flatten_dim_tracks(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate") < plan.index("Join")  # the plan names the last step first: items are joined as pages
+
+
+def test_extracts_are_written_from_documents_stitched_once(spark, scratch, monkeypatch):
+    read = {}
+
+    def write(landed, *_):
+        for name, df in {"items": landed.docs.items, "artists": landed.adocs.entries}.items():
+            read[name] = df.inputFiles()
+            assert df.count() > 0
+
+    monkeypatch.setattr(jobs, "_write_extracts", write)
+    jobs.write_daily_extracts(landing.Landed(spark, data_dir("sf0.001")), scratch)
+    assert set(read) == {"items", "artists"}
+    for files in read.values():
+        assert files and not any(data_dir("sf0.001") in f or path_exists(spark, f) for f in files)
