@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLDERS = 1_000  # sets that one task pairs with all other holders of a member
+LIKES = 300_000  # pairs of like sets, and
+MEMBERS = 1_000_000  # members of sets, that one task multiplies
 
 
 def holder_pairs(members: DataFrame, holders: int = HOLDERS) -> DataFrame:
@@ -61,26 +65,69 @@ def missing_members(members: DataFrame, top: int, holders: int = HOLDERS) -> Dat
     equal scores are ranked by member.  Members without a score are left out.
 
     The scores are the product of two sparse tables: likeness of pairs, and
-    members.  Sums combine before their shuffle, and so does the choice of the
-    best, so neither a popular set nor a common member is gathered in one task.
+    members.  That product has far more rows than either, so it is never stored:
+    a task takes a block of sets and a block of members, adds up their scores in
+    full and hands on only the best of each set.  Ids are numbered in their
+    order first, so that the blocks are narrow and ties need no text.
     """
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    sets, names = _numbered(members, "set_id"), _numbered(members, "member")
+    held = members.join(sets, "set_id").join(names, "member").select(F.col("set_id_no").alias("set_id"), F.col("member_no").alias("member")).checkpoint()
+    sizes = held.groupBy("set_id").agg(F.count("*").alias("size"))
     pairs = (
-        overlaps(members, holders)
+        overlaps(held, holders)
         .join(sizes.withColumnsRenamed({"set_id": "a", "size": "size_a"}), "a")
         .join(sizes.withColumnsRenamed({"set_id": "b", "size": "size_b"}), "b")
         .select("a", "b", F.expr("1000 * shared div (size_a + size_b - shared)").alias("likeness"))
         .where("likeness > 0")
+        .checkpoint()
     )
     both = pairs.select(F.col("a").alias("set_id"), F.col("b").alias("other"), "likeness").unionByName(
         pairs.select(F.col("b").alias("set_id"), F.col("a").alias("other"), "likeness")
     )
-    scores = (
-        both
-        .join(members.withColumnRenamed("set_id", "other"), "other")
-        .groupBy("set_id", "member")
-        .agg(F.sum("likeness").alias("score"))
-        .join(members, ["set_id", "member"], "left_anti")
+    set_blocks = both.count() // LIKES + 1
+    member_blocks = held.count() // MEMBERS + 1
+
+    def every(blocks: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+
+    left = both.select("*", F.pmod(F.xxhash64("set_id"), F.lit(set_blocks)).cast("int").alias("rows"), every(member_blocks, "columns"))
+    right = held.select("*", F.pmod(F.xxhash64("member"), F.lit(member_blocks)).cast("int").alias("columns"), every(set_blocks, "rows"))
+    best = left.groupBy("rows", "columns").cogroup(right.groupBy("rows", "columns")).applyInPandas(
+        lambda likes, part: _best_of_block(likes, part, top), "set_id long, member long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("score"), "member"))
-    return scores.withColumn("rank", rank).where(F.col("rank") <= top).select("set_id", "rank", "member", "score")
+    ranked = best.withColumn("rank", rank).where(F.col("rank") <= top).withColumnsRenamed({"set_id": "set_id_no", "member": "member_no"})
+    return ranked.join(sets, "set_id_no").join(names, "member_no").select("set_id", "rank", "member", "score")
+
+
+def _numbered(members: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` with a number each that sorts as they do; stored, so that the numbers stay."""
+    return members.select(column).distinct().orderBy(column).withColumn(f"{column}_no", F.monotonically_increasing_id()).checkpoint()
+
+
+def _best_of_block(likes: pd.DataFrame, held: pd.DataFrame, top: int) -> pd.DataFrame:
+    """For each set of ``likes``, the ``top`` members among those ``held`` by the sets like it that it lacks itself."""
+    held = held.sort_values("set_id")
+    sets, first, size = np.unique(held["set_id"].to_numpy(), return_index=True, return_counts=True)
+    names, member = np.unique(held["member"].to_numpy(), return_inverse=True)
+    found = []
+    for set_id, like in likes.groupby("set_id"):
+        other = like["other"].to_numpy()
+        at = np.searchsorted(sets, other)
+        there = (at < len(sets)) & (sets[np.minimum(at, len(sets) - 1)] == other) if len(sets) else np.zeros(len(other), bool)
+        if not there.any():
+            continue
+        at, n = at[there], size[at[there]]
+        # the places in ``member`` of all that these sets hold, one set after another
+        places = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        score = np.bincount(member[places], np.repeat(like["likeness"].to_numpy()[there], n), len(names))
+        own = np.searchsorted(sets, set_id)
+        if own < len(sets) and sets[own] == set_id:
+            score[member[first[own] : first[own] + size[own]]] = 0
+        scored = np.flatnonzero(score)
+        if len(scored) > top:
+            least = np.partition(score[scored], -top)[-top]
+            scored = scored[score[scored] >= least]
+        scored = scored[np.lexsort((scored, -score[scored]))][:top]
+        found.append(pd.DataFrame({"set_id": set_id, "member": names[scored], "score": score[scored].astype("int64")}))
+    return pd.concat(found) if found else pd.DataFrame({"set_id": [], "member": [], "score": []}, dtype="int64")
