@@ -7,10 +7,11 @@ the playlist's seed maps genres to categories, and anything missing becomes
 ``(blank)`` or ``(uncategorized)``.
 
 Scale notes:
-- Joins are left equi-joins left to AQE: it broadcasts a side that is small at
-  run time (the seed, the category totals) and otherwise splits skewed keys
-  (the compilation artist, the editorial playlist) across tasks.  No side is
-  broadcast on a guess about its size.
+- The seed and the genres and artists of tracks grow with the data, and a few MB
+  of compressed files can hold millions of their rows.  They are joined by a
+  shuffle (``merge`` hint), never collected to be broadcast; AQE splits skewed
+  keys (the compilation artist, the editorial playlist) across tasks.  Only
+  totals are left to AQE, which broadcasts them when they are small at run time.
 - Totals "over all playlists" are a scalar subquery, never an unpartitioned
   window, and category totals are an aggregate joined back.
 - Sorted sets are ``collect_set`` aggregates, which combine map-side.
@@ -73,7 +74,7 @@ def track_genres(tracks: DataFrame, track_artists: DataFrame, artist_genres: Dat
     t = tracks.select("track_id", "playlist_id", "playlist_name")
     b = track_artists.select("track_id", "track_artist_id")
     g = artist_genres.select(F.col("artist_id").alias("track_artist_id"), "artist_genre")
-    joined = t.join(b, "track_id", "left").join(g, "track_artist_id", "left")
+    joined = t.join(b.hint("merge"), "track_id", "left").join(g.hint("merge"), "track_artist_id", "left")
     genre = default_label("artist_genre", BLANK_GENRE)
     return joined.select(
         surrogate_key(F.col("playlist_id"), F.col("track_id"), F.col("track_artist_id"), genre).alias("table_id"),
@@ -93,7 +94,7 @@ def categorize_genres(genres: DataFrame, seed: DataFrame) -> DataFrame:
     seed repeats the row, which the uniqueness check on ``table_id`` reports.
     """
     s = seed.select("playlist_id", "track_genre", "genre_category")
-    return genres.join(s, ["playlist_id", "track_genre"], "left").select(
+    return genres.join(s.hint("merge"), ["playlist_id", "track_genre"], "left").select(
         "table_id",
         "playlist_id",
         "playlist_name",

@@ -36,6 +36,14 @@ def test_no_python_and_no_unpartitioned_window(spark, query):
     assert not re.search(r"Window \[[^\n]*\], \[\], ", plan)
 
 
+@pytest.mark.parametrize("query", [_model("categorized_track_genres"), modeling.playlist_genre_summary_by_playlist])
+def test_genres_and_seed_are_not_broadcast(spark, query):
+    """Their compressed files look small long after their rows have outgrown one machine's memory."""
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    collected = [part for part in plan.split("BroadcastExchange")[1:] if re.search(r"artist_genre#|genre_categories", part.split("Join")[0])]
+    assert "SortMergeJoin" in plan and not collected
+
+
 def test_staging_scan_reads_only_needed_columns(spark):
     plan = _plan(_model("track_genres")(spark, data_dir("sf0.001")))
     # the track scan needs three columns of thirteen
