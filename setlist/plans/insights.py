@@ -121,10 +121,11 @@ def daily_genre_mix_history(spark: SparkSession, root: str) -> DataFrame:
     t = day["dim_tracks"].select("ds", "track_id", "playlist_id")
     b = day["dim_track_artists"].select("ds", "track_id", "track_artist_id")
     g = day["dim_artist_genres"].select("ds", F.col("artist_id").alias("track_artist_id"), "artist_genre")
-    rows = t.join(b, ["ds", "track_id"], "left").join(g, ["ds", "track_artist_id"], "left")
+    # all of these grow with the data, so none is broadcast
+    rows = t.join(b.hint("merge"), ["ds", "track_id"], "left").join(g.hint("merge"), ["ds", "track_artist_id"], "left")
     rows = rows.withColumn("track_genre", default_label("artist_genre", BLANK_GENRE))
     seed = genre_seed(spark, root).select("playlist_id", "track_genre", "genre_category")
-    cat = rows.join(seed, ["playlist_id", "track_genre"], "left").withColumn(
+    cat = rows.join(seed.hint("merge"), ["playlist_id", "track_genre"], "left").withColumn(
         "genre_category", default_label("genre_category", UNCATEGORIZED)
     )
     return analytics.day_genre_mix(cat)

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir
 from setlist.operators.quality import quality_report
-from setlist.plans import landing, modeling
+from setlist.plans import insights, landing, modeling
 from setlist.plans.models import build_models, genre_seed, materialize_models, warehouse_tables
 from setlist.schemas import SPECS
 from setlist.sources.files import read_source
@@ -36,7 +36,7 @@ def test_no_python_and_no_unpartitioned_window(spark, query):
     assert not re.search(r"Window \[[^\n]*\], \[\], ", plan)
 
 
-@pytest.mark.parametrize("query", [_model("categorized_track_genres"), modeling.playlist_genre_summary_by_playlist])
+@pytest.mark.parametrize("query", [_model("categorized_track_genres"), modeling.playlist_genre_summary_by_playlist, insights.daily_genre_mix_history])
 def test_genres_and_seed_are_not_broadcast(spark, query):
     """Their compressed files look small long after their rows have outgrown one machine's memory."""
     plan = _plan(query(spark, data_dir("sf0.001")))
