@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from setlist.operators import ingest
-from setlist.sources.files import read_playlist_pages
+from setlist.sources.files import list_children, read_playlist_pages
 from setlist.streaming.documents import complete_documents, match_responses, settle_document
+from setlist.streaming.ingest import latest_track_popularity
 
 HOUR = 3_600_000_000
 
@@ -71,3 +72,11 @@ def test_responses_match_within_a_day():
     _, until, got = match_responses([page, answers[1]])
     assert until == 54 * HOUR and sorted(r["status"] for r in got) == ["response_only", "unanswered"]
     assert match_responses(answers[:1])[1] == 30 * HOUR
+
+
+def test_small_files_are_taken_together(spark, scratch):
+    read_playlist_pages(spark, data_dir("sf0.001")).repartition(5).write.parquet(f"{scratch}/pages")
+    got = latest_track_popularity(spark, f"{scratch}/pages", f"{scratch}/out")
+    whole = latest_track_popularity(spark, f"{data_dir('sf0.001')}/playlist_pages.parquet", f"{scratch}/whole")
+    assert len(list_children(spark, f"{scratch}/out/latest_track_popularity")) == 1
+    assert rows(got) == rows(whole)
