@@ -154,7 +154,7 @@ def complete_documents(spark: SparkSession, pages_path: str, out_root: str) -> D
         F.col("tracks.limit").alias("limit"),
         "name",
     )
-    pages = read_page_stream(spark, pages_path).where(F.col("tracks").isNotNull()).select("id", "ds", F.to_json(landing).alias("event"))
+    pages = read_page_stream(spark, pages_path, files_per_trigger=None).where(F.col("tracks").isNotNull()).select("id", "ds", F.to_json(landing).alias("event"))
     rows = "status string, first_landed_at long, settled_at long, landed_pages int, n_items int"
     return _follow(pages, settle_document, rows, out_root).select(
         "id",
