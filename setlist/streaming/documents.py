@@ -195,8 +195,8 @@ def matched_artist_responses(spark: SparkSession, pages_path: str, batches_path:
     """
     ts = F.unix_micros("ts").alias("ts")
     listed = F.exists("tracks.items", lambda i: F.coalesce(F.exists(i["track"]["album"]["artists"], lambda a: a["id"].isNotNull()), F.lit(False)))
-    pages = read_page_stream(spark, pages_path).where((F.col("tracks.offset") == 0) & listed).select("id", "ds", F.to_json(F.struct(ts)).alias("event"))
-    responses = read_batch_stream(spark, batches_path).select(F.col("playlist_id").alias("id"), "ds", F.to_json(F.struct("batch_no", ts)).alias("event"))
+    pages = read_page_stream(spark, pages_path, files_per_trigger=None).where((F.col("tracks.offset") == 0) & listed).select("id", "ds", F.to_json(F.struct(ts)).alias("event"))
+    responses = read_batch_stream(spark, batches_path, files_per_trigger=None).select(F.col("playlist_id").alias("id"), "ds", F.to_json(F.struct("batch_no", ts)).alias("event"))
     rows = "batch_no int, status string, page_at long, answered_at long"
     return _follow(pages.unionByName(responses), match_responses, rows, out_root).select(
         F.col("id").alias("playlist_id"),
