@@ -9,7 +9,7 @@ from conftest import data_dir
 from golden import ITEMS, TS, frames, pages_rows
 from setlist.operators import merge
 from setlist.schemas import SPECS
-from setlist.sources.files import read_extract, write_extract
+from setlist.sources.files import read_artist_batches, read_extract, read_playlist_pages, write_extract
 from setlist.sources.warehouse import Warehouse
 from setlist.streaming.ingest import StreamingWarehouse, latest_track_popularity
 
@@ -87,6 +87,15 @@ def test_only_current_rows_stay_after_removal(spark, scratch, monkeypatch):
     assert {r.track_id: r.track_popularity for r in wh.read(FACT).collect()} == {"a": 5, "b": 2}
 
 
+def test_artist_responses_leave_playlist_tables_alone(spark, scratch, monkeypatch):
+    job, done = StreamingWarehouse(spark, data_dir("sf0.001"), f"{scratch}/run"), []
+    monkeypatch.setattr(job, "_refresh_table", lambda spec, *_: done.append(spec.name))
+    job.on_batches(read_artist_batches(spark, data_dir("sf0.001")), 0)
+    assert sorted(done) == ["dim_artist_genres", "dim_artists", "fact_artist_popularity"]
+    job.on_pages(read_playlist_pages(spark, data_dir("sf0.001")), 0)
+    assert len(done) == 3 + 8
+
+
 def test_a_corrected_page_leaves_the_quarantine(spark, scratch):
     """Made-up pages: an item without artists, then the same page as it should be."""
     wrong = [(*ITEMS[0][:3][:2], [], *ITEMS[0][3:]), *ITEMS[1:]]
