@@ -1,6 +1,7 @@
 """Writing and reading back: CSV extracts, JSON snapshots, binding rows to types."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,14 @@ def test_csv_extract_round_trip(spark, scratch):
     assert got == {f"P{i}": (t, t) for i, t in enumerate(AWKWARD)}
 
 
+def test_extracts_are_compressed(spark, scratch):
+    spec = SPECS["fact_track_popularity"]
+    days = "select 'a' track_id, date'2026-10-01' date, 1 track_popularity, timestamp_ntz'2026-10-01 07:00:00' last_updated_at, date'2026-10-01' ds"
+    write_extract(spark.sql(days), scratch, spec.name)
+    files = [f.name for f in Path(scratch, spec.name).rglob("part-*")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_empty_extract_is_readable(spark, scratch):
     spec = SPECS["dim_artist_genres"]
     df = spark.createDataFrame([], spark.createDataFrame([], spec.schema).withColumn("ds", F.lit(None).cast("date")).schema)
