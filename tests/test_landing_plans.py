@@ -56,6 +56,13 @@ def test_items_and_artists_are_moved_once(spark):
     assert plan.index("Generate") < plan.index("Join")  # the plan names the last step first: items are joined as pages
 
 
+def test_items_and_artists_are_not_sorted_before_they_move(spark):
+    for query in (landing.flatten_dim_tracks, landing.flatten_dim_artists):
+        plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        moved = plan[plan.index("REPARTITION_BY_COL"):]  # the plan names the last step first
+        assert "Sort" not in moved[: moved.index("Scan parquet")]
+
+
 def test_extracts_are_written_from_documents_stitched_once(spark, scratch, monkeypatch):
     read = {}
 
