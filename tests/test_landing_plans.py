@@ -63,6 +63,12 @@ def test_items_and_artists_are_not_sorted_before_they_move(spark):
         assert "Sort" not in moved[: moved.index("Scan parquet")]
 
 
+def test_the_pages_of_a_document_move_once(spark):
+    documents = landing.stitch_playlist_pages(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lists = documents[documents.index("collect_list"):]  # from the step that gathers a document down to its pages
+    assert lists.count("Exchange") == 1
+
+
 def test_extracts_are_written_from_documents_stitched_once(spark, scratch, monkeypatch):
     read = {}
 

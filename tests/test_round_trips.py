@@ -34,12 +34,14 @@ def test_csv_extract_round_trip(spark, scratch):
     assert got == {f"P{i}": (t, t) for i, t in enumerate(AWKWARD)}
 
 
-def test_extracts_are_compressed(spark, scratch):
+def test_extracts_and_snapshots_are_compressed(spark, scratch):
     spec = SPECS["fact_track_popularity"]
     days = "select 'a' track_id, date'2026-10-01' date, 1 track_popularity, timestamp_ntz'2026-10-01 07:00:00' last_updated_at, date'2026-10-01' ds"
     write_extract(spark.sql(days), scratch, spec.name)
-    files = [f.name for f in Path(scratch, spec.name).rglob("part-*")]
-    assert files and all(f.endswith(".csv.gz") for f in files)
+    land_snapshots(Landed(spark, "", pages=frames(spark, pages=pages_rows())[0], batches=frames(spark)[1]), scratch)
+    for kind, ending in ((spec.name, ".csv.gz"), ("playlist", ".json.gz")):
+        files = [f.name for f in Path(scratch, kind).rglob("part-*")]
+        assert files and all(f.endswith(ending) for f in files)
 
 
 def test_empty_extract_is_readable(spark, scratch):
