@@ -69,6 +69,14 @@ def test_the_pages_of_a_document_move_once(spark):
     assert lists.count("Exchange") == 1
 
 
+def test_repeat_requests_read_artist_ids_only(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(landing.ingest, "repeat_requests", lambda pages, docs, adocs: read.extend([docs.items, adocs.entries]))
+    landing.plan_repeat_requests(spark, data_dir("sf0.001"))
+    held = [df.schema[name].dataType.simpleString() for df, name in zip(read, ("item", "artist"))]
+    assert held == ["struct<track:struct<album:struct<artists:array<struct<id:string>>>>>", "struct<id:string>"]
+
+
 def test_extracts_are_written_from_documents_stitched_once(spark, scratch, monkeypatch):
     read = {}
 
