@@ -21,7 +21,7 @@ from setlist.sources.files import materialize_table, new_run_dir, read_source, r
 from setlist.sources.warehouse import Warehouse, row_counts, run_concurrently
 
 
-def roll_back_day(wh: Warehouse, root: str, ds: str | None) -> DataFrame:
+def roll_back_day(wh: Warehouse, root: str, ds: str | None, documents: Landed | None = None) -> DataFrame:
     """Undo the load of day ``ds`` in ``wh``, which holds the landed days of ``root``.
 
     Returns a row per table: ``removed`` (keys that are gone), ``changed`` (keys
@@ -31,22 +31,24 @@ def roll_back_day(wh: Warehouse, root: str, ds: str | None) -> DataFrame:
     table then moves to its new state in one step.  After a stop, run it again:
     tables that are done do not change any more.  The day still counts as loaded,
     so a later backfill of this warehouse does not bring it back.
+    ``documents`` may give the landed days with their documents already stored.
     """
     spark = wh.spark
     work = new_run_dir(spark, "rollback")
-    landed = Landed(spark, root)
-    landed.store(f"{work}/documents")
-    keys, restored = {}, {}
+    landed = documents or Landed(spark, root)
+    if documents is None:
+        landed.store(f"{work}/documents")
+    day, keys, restored = F.lit(ds).cast("date"), {}, {}
     for spec in WAREHOUSE_TABLES:
         rows = landed.flat[spec.name]
-        of_day = F.col("ds" if "ds" in rows.columns else "date").eqNullSafe(F.lit(ds).cast("date"))
+        of_day = F.col("ds" if "ds" in rows.columns else "date").eqNullSafe(day)
         names = list(spec.keys)
         keys[spec.name] = rows.where(of_day).select(*names).dropna().distinct()
-        restored[spec.name] = merge.upsert(
-            read_source(spark, root, spec).join(keys[spec.name], names, "left_semi"),
-            rows.where(~of_day).join(keys[spec.name], names, "left_semi"),
-            spec,
-        )
+        before, others = read_source(spark, root, spec), rows.where(~of_day)
+        if spec.partition_by:  # a daily fact's keys hold the day, so no other date is looked at
+            before, others = before.where(F.col("date") == day), others.where(F.col("date") == day)
+        # the rows of a key shrink to one before they meet the day's keys
+        restored[spec.name] = merge.upsert(before, others, spec).join(keys[spec.name], names, "left_semi")
 
     def store(name: str) -> None:
         keys[name] = materialize_table(keys[name], f"{work}/keys/{name}")
@@ -66,5 +68,9 @@ def roll_back_day(wh: Warehouse, root: str, ds: str | None) -> DataFrame:
 def roll_back_landed_day(spark: SparkSession, root: str, ds: str | None = None) -> DataFrame:
     """Load every landed day into a new warehouse, then take ``ds`` (by default the earliest) back out and report what that changes."""
     wh = Warehouse(spark, f"{new_run_dir(spark, 'rolled-back')}/warehouse")
-    load_landed_days(wh, root)
-    return roll_back_day(wh, root, ds or next(iter(landed_days(spark, root)), None))
+    documents = Landed(spark, root)
+    documents.store(work := new_run_dir(spark, "documents"))
+    load_landed_days(wh, root, documents=documents)
+    report = roll_back_day(wh, root, ds or next(iter(landed_days(spark, root)), None), documents)
+    remove_own_dir(spark, work)
+    return report
