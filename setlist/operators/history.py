@@ -45,7 +45,7 @@ def genre_spellings(artist_genres: DataFrame, seed: DataFrame) -> DataFrame:
 
 def track_memberships(docs: PlaylistDocuments) -> DataFrame:
     """One row per playlist and track: the days that listed it, whether the latest document does, and when it was added."""
-    items = docs.pages.select("id", "ds", F.explode("items").alias("item")).where("item.track.id is not null")
+    items = docs.items.where("item.track.id is not null")
     daily = items.groupBy("id", F.col("item.track.id").alias("track_id"), "ds").agg(
         F.min(parse_utc_instant("item.added_at")).alias("added_at")
     )

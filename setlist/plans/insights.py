@@ -87,7 +87,7 @@ def recommend_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_when_added(spark: SparkSession, root: str) -> DataFrame:
     """How popular each track was when each of its playlists added it, and how popular it is now."""
-    landed, spec = _stored_documents(spark, root), SPECS["fact_track_popularity"]
+    landed, spec = _stored_documents(spark, root, artists=False), SPECS["fact_track_popularity"]
     facts = landed.merged(spec.name, warehouse_tables(spark, root)[spec.name])
     return history.popularity_when_added(history.track_memberships(landed.docs), facts)
 
@@ -104,10 +104,10 @@ def per_day(spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, schema, ("ds", *spec.keys), spec.order_by)
 
 
-def _stored_documents(spark: SparkSession, root: str) -> Landed:
+def _stored_documents(spark: SparkSession, root: str, artists: bool = True) -> Landed:
     """The landed days with their documents stitched and stored once, for queries that flatten them several times."""
     landed = Landed(spark, root)
-    landed.store(new_run_dir(spark, "documents"))
+    landed.store(new_run_dir(spark, "documents"), artists)
     return landed
 
 
