@@ -98,9 +98,10 @@ def artist_playlist_reach(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_reach(wh["dim_track_artists"], wh["dim_tracks"])
 
 
-def per_day(spec: TableSpec) -> TableSpec:
-    """The same table keyed additionally by landed day, to keep one row per key and day."""
-    schema = T.StructType([*spec.schema.fields, T.StructField("ds", T.DateType())])
+def per_day(spec: TableSpec, columns: list[str] | None = None) -> TableSpec:
+    """The same table keyed additionally by landed day, to keep one row per key and day; of other columns only ``columns``, if given."""
+    kept = [f for f in spec.schema.fields if columns is None or f.name in (*spec.keys, *columns)]
+    schema = T.StructType([*kept, T.StructField("ds", T.DateType())])
     return TableSpec(spec.name, schema, ("ds", *spec.keys), spec.order_by)
 
 
@@ -115,8 +116,8 @@ def daily_genre_mix_history(spark: SparkSession, root: str) -> DataFrame:
     """Per landed day and playlist: the genre category mix of that day's own documents."""
     flat = _stored_documents(spark, root).flat
     day = {
-        t: merge.latest_by_key(flat[t], per_day(SPECS[t]))
-        for t in ("dim_tracks", "dim_track_artists", "dim_artist_genres")
+        t: merge.latest_by_key(flat[t], per_day(SPECS[t], used))
+        for t, used in (("dim_tracks", ["playlist_id"]), ("dim_track_artists", ["track_artist_order"]), ("dim_artist_genres", ["artist_genre_order"]))
     }
     t = day["dim_tracks"].select("ds", "track_id", "playlist_id")
     b = day["dim_track_artists"].select("ds", "track_id", "track_artist_id")

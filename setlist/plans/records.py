@@ -48,7 +48,7 @@ def build_dimension_history(spark: SparkSession, root: str, out_root: str | None
     landed, stored = Landed(spark, root), warehouse_tables(spark, root)
     versions = []
     for name, tracked in VERSIONED.items():
-        daily = merge.latest_by_key(landed.flat[name], per_day(SPECS[name]))
+        daily = merge.latest_by_key(landed.flat[name], per_day(SPECS[name], tracked))
         table = materialize_table(history.dimension_versions(stored[name], daily, SPECS[name], tracked), f"{out}/{name}_history")
         versions.append(table.drop(*tracked))
     return reduce(DataFrame.unionByName, versions)
