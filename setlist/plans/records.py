@@ -69,6 +69,7 @@ def erase_playlist_owner(spark: SparkSession, root: str, owner_id: str | None =
         .union(playlists.where(F.col("playlist_owner_id") == owner).select("playlist_id"))
         .distinct()
     )
+    owned = F.broadcast(owned)  # the playlist ids of one owner, so that no landed response has to move
     given = {
         "playlist_pages": pages,
         "artist_batches": read_artist_batches(spark, root),
