@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from setlist.operators import ingest, merge
+from setlist.operators.quality import check_unique_and_not_null
 from setlist.schemas import DIM_ARTISTS, PLAYLIST_PAGE
 
 
@@ -28,3 +29,9 @@ def test_days_of_a_page_lie_together(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(rows) == 40 and len({(r.id, r.part) for r in rows}) == 8
+
+
+def test_unique_check_tells_packed_keys_apart(spark):
+    digest, upper = "0a" * 16, "0A" * 16
+    df = spark.createDataFrame([(digest,), (digest,), (upper,), (digest + "\n",), ("x",), ("x",), (None,)], "k string")
+    assert {r.check_name: r.failures for r in check_unique_and_not_null(df, "t", "k").collect()} == {"unique": 2, "not_null": 1}
