@@ -35,3 +35,9 @@ def test_unique_check_tells_packed_keys_apart(spark):
     digest, upper = "0a" * 16, "0A" * 16
     df = spark.createDataFrame([(digest,), (digest,), (upper,), (digest + "\n",), ("x",), ("x",), (None,)], "k string")
     assert {r.check_name: r.failures for r in check_unique_and_not_null(df, "t", "k").collect()} == {"unique": 2, "not_null": 1}
+
+
+def test_items_are_sorted_in_pieces_that_fit_in_memory(spark):
+    pages = spark.range(40).selectExpr("concat('p', id) id", "1 ts", "array('x') items")
+    counted = ingest.latest_landing(pages, ["id"], together=["id"], pieces=30)
+    assert counted.count() == 40 and counted.rdd.getNumPartitions() == 30
