@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from setlist.operators import ingest, merge
 from setlist.operators.quality import check_unique_and_not_null
-from setlist.schemas import DIM_ARTISTS, PLAYLIST_PAGE
+from setlist.plans.jobs import load_steps
+from setlist.schemas import DIM_ARTISTS, FACT_TRACK_POPULARITY, PLAYLIST_PAGE
 
 
 def test_merge_moves_rows_once(spark):
@@ -41,3 +42,18 @@ def test_items_are_sorted_in_pieces_that_fit_in_memory(spark):
     pages = spark.range(40).selectExpr("concat('p', id) id", "1 ts", "array('x') items")
     counted = ingest.latest_landing(pages, ["id"], together=["id"], pieces=30)
     assert counted.count() == 40 and counted.rdd.getNumPartitions() == 30
+
+
+def test_new_days_of_a_fact_are_not_compared_with_its_history(spark):
+    rows = "select t track_id, cast(d as date) date, 1 track_popularity, timestamp_ntz'2026-01-03 00:00:00' last_updated_at from values {} v(t, d)"
+    stored, new = spark.sql(rows.format("('a', '2026-01-01'), ('b', '2026-01-02')")), spark.sql(rows.format("('a', '2026-01-03')"))
+    merged = merge.touched_partitions(stored, new, FACT_TRACK_POPULARITY)
+    assert [str(r.date) for r in merged.collect()] == ["2026-01-03"]
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    again = merge.touched_partitions(stored, new.union(spark.sql(rows.format("('a', '2026-01-02')"))), FACT_TRACK_POPULARITY)
+    assert sorted((r.track_id, r.date.day) for r in again.collect()) == [("a", 2), ("a", 3), ("b", 2)]
+
+
+def test_a_restart_loads_the_open_days_in_one_step():
+    assert load_steps(["1", "2", "3", "4", "5"], apart="3") == [("1..2", ["1", "2"]), ("3", ["3"]), ("4..5", ["4", "5"])]
+    assert load_steps(["3", "4", "5"]) == [("3..5", ["3", "4", "5"])]
